@@ -400,3 +400,10 @@ def ratings_latest_upsert(spark, root):
     from starlog.plans.upsert import merge_latest
 
     return merge_latest(spark, run_folder(spark, "latest"), _t(spark, root).ratings, "full-log")
+
+
+def audit_run(spark, root):
+    """Run the whole audit into a new folder; one row per written result table."""
+    from starlog.plans.audit import run_audit
+
+    return run_audit(spark, root, run_folder(spark, "audit"))
