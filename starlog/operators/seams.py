@@ -342,3 +342,135 @@ def derived_eras(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
             F.size(F.collect_set("rating")).cast("long").alias("distinct_values"),
         )
     )
+
+
+# Reference SQL (DuckDB) stating each seam query's result over tables
+# registered under their export names; the tests compare the operators with it.
+# Eras: imported before 1997-08-01; native from 1997-09-01 to 2003-02-18
+# 00:00:00, both inclusive; half-star after 2003-02-18 00:00:00.
+
+_TS = "make_timestamp(rated_epoch * 1000000)"
+_ERA_SQL = f"""CASE WHEN {_TS} < TIMESTAMP '1997-08-01 00:00:00' THEN 'imported'
+     WHEN {_TS} >= TIMESTAMP '1997-09-01 00:00:00' AND {_TS} <= TIMESTAMP '2003-02-18 00:00:00' THEN 'native'
+     WHEN {_TS} > TIMESTAMP '2003-02-18 00:00:00' THEN 'half_star' END"""
+_SPANS_SQL = f"""
+  SELECT user_id, min({_TS}) AS first_at, max({_TS}) AS last_at FROM ratings GROUP BY user_id
+  HAVING min({_TS}) < TIMESTAMP '1997-08-01 00:00:00' AND max({_TS}) >= TIMESTAMP '1997-09-01 00:00:00'"""
+
+SEAM_EDGES_SQL = f"""
+SELECT max(CASE WHEN {_TS} < TIMESTAMP '1997-09-01 00:00:00' THEN {_TS} END) AS last_before,
+       min(CASE WHEN {_TS} >= TIMESTAMP '1997-08-01 00:00:00' THEN {_TS} END) AS first_after
+FROM ratings
+"""
+
+ERA_PROFILE_SQL = f"""
+SELECT count(*) AS n, count(DISTINCT user_id) AS users,
+       string_agg(DISTINCT printf('%.1f', rating), ',' ORDER BY printf('%.1f', rating)) AS rating_values
+FROM ratings WHERE {_TS} < TIMESTAMP '1997-08-01 00:00:00'
+"""
+
+SPANNING_USERS_SQL = f"SELECT count(*) AS spanning_users FROM ({_SPANS_SQL})"
+
+COHORT_LAST_DAY_SQL = f"""
+SELECT date_trunc('day', last_at) AS last_day, count(*) AS users
+FROM ({_SPANS_SQL}) GROUP BY 1 ORDER BY users DESC, last_day ASC LIMIT 10
+"""
+
+COHORT_END_SHARE_SQL = f"""
+SELECT count(*) AS cohort_users,
+       count(*) FILTER (WHERE last_at >= TIMESTAMP '1998-06-04 00:00:00'
+                          AND last_at < TIMESTAMP '1998-06-05 00:00:00') AS ended_in_window,
+       round(100.0 * count(*) FILTER (WHERE last_at >= TIMESTAMP '1998-06-04 00:00:00'
+                                        AND last_at < TIMESTAMP '1998-06-05 00:00:00')
+             / nullif(count(*), 0), 1) AS pct
+FROM ({_SPANS_SQL})
+"""
+
+ERA_DISTRIBUTION_SQL = f"""
+WITH h AS (
+  SELECT {_ERA_SQL} AS era, rating, count(*) AS n FROM ratings
+  WHERE rating IS NOT NULL GROUP BY 1, 2)
+SELECT era, rating, n, round(100.0 * n / sum(n) OVER (PARTITION BY era), 1) AS pct
+FROM h WHERE era IN ('imported', 'native')
+"""
+
+ERA_FINGERPRINT_SQL = f"""
+WITH e AS (SELECT {_ERA_SQL} AS era, rating FROM ratings WHERE rating IS NOT NULL),
+     t AS (SELECT count(*) FILTER (WHERE era = 'imported') AS ta,
+                  count(*) FILTER (WHERE era = 'native') AS tb FROM e),
+     c AS (SELECT rating, count(*) FILTER (WHERE era = 'imported') AS na,
+                  count(*) FILTER (WHERE era = 'native') AS nb
+           FROM e WHERE era IN ('imported', 'native') GROUP BY rating)
+SELECT rating,
+       round(coalesce(100.0 * na / nullif(ta, 0), 0), 1) AS pct_a,
+       round(coalesce(100.0 * nb / nullif(tb, 0), 0), 1) AS pct_b,
+       round(coalesce(100.0 * na / nullif(ta, 0), 0) - coalesce(100.0 * nb / nullif(tb, 0), 0), 1) AS diff_pts
+FROM c, t
+"""
+
+CUTOVER_SHIFT_SQL = f"""
+WITH v AS (SELECT rating, {_TS} < TIMESTAMP '2014-11-01 00:00:00' AS before FROM ratings WHERE rating IS NOT NULL),
+     t AS (SELECT count(*) FILTER (WHERE before) AS nb, count(*) FILTER (WHERE NOT before) AS na FROM v),
+     c AS (SELECT rating, count(*) FILTER (WHERE before) AS cb, count(*) FILTER (WHERE NOT before) AS ca
+           FROM v GROUP BY rating)
+SELECT t.nb AS n_before, t.na AS n_after,
+       CASE WHEN t.nb > 0 AND t.na > 0 THEN
+         (SELECT sum(abs(cb / t.nb - ca / t.na)) / 2 FROM c) END AS distance
+FROM t
+"""
+
+TIMESTAMP_BURSTS_SQL = f"""
+SELECT user_id, {_TS} AS rated_at, count(*) AS n FROM ratings
+GROUP BY user_id, rated_epoch HAVING count(*) >= 3
+"""
+
+FIRST_OFF_GRID_SQL = f"""
+SELECT min({_TS}) FILTER (WHERE rating IS NOT NULL AND rating <> floor(rating)) AS first_half_star
+FROM ratings
+"""
+
+BOUNDARY_MASS_SQL = f"""
+WITH h AS (SELECT {_ERA_SQL} AS era, rating, count(*) AS n FROM ratings
+           WHERE rating IS NOT NULL GROUP BY 1, 2)
+SELECT era, min(rating) AS min_rating, arg_min(n, rating) AS n_at_min,
+       max(rating) AS max_rating, arg_max(n, rating) AS n_at_max
+FROM h WHERE era IS NOT NULL GROUP BY era
+"""
+
+_GAPS_SQL = """
+  SELECT lag(t) OVER (ORDER BY t) AS last_before, t AS first_after, t - lag(t) OVER (ORDER BY t) AS gap_seconds
+  FROM (SELECT DISTINCT rated_epoch AS t FROM ratings)"""
+
+TIME_GAPS_SQL = f"""
+SELECT make_timestamp(last_before * 1000000) AS last_before,
+       make_timestamp(first_after * 1000000) AS first_after, gap_seconds
+FROM ({_GAPS_SQL}) WHERE gap_seconds >= 30 * 86400
+"""
+
+MISSING_PERIODS_SQL = f"""
+WITH m AS (SELECT DISTINCT date_trunc('month', {_TS}) AS mo FROM ratings),
+     s AS (SELECT unnest(generate_series(min(mo), max(mo), INTERVAL 1 MONTH)) AS period FROM m)
+SELECT period FROM s WHERE period NOT IN (SELECT mo FROM m)
+"""
+
+VOLUME_WALLS_SQL = f"""
+WITH v AS (SELECT date_trunc('month', {_TS}) AS period, count(*) AS n FROM ratings GROUP BY 1),
+     p AS (SELECT period, n, lag(period) OVER (ORDER BY period) AS prev_period,
+                  lag(n) OVER (ORDER BY period) AS prev_n FROM v)
+SELECT period, n, prev_period, prev_n, n / prev_n AS ratio FROM p
+WHERE prev_n IS NOT NULL AND (n >= 5 * prev_n OR n * 5 <= prev_n)
+"""
+
+DERIVED_ERAS_SQL = f"""
+WITH hole AS (SELECT last_before, first_after FROM ({_GAPS_SQL}) WHERE gap_seconds IS NOT NULL
+              ORDER BY gap_seconds DESC, last_before ASC LIMIT 1),
+     sw AS (SELECT min(rated_epoch) FILTER (WHERE rating IS NOT NULL AND rating <> floor(rating)) AS s FROM ratings),
+     e AS (SELECT CASE WHEN r.rated_epoch <= hole.last_before THEN 'early'
+                       WHEN r.rated_epoch >= hole.first_after AND (sw.s IS NULL OR r.rated_epoch < sw.s) THEN 'whole_star'
+                       WHEN r.rated_epoch >= sw.s THEN 'half_star' END AS era, r.*
+           FROM ratings r, hole, sw)
+SELECT era, make_timestamp(min(rated_epoch) * 1000000) AS starts_at,
+       make_timestamp(max(rated_epoch) * 1000000) AS ends_at, count(*) AS n,
+       count(DISTINCT user_id) AS users, count(DISTINCT rating) AS distinct_values
+FROM e WHERE era IS NOT NULL GROUP BY era
+"""

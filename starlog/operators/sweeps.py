@@ -198,3 +198,98 @@ def late_arrivals(
             to_ts("_yr").alias("yr"), "n", "late_rows", "max_delay_seconds", "negative_rows"
         )
     )
+
+
+# Reference SQL (DuckDB) stating each sweep's result over tables registered
+# under their export names; the tests compare the operators with it.
+
+VALUE_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM ratings GROUP BY rating"
+
+FLOOR_HISTOGRAM_SQL = """
+SELECT CAST(floor(rating) AS BIGINT) AS stars, count(*) AS n
+FROM ratings GROUP BY 1
+"""
+
+PERIOD_PROFILE_SQL = """
+SELECT date_trunc('year', make_timestamp(rated_epoch * 1000000)) AS yr,
+       count(*) AS n,
+       count(DISTINCT user_id) AS raters,
+       round(count(*) / count(DISTINCT user_id), 1) AS per_rater,
+       count(DISTINCT rating) AS distinct_values
+FROM ratings GROUP BY 1
+"""
+
+PERIOD_VOLUME_SQL = """
+SELECT date_trunc('month', make_timestamp(rated_epoch * 1000000)) AS mo, count(*) AS n
+FROM ratings
+WHERE make_timestamp(rated_epoch * 1000000) < TIMESTAMP '2000-01-01 00:00:00'
+GROUP BY 1
+"""
+
+LOG_PROFILE_SQL = """
+SELECT count(*) AS n, count(DISTINCT user_id) AS users, count(DISTINCT movie_id) AS movies,
+       min(rating) AS min_rating, max(rating) AS max_rating,
+       make_timestamp(min(rated_epoch) * 1000000) AS first_at,
+       make_timestamp(max(rated_epoch) * 1000000) AS last_at
+FROM ratings
+"""
+
+ID_SHAPE_SQL = """
+WITH ids AS (
+  SELECT 'ratings.user_id' AS id_column, user_id AS id FROM ratings
+  UNION ALL SELECT 'ratings.movie_id', movie_id FROM ratings
+  UNION ALL SELECT 'movies.movie_id', movie_id FROM movies
+  UNION ALL SELECT 'tags.user_id', user_id FROM tags
+  UNION ALL SELECT 'tags.movie_id', movie_id FROM tags
+)
+SELECT id_column, min(id) AS min_id, max(id) AS max_id, count(DISTINCT id) AS n_ids,
+       max(id) - min(id) + 1 - count(DISTINCT id) AS n_missing
+FROM ids GROUP BY id_column
+"""
+
+BAND_SHARE_SQL = """
+WITH v AS (SELECT rating FROM ratings WHERE rating IS NOT NULL),
+     h AS (SELECT rating, count(*) AS n FROM v GROUP BY rating),
+     b AS (SELECT count(*) FILTER (WHERE floor(rating) BETWEEN 3 AND 4) AS k, count(*) AS total FROM v)
+SELECT k AS n_in_band,
+       round(100.0 * k / nullif(total, 0), 1) AS pct,
+       (SELECT rating FROM h ORDER BY n DESC, rating ASC LIMIT 1) AS mode_rating
+FROM b
+"""
+
+RATED_ONCE_SQL = """
+SELECT count(*) AS movies
+FROM (SELECT movie_id FROM ratings GROUP BY movie_id HAVING count(*) = 1)
+"""
+
+TIME_SLICE_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(rated_epoch * 1000000) AS rated_at
+FROM ratings
+WHERE make_timestamp(rated_epoch * 1000000) < TIMESTAMP '1996-01-01 00:00:00'
+"""
+
+PREVIEW_SQL = """
+SELECT user_id, movie_id, rating, rated_epoch, received_at FROM ratings
+ORDER BY user_id NULLS FIRST, movie_id NULLS FIRST, rated_epoch NULLS FIRST,
+         received_at NULLS FIRST, rating NULLS FIRST
+LIMIT 10
+"""
+
+MONTHLY_SCALE_MIX_SQL = """
+SELECT date_trunc('month', make_timestamp(rated_epoch * 1000000)) AS mo,
+       count(*) FILTER (WHERE rating = floor(rating)) AS n_whole,
+       count(*) FILTER (WHERE rating IS NOT NULL AND rating <> floor(rating)) AS n_fraction,
+       count(*) FILTER (WHERE rating IS NULL) AS n_null
+FROM ratings GROUP BY 1
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH d AS (
+  SELECT date_trunc('year', make_timestamp(rated_epoch * 1000000)) AS yr,
+         CAST(floor((epoch_us(received_at) - rated_epoch * 1000000) / 1000000) AS BIGINT) AS delay
+  FROM ratings
+)
+SELECT yr, count(*) AS n, count(*) FILTER (WHERE delay > 86400) AS late_rows,
+       max(delay) AS max_delay_seconds, count(*) FILTER (WHERE delay < 0) AS negative_rows
+FROM d GROUP BY yr
+"""

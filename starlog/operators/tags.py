@@ -39,3 +39,14 @@ def genome_top_tags(genome_scores: DataFrame, genome_tags: DataFrame, k: int = 3
     return ranked.join(F.broadcast(vocab), "tag_id", "left").select(
         ITEM, F.col("rank").cast("int").alias("rank"), "tag_id", "tag", "relevance"
     )
+
+
+# Reference SQL (DuckDB) for the top vocabulary tags.
+
+GENOME_TOP_TAGS_SQL = """
+WITH q AS (SELECT s.movie_id, s.tag_id, s.relevance,
+                  row_number() OVER (PARTITION BY s.movie_id ORDER BY s.relevance DESC, s.tag_id ASC) AS rank
+           FROM genome_scores s)
+SELECT q.movie_id, CAST(q.rank AS INTEGER) AS rank, q.tag_id, t.tag, q.relevance
+FROM q LEFT JOIN genome_tags t ON t.tag_id = q.tag_id WHERE q.rank <= 3
+"""

@@ -42,3 +42,22 @@ def user_dim(
         F.coalesce(spans, F.lit(False)).alias("spans_seam"),
         F.coalesce(F.col("_nt"), F.lit(0)).cast("long").alias("n_tags"),
     )
+
+
+# Reference SQL (DuckDB) for the account dimension.
+
+USER_DIM_SQL = """
+WITH r AS (SELECT user_id, count(*) AS n, min(rated_epoch) AS f, max(rated_epoch) AS l, avg(rating) AS a
+           FROM ratings GROUP BY user_id),
+     t AS (SELECT user_id, count(*) AS n FROM tags GROUP BY user_id),
+     u AS (SELECT user_id FROM r UNION SELECT user_id FROM t)
+SELECT u.user_id, coalesce(r.n, 0) AS n_ratings,
+       make_timestamp(r.f * 1000000) AS first_at, make_timestamp(r.l * 1000000) AS last_at,
+       r.a AS avg_rating,
+       CASE WHEN coalesce(r.n, 0) < 50 THEN 'a: 20-49' WHEN r.n < 200 THEN 'b: 50-199'
+            WHEN r.n < 1000 THEN 'c: 200-999' ELSE 'd: 1000+' END AS bucket,
+       coalesce(make_timestamp(r.f * 1000000) < TIMESTAMP '1997-08-01 00:00:00'
+                AND make_timestamp(r.l * 1000000) >= TIMESTAMP '1997-09-01 00:00:00', false) AS spans_seam,
+       coalesce(t.n, 0) AS n_tags
+FROM u LEFT JOIN r ON r.user_id = u.user_id LEFT JOIN t ON t.user_id = u.user_id
+"""

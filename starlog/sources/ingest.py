@@ -37,3 +37,14 @@ def ingest_tags(raw: DataFrame, epoch_col: str = "tagged_epoch") -> DataFrame:
 def ingest_event_tables(ratings: DataFrame, tags: DataFrame) -> dict[str, DataFrame]:
     """Both typed event logs by table name."""
     return {"ratings": ingest_ratings(ratings), "tags": ingest_tags(tags)}
+
+
+# Reference SQL (DuckDB) for the typed logs.
+
+INGEST_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, make_timestamp(rated_epoch * 1000000) AS rated_at FROM ratings
+"""
+
+INGEST_TAGS_SQL = """
+SELECT user_id, movie_id, tag, make_timestamp(tagged_epoch * 1000000) AS tagged_at FROM tags
+"""

@@ -101,3 +101,15 @@ def load_tables(
             table_sink(typed_table(read_table(spark, source_root, name), name), targets[name])
     counts = table_row_counts({name: read_stored(spark, path) for name, path in targets.items()})
     return counts.select("table_name", F.lit(action).alias("action"), "n_rows")
+
+
+# Reference SQL (DuckDB) for a first load: every table loaded, row counts kept.
+
+LOAD_TABLES_SQL = """
+SELECT 'ratings' AS table_name, 'loaded' AS action, count(*) AS n_rows FROM ratings
+UNION ALL SELECT 'movies', 'loaded', count(*) FROM movies
+UNION ALL SELECT 'tags', 'loaded', count(*) FROM tags
+UNION ALL SELECT 'links', 'loaded', count(*) FROM links
+UNION ALL SELECT 'genome_tags', 'loaded', count(*) FROM genome_tags
+UNION ALL SELECT 'genome_scores', 'loaded', count(*) FROM genome_scores
+"""
