@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from starlog.sources.schemas import CSV_COLUMNS, RAW_SCHEMAS
 
@@ -17,12 +17,16 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "encoding": "UTF-8",
     "nullValue": "",
-    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
 }
 
+# A quoted empty field ("") is an empty string, an unquoted one is NULL. The
+# reader returns quoted empty fields as this marker so the two stay apart;
+# csv_scan turns the marker back into an empty string.
+_EMPTY_MARK = "\u0001"
+
 
 def csv_schema(table: str) -> StructType:
     """Header-named schema of one CSV export with the typed column types."""
@@ -39,8 +43,17 @@ def csv_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     external id with leading zeros) stay text, and no inference pass reads the
     file twice.
     """
-    raw = spark.read.options(**CSV_OPTIONS).schema(csv_schema(table)).csv(path)
-    return raw.select(*[F.col(h).alias(c) for h, c in CSV_COLUMNS[table]])
+    schema = csv_schema(table)
+    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).schema(schema).csv(path)
+    strings = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+
+    def typed(header: str, column: str):
+        c = F.col(header)
+        if header in strings:
+            c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
+        return c.alias(column)
+
+    return raw.select(*[typed(h, c) for h, c in CSV_COLUMNS[table]])
 
 
 def csv_sink(df: DataFrame, path: str, table: str) -> str:
