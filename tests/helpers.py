@@ -47,3 +47,11 @@ def tags_df(spark, rows):
 def genome_df(spark, rows):
     """rows: (movie_id, tag_id, relevance)."""
     return spark.createDataFrame(rows, RAW_SCHEMAS["genome_scores"])
+
+
+def sorted_rows(df):
+    """Collected rows as tuples in a total order that allows NULLs."""
+    return sorted(
+        (tuple(r) for r in df.collect()),
+        key=lambda row: tuple((0,) if v is None else (1, v) for v in row),
+    )

@@ -19,7 +19,7 @@ from starlog.sources.store import load_tables
 from starlog.sources.tables import Tables
 
 from tests.conftest import scale_dir
-from tests.helpers import links_df, movies_df
+from tests.helpers import links_df, movies_df, sorted_rows
 
 
 def _scratch() -> str:
@@ -27,7 +27,7 @@ def _scratch() -> str:
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted_rows(df)
 
 
 def test_load_skips_when_complete_and_rebuilds_all_when_one_is_missing(spark):
