@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starlog.functions.labels import split_tokens
 from starlog.operators.dimension import (
-    DIM_COLUMNS,
     MOVIE_DIM_SQL,
     ITEM,
     rated_titles,
@@ -45,10 +44,17 @@ def most_rated(
         top.join(links.select(ITEM, "imdb_id"), ITEM, "left")
         .join(row_counts(tags, "n_tags"), ITEM, "left")
         .join(row_counts(genome_scores, "n_genome"), ITEM, "left")
-        .withColumn("n_tags", F.coalesce("n_tags", F.lit(0)).cast("long"))
-        .withColumn("n_genome", F.coalesce("n_genome", F.lit(0)).cast("long"))
     )
-    return out.select(*DIM_COLUMNS).orderBy(*order)
+    return out.select(
+        ITEM,
+        "title",
+        "genres",
+        "imdb_id",
+        "n_ratings",
+        "avg_rating",
+        F.coalesce("n_tags", F.lit(0)).cast("long").alias("n_tags"),
+        F.coalesce("n_genome", F.lit(0)).cast("long").alias("n_genome"),
+    ).orderBy(*order)
 
 
 def most_rated_from_dim(dim: DataFrame, k: int = 20) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlog.functions.calendar import SECONDS_PER_DAY, day_number, epoch_of, period_start, to_ts
-from starlog.functions.eras import DEFAULT_ERAS, HALF_STAR, IMPORTED, NATIVE, SEAM_AFTER, SEAM_BEFORE, Era, era_of
+from starlog.functions.eras import DEFAULT_ERAS, IMPORTED, NATIVE, SEAM_AFTER, SEAM_BEFORE, Era, era_of
 from starlog.functions.rounding import rnd
 
 EPOCH = "rated_epoch"

@@ -18,7 +18,6 @@ from starlog.operators import (
     analysis,
     approx,
     contracts,
-    quality,
     rankings,
     seams,
     sweeps,

@@ -15,17 +15,13 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One raw export as a DataFrame with its declared schema.
 
-    The schema is declared, not inferred, so a column that changes type in the
-    files fails the read instead of silently changing every query.
+    The schema is given to the reader, so no footer is read to infer it, and a
+    column whose stored type differs from the declared one fails the scan
+    instead of silently changing every query.
     """
-    df = spark.read.parquet(table_path(root, name))
-    expected = RAW_SCHEMAS.get(name)
-    if expected is not None:
-        missing = [f.name for f in expected.fields if f.name not in df.columns]
-        if missing:
-            raise ValueError(f"{name}: missing columns {missing}")
-        df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in expected.fields])
-    return df
+    schema = RAW_SCHEMAS.get(name)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(root, name))
 
 
 class Tables:
