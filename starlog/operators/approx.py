@@ -95,12 +95,8 @@ def approx_top_titles(ratings: DataFrame, share: float = 0.01, capacity: int = 2
     """
     summaries = ratings.select(ITEM).mapInPandas(_frequent_items(capacity), _SUMMARY)
     merged = summaries.groupBy(ITEM).agg(F.sum("cnt").alias("n_rows"))
-    total = merged.where(F.col(ITEM).isNull()).select(F.col("n_rows").alias("_n"), F.lit(1).alias("_one"))
-    cut = F.col("_n") * F.lit(float(share)) - F.col("_n") / F.lit(float(capacity + 1))
-    return (
-        merged.where(F.col(ITEM).isNotNull())
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("n_rows") >= cut)
-        .select(ITEM, F.col("n_rows").cast("long").alias("n_rows"))
+    total = merged.where(F.col(ITEM).isNull()).select("n_rows").scalar()
+    cut = total * F.lit(float(share)) - total / F.lit(float(capacity + 1))
+    return merged.where(F.col(ITEM).isNotNull() & (F.col("n_rows") >= cut)).select(
+        ITEM, F.col("n_rows").cast("long").alias("n_rows")
     )

@@ -319,18 +319,16 @@ def derived_eras(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
     switch = ratings.agg(
         F.min(F.when(v.isNotNull() & (v != F.floor(v)), F.col(epoch))).alias("_switch")
     )
-    bounds = hole.select(
-        F.col("h.last_before").alias("_lb"), F.col("h.first_after").alias("_fa"), F.lit(1).alias("_one")
-    ).join(switch.withColumn("_one", F.lit(1)), "_one")
+    h = hole.select("h").scalar()
+    last_before, first_after = h.getField("last_before"), h.getField("first_after")
+    first_switch = switch.select("_switch").scalar()
     e = F.col(epoch)
     era = (
-        F.when(e <= F.col("_lb"), F.lit("early"))
-        .when((e >= F.col("_fa")) & (F.col("_switch").isNull() | (e < F.col("_switch"))), F.lit("whole_star"))
-        .when(e >= F.col("_switch"), F.lit("half_star"))
-    )
-    tagged = ratings.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one").select(
-        era.alias("era"), e.alias("_e"), "user_id", "rating"
+        F.when(e <= last_before, F.lit("early"))
+        .when((e >= first_after) & (first_switch.isNull() | (e < first_switch)), F.lit("whole_star"))
+        .when(e >= first_switch, F.lit("half_star"))
     )
+    tagged = ratings.select(era.alias("era"), e.alias("_e"), "user_id", "rating")
     return (
         tagged.where(F.col("era").isNotNull())
         .groupBy("era")
