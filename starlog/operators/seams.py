@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlog.functions.calendar import SECONDS_PER_DAY, day_number, epoch_of, period_start, to_ts
+from starlog.functions.calendar import SECONDS_PER_DAY, day_number, epoch_of, period_start_epoch, to_ts
 from starlog.functions.eras import DEFAULT_ERAS, IMPORTED, NATIVE, SEAM_AFTER, SEAM_BEFORE, Era, era_of
 from starlog.functions.rounding import rnd
 
@@ -83,10 +83,11 @@ def cohort_last_day(
     """The k UTC days on which most spanning users made their last rating."""
     return (
         _spanning(ratings, before, after, epoch)
-        .groupBy(period_start("_last", "day").alias("last_day"))
+        .groupBy(period_start_epoch("_last", "day").alias("_d"))
         .agg(F.count(F.lit(1)).alias("users"))
-        .orderBy(F.col("users").desc(), F.col("last_day").asc())
+        .orderBy(F.col("users").desc(), F.col("_d").asc())
         .limit(k)
+        .select(to_ts("_d").alias("last_day"), "users")
     )
 
 
@@ -262,8 +263,6 @@ def time_gaps(ratings: DataFrame, min_days: float = 30, epoch: str = EPOCH) -> D
 
 def monthly_volume(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
     """Rows per observed UTC month: period (epoch seconds of the start), n."""
-    from starlog.functions.calendar import period_start_epoch
-
     return ratings.groupBy(period_start_epoch(epoch, "month").alias("_p")).agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -337,7 +336,7 @@ def derived_eras(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
             to_ts(F.max("_e")).alias("ends_at"),
             F.count(F.lit(1)).alias("n"),
             F.countDistinct("user_id").alias("users"),
-            F.size(F.collect_set("rating")).cast("long").alias("distinct_values"),
+            F.countDistinct("rating").alias("distinct_values"),
         )
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlog.functions.calendar import epoch_of, period_start, period_start_epoch, to_ts
+from starlog.functions.calendar import epoch_of, period_start_epoch, to_ts
 from starlog.functions.rounding import rnd
 
 EPOCH = "rated_epoch"
@@ -69,20 +69,20 @@ def floor_histogram(ratings: DataFrame, value: str = "rating") -> DataFrame:
 def period_profile(ratings: DataFrame, unit: str = "year", epoch: str = EPOCH) -> DataFrame:
     """Per UTC period: yr, n, raters, per_rater (1 place), distinct_values.
 
-    Distinct raters are counted exactly with one distinct aggregate (Spark
-    pre-aggregates on (period, user) before the shuffle); the small value
-    domain is collected as a set rather than as a second distinct aggregate,
-    which would double the rows through an Expand.
+    Both distinct counts are exact. Spark expands each row once per distinct
+    aggregate and de-duplicates (period, value) pairs on the map side, so the
+    shuffle carries distinct pairs, not rows. Grouping on the period's epoch
+    (a long) and converting to a timestamp afterwards keeps the key narrow.
     """
     return (
-        ratings.groupBy(period_start(epoch, unit).alias("yr"))
+        ratings.groupBy(period_start_epoch(epoch, unit).alias("_p"))
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.countDistinct("user_id").alias("raters"),
-            F.size(F.collect_set("rating")).cast("long").alias("distinct_values"),
+            F.countDistinct("rating").alias("distinct_values"),
         )
         .select(
-            "yr",
+            to_ts("_p").alias("yr"),
             "n",
             "raters",
             rnd(F.try_divide(F.col("n").cast("double"), F.col("raters")), 1).alias("per_rater"),
@@ -96,7 +96,8 @@ def period_volume(
 ) -> DataFrame:
     """Rows per UTC period before ``end``; empty periods are absent: mo, n."""
     df = _epoch_filter(ratings, None, end, "left", epoch)
-    return df.groupBy(period_start(epoch, unit).alias("mo")).agg(F.count(F.lit(1)).alias("n"))
+    per = df.groupBy(period_start_epoch(epoch, unit).alias("_p")).agg(F.count(F.lit(1)).alias("n"))
+    return per.select(to_ts("_p").alias("mo"), "n")
 
 
 def log_profile(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
@@ -168,11 +169,12 @@ def monthly_scale_mix(ratings: DataFrame, epoch: str = EPOCH, value: str = "rati
     """Per UTC month: rows on whole stars, on fractions and without a value."""
     v = F.col(value)
     whole = v.isNotNull() & (v == F.floor(v))
-    return ratings.groupBy(period_start(epoch, "month").alias("mo")).agg(
+    per = ratings.groupBy(period_start_epoch(epoch, "month").alias("_p")).agg(
         F.count(F.when(whole, F.lit(1))).alias("n_whole"),
         F.count(F.when(v.isNotNull() & ~whole, F.lit(1))).alias("n_fraction"),
         F.count(F.when(v.isNull(), F.lit(1))).alias("n_null"),
     )
+    return per.select(to_ts("_p").alias("mo"), "n_whole", "n_fraction", "n_null")
 
 
 def late_arrivals(
