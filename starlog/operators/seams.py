@@ -341,6 +341,69 @@ def derived_eras(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
     )
 
 
+def half_star_uptake(
+    ratings: DataFrame, switch="2003-02-18 00:00:00", epoch: str = EPOCH
+) -> DataFrame:
+    """Per UTC month from ``switch`` on, how many raters use the finer scale.
+
+    Per month: raters (users with a valued rating), half_star_raters (users
+    with at least one non-whole rating), their share in percent (1 place), and
+    the share of valued rows that are non-whole. Counted per (month, user)
+    first, so no distinct aggregate is needed.
+    """
+    v = F.col("rating")
+    frac = v.isNotNull() & (v != F.floor(v))
+    per_user = (
+        ratings.where(v.isNotNull() & (F.col(epoch) >= F.lit(epoch_of(switch))))
+        .groupBy(period_start_epoch(epoch, "month").alias("_m"), "user_id")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(frac, F.lit(1))).alias("_f"))
+    )
+    per_month = per_user.groupBy("_m").agg(
+        F.count(F.lit(1)).alias("raters"),
+        F.count(F.when(F.col("_f") > 0, F.lit(1))).alias("half_star_raters"),
+        F.sum("_n").alias("_rows"),
+        F.sum("_f").alias("_frac_rows"),
+    )
+    return per_month.select(
+        to_ts("_m").alias("mo"),
+        "raters",
+        "half_star_raters",
+        rnd(_share("half_star_raters", "raters"), 1).alias("rater_pct"),
+        rnd(_share("_frac_rows", "_rows"), 1).alias("row_pct"),
+    )
+
+
+def era_user_overlap(
+    ratings: DataFrame, eras: Sequence[Era] = DEFAULT_ERAS, epoch: str = EPOCH
+) -> DataFrame:
+    """How much of each era comes from raters active in more than one era.
+
+    Per era: raters, multi_era_raters (also rating in another era), rows,
+    multi_era_rows and their share of the era's rows in percent (1 place).
+    Era comparisons that mix different people differ for that reason alone.
+    """
+    per_user = ratings.where(_in_any(eras, epoch)).groupBy("user_id").agg(
+        *[F.count(F.when(era.predicate(epoch), F.lit(1))).alias(f"_n{i}") for i, era in enumerate(eras)]
+    )
+    active = sum((F.col(f"_n{i}") > 0).cast("int") for i in range(len(eras)))
+    per_user_era = per_user.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(era.name).alias("era"), F.col(f"_n{i}").alias("n")) for i, era in enumerate(eras)])
+        ).alias("e"),
+        (active > 1).alias("_multi"),
+    ).where(F.col("e.n") > 0)
+    per_era = per_user_era.groupBy(F.col("e.era").alias("era")).agg(
+        F.count(F.lit(1)).alias("raters"),
+        F.count(F.when(F.col("_multi"), F.lit(1))).alias("multi_era_raters"),
+        F.sum("e.n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("_multi"), F.col("e.n"))), F.lit(0)).alias("multi_era_rows"),
+    )
+    return per_era.select(
+        "era", "raters", "multi_era_raters", "rows", "multi_era_rows",
+        rnd(_share("multi_era_rows", "rows"), 1).alias("multi_era_row_pct"),
+    )
+
+
 # Reference SQL (DuckDB) stating each seam query's result over tables
 # registered under their export names; the tests compare the operators with it.
 # Eras: imported before 1997-08-01; native from 1997-09-01 to 2003-02-18
@@ -471,3 +534,25 @@ SELECT era, make_timestamp(min(rated_epoch) * 1000000) AS starts_at,
        count(DISTINCT user_id) AS users, count(DISTINCT rating) AS distinct_values
 FROM e WHERE era IS NOT NULL GROUP BY era
 """
+
+HALF_STAR_UPTAKE_SQL = f"""
+WITH u AS (
+  SELECT date_trunc('month', {_TS}) AS mo, user_id, count(*) AS n,
+         count(*) FILTER (WHERE rating <> floor(rating)) AS f
+  FROM ratings WHERE rating IS NOT NULL AND {_TS} >= TIMESTAMP '2003-02-18 00:00:00'
+  GROUP BY 1, 2)
+SELECT mo, count(*) AS raters, count(*) FILTER (WHERE f > 0) AS half_star_raters,
+       round(100.0 * count(*) FILTER (WHERE f > 0) / count(*), 1) AS rater_pct,
+       round(100.0 * sum(f) / sum(n), 1) AS row_pct
+FROM u GROUP BY mo
+"""
+
+ERA_USER_OVERLAP_SQL = f"""
+WITH e AS (SELECT user_id, {_ERA_SQL} AS era FROM ratings),
+     ue AS (SELECT user_id, era, count(*) AS n FROM e WHERE era IS NOT NULL GROUP BY 1, 2),
+     m AS (SELECT user_id, count(*) > 1 AS multi FROM ue GROUP BY user_id)
+SELECT era, count(*) AS raters, count(*) FILTER (WHERE multi) AS multi_era_raters,
+       sum(n) AS rows, coalesce(sum(n) FILTER (WHERE multi), 0) AS multi_era_rows,
+       round(100.0 * coalesce(sum(n) FILTER (WHERE multi), 0) / sum(n), 1) AS multi_era_row_pct
+FROM ue JOIN m USING (user_id) GROUP BY era
+"""

@@ -41,6 +41,46 @@ def genome_top_tags(genome_scores: DataFrame, genome_tags: DataFrame, k: int = 3
     )
 
 
+def tag_vocabulary_match(
+    tags: DataFrame, genome_tags: DataFrame, genome_scores: DataFrame
+) -> DataFrame:
+    """Does the vocabulary's relevance agree with what users write?
+
+    A scored (title, vocabulary tag) pair is *written* when some user tagged
+    that title with the vocabulary term as free text, after normalization
+    (NFKC, lower case, blanks folded). Per vocabulary tag: tagged_titles and
+    their mean relevance, other_titles (scored, never tagged with it) and
+    their mean relevance, and lift, the difference of the two means. Only
+    distinct (title, normalized tag) pairs of the tag log meet the scores, so
+    a tag written many times on a hot title is one row.
+    """
+    vocab = genome_tags.select("tag_id", F.col("tag").alias("vocab_tag"))
+    written = (
+        tags.select(ITEM, normalized("tag").alias("norm_tag"))
+        .where(F.col("norm_tag").isNotNull() & (F.col("norm_tag") != ""))
+        .distinct()
+        .join(F.broadcast(vocab), F.col("norm_tag") == F.col("vocab_tag"))
+        .select(ITEM, "tag_id", F.lit(True).alias("_written"))
+    )
+    flagged = genome_scores.join(written, [ITEM, "tag_id"], "left")
+    w = F.col("_written").isNotNull()
+    per_tag = flagged.groupBy("tag_id").agg(
+        F.count(F.when(w, F.lit(1))).alias("tagged_titles"),
+        F.avg(F.when(w, F.col("relevance"))).alias("tagged_mean_relevance"),
+        F.count(F.when(~w, F.lit(1))).alias("other_titles"),
+        F.avg(F.when(~w, F.col("relevance"))).alias("other_mean_relevance"),
+    )
+    return per_tag.join(F.broadcast(vocab), "tag_id", "left").select(
+        "tag_id",
+        F.col("vocab_tag").alias("tag"),
+        "tagged_titles",
+        "tagged_mean_relevance",
+        "other_titles",
+        "other_mean_relevance",
+        (F.col("tagged_mean_relevance") - F.col("other_mean_relevance")).alias("lift"),
+    )
+
+
 # Reference SQL (DuckDB) for the top vocabulary tags.
 
 GENOME_TOP_TAGS_SQL = """

@@ -406,3 +406,19 @@ def audit_run(spark, root):
     from starlog.plans.audit import run_audit
 
     return run_audit(spark, root, run_folder(spark, "audit"))
+
+
+# Further questions about the log
+
+
+def tag_vocabulary_match(spark, root):
+    t = _t(spark, root)
+    return tag_ops.tag_vocabulary_match(t.tags, t.genome_tags, t.genome_scores)
+
+
+def half_star_uptake(spark, root):
+    return seams.half_star_uptake(_t(spark, root).ratings)
+
+
+def era_user_overlap(spark, root):
+    return seams.era_user_overlap(_t(spark, root).ratings)
