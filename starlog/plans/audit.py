@@ -64,18 +64,24 @@ AUDIT_STEPS = {
 }
 
 
-def run_audit(spark: SparkSession, source_root: str, out_root: str) -> DataFrame:
+def run_audit(
+    spark: SparkSession, source_root: str, out_root: str, resume: bool = True
+) -> DataFrame:
     """Load the exports once, then write every audit result as a table.
 
     Tables are loaded into ``<out_root>/tables`` (skipped when a complete
     load is already there) and each result goes to ``<out_root>/results/<name>``.
-    Returns one row per result: table_name, n_rows, path.
+    With ``resume``, a result whose write completed in an earlier run into the
+    same ``out_root`` is kept, so a run stopped part-way continues where it
+    stopped. Returns one row per result: table_name, n_rows, path.
     """
     out_root = out_root.rstrip("/")
     store.load_tables(spark, source_root, f"{out_root}/tables")
     counts = None
     for name, job in AUDIT_STEPS.items():
-        path = store.table_sink(job(spark, source_root), f"{out_root}/results/{name}")
+        path = f"{out_root}/results/{name}"
+        if not (resume and store.is_complete(spark, path)):
+            store.table_sink(job(spark, source_root), path)
         part = store.read_stored(spark, path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", F.lit(path).alias("path")
         )

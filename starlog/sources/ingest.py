@@ -39,6 +39,22 @@ def ingest_event_tables(ratings: DataFrame, tags: DataFrame) -> dict[str, DataFr
     return {"ratings": ingest_ratings(ratings), "tags": ingest_tags(tags)}
 
 
+def ingest_lookup_tables(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The catalog, links and tag vocabulary tables projected onto their typed
+    columns in order (movies, links, genome_tags, genome_scores); unknown
+    names are rejected."""
+    from starlog.sources.schemas import TYPED_SCHEMAS
+
+    out = {}
+    for name, df in raw.items():
+        if name not in ("movies", "links", "genome_tags", "genome_scores"):
+            raise ValueError(f"not a lookup table: {name}")
+        out[name] = df.select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TYPED_SCHEMAS[name].fields]
+        )
+    return out
+
+
 # Reference SQL (DuckDB) for the typed logs.
 
 INGEST_RATINGS_SQL = """

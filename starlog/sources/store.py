@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlog.sources.ingest import ingest_ratings, ingest_tags
+from starlog.sources.ingest import ingest_lookup_tables, ingest_ratings, ingest_tags
 from starlog.sources.schemas import TABLE_NAMES
 from starlog.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def typed_table(raw: DataFrame, name: str) -> DataFrame:
         return ingest_ratings(raw)
     if name == "tags":
         return ingest_tags(raw)
-    return raw
+    return ingest_lookup_tables({name: raw})[name]
 
 
 def load_tables(

@@ -103,3 +103,18 @@ def test_csv_round_trip_keeps_text(spark):
         csv_io.csv_scan(spark, f"{root}/links.csv", "links"),
     )
     assert _rows(got) == _rows(csv_io.catalog_with_links(movies, links))
+
+
+def test_audit_run_resumes(spark):
+    from starlog.plans.audit import AUDIT_STEPS, run_audit
+
+    out = os.path.join(_scratch(), "audit")
+    first = {r["table_name"]: r["n_rows"] for r in run_audit(spark, scale_dir("sf0.001"), out).collect()}
+    assert set(first) == set(AUDIT_STEPS)
+    os.remove(os.path.join(out, "results", "most_rated", "_SUCCESS"))
+    marker = os.path.join(out, "results", "log_profile", "_SUCCESS")
+    stamp = os.path.getmtime(marker)
+    again = {r["table_name"]: r["n_rows"] for r in run_audit(spark, scale_dir("sf0.001"), out).collect()}
+    assert again == first
+    assert os.path.getmtime(marker) == stamp
+    assert os.path.exists(os.path.join(out, "results", "most_rated", "_SUCCESS"))
