@@ -20,6 +20,21 @@ from starlog.functions.rounding import rnd
 EPOCH = "rated_epoch"
 
 
+def _count(weight):
+    return F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
+
+
+def _count_if(cond, weight):
+    if weight is None:
+        return F.count(F.when(cond, F.lit(1)))
+    return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0))
+
+
+def _member(era: Era, epoch: str, era_col: str | None):
+    """Row belongs to ``era``: by its time, or by a precomputed era name."""
+    return era.predicate(epoch) if era_col is None else (F.col(era_col) == F.lit(era.name))
+
+
 def _share(n, total):
     return F.try_divide(F.col(n).cast("double") * F.lit(100.0), F.col(total))
 
@@ -62,27 +77,32 @@ def user_spans(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
     )
 
 
-def _spanning(ratings, before, after, epoch):
-    return user_spans(ratings, epoch).where(
+def _spanning(ratings, before, after, epoch, spans=None):
+    spans = user_spans(ratings, epoch) if spans is None else spans
+    return spans.where(
         (F.col("_first") < F.lit(epoch_of(before))) & (F.col("_last") >= F.lit(epoch_of(after)))
     )
 
 
 def spanning_users(
-    ratings: DataFrame, before=SEAM_BEFORE, after=SEAM_AFTER, epoch: str = EPOCH
+    ratings: DataFrame, before=SEAM_BEFORE, after=SEAM_AFTER, epoch: str = EPOCH, spans=None
 ) -> DataFrame:
-    """One row: users whose first event is before ``before`` and last on or after ``after``."""
-    return _spanning(ratings, before, after, epoch).agg(
+    """One row: users whose first event is before ``before`` and last on or after ``after``.
+
+    ``spans`` (user_id, _first, _last) supplies per-user first and last
+    epochs already computed (see user_spans).
+    """
+    return _spanning(ratings, before, after, epoch, spans).agg(
         F.count(F.lit(1)).alias("spanning_users")
     )
 
 
 def cohort_last_day(
-    ratings: DataFrame, before=SEAM_BEFORE, after=SEAM_AFTER, k: int = 10, epoch: str = EPOCH
+    ratings: DataFrame, before=SEAM_BEFORE, after=SEAM_AFTER, k: int = 10, epoch: str = EPOCH, spans=None
 ) -> DataFrame:
     """The k UTC days on which most spanning users made their last rating."""
     return (
-        _spanning(ratings, before, after, epoch)
+        _spanning(ratings, before, after, epoch, spans)
         .groupBy(period_start_epoch("_last", "day").alias("_d"))
         .agg(F.count(F.lit(1)).alias("users"))
         .orderBy(F.col("users").desc(), F.col("_d").asc())
@@ -97,12 +117,13 @@ def cohort_end_share(
     after=SEAM_AFTER,
     window=("1998-06-04 00:00:00", "1998-06-05 00:00:00"),
     epoch: str = EPOCH,
+    spans=None,
 ) -> DataFrame:
     """Share of spanning users whose last rating lies in [window start, window end)."""
     lo, hi = (F.lit(epoch_of(w)) for w in window)
     inside = (F.col("_last") >= lo) & (F.col("_last") < hi)
     return (
-        _spanning(ratings, before, after, epoch)
+        _spanning(ratings, before, after, epoch, spans)
         .agg(
             F.count(F.lit(1)).alias("cohort_users"),
             F.count(F.when(inside, F.lit(1))).alias("ended_in_window"),
@@ -111,40 +132,57 @@ def cohort_end_share(
     )
 
 
-def _in_any(eras: Sequence[Era], epoch: str):
+def _in_any(eras: Sequence[Era], epoch: str, era_col: str | None = None):
     cond = F.lit(False)
     for era in eras:
-        cond = cond | era.predicate(epoch)
+        cond = cond | _member(era, epoch, era_col)
     return cond
 
 
+def _era_name(eras: Sequence[Era], epoch: str, era_col: str | None):
+    return era_of(epoch, eras) if era_col is None else F.col(era_col)
+
+
 def era_distribution(
-    ratings: DataFrame, eras: Sequence[Era] = (IMPORTED, NATIVE), epoch: str = EPOCH
+    ratings: DataFrame,
+    eras: Sequence[Era] = (IMPORTED, NATIVE),
+    epoch: str = EPOCH,
+    era_col: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per era and rating value: n and pct (1 place) of the era's valued rows."""
+    """Per era and rating value: n and pct (1 place) of the era's valued rows.
+
+    ``era_col`` names a column already holding each row's era and ``weight``
+    a count column, for input that is already counted per era and value.
+    """
     hist = (
-        ratings.where(F.col("rating").isNotNull() & _in_any(eras, epoch))
-        .groupBy(era_of(epoch, eras).alias("era"), "rating")
-        .agg(F.count(F.lit(1)).alias("n"))
+        ratings.where(F.col("rating").isNotNull() & _in_any(eras, epoch, era_col))
+        .groupBy(_era_name(eras, epoch, era_col).alias("era"), "rating")
+        .agg(_count(weight).cast("long").alias("n"))
     )
     total = F.sum("n").over(Window.partitionBy("era"))
     return hist.select("era", "rating", "n", rnd(F.col("n") * F.lit(100.0) / total, 1).alias("pct"))
 
 
-def _two_era_counts(ratings, era_a, era_b, epoch):
-    a, b = era_a.predicate(epoch), era_b.predicate(epoch)
+def _two_era_counts(ratings, era_a, era_b, epoch, era_col=None, weight=None):
+    a, b = _member(era_a, epoch, era_col), _member(era_b, epoch, era_col)
     return (
         ratings.where(F.col("rating").isNotNull() & (a | b))
         .groupBy("rating")
-        .agg(F.count(F.when(a, F.lit(1))).alias("na"), F.count(F.when(b, F.lit(1))).alias("nb"))
+        .agg(_count_if(a, weight).alias("na"), _count_if(b, weight).alias("nb"))
     )
 
 
 def era_fingerprint(
-    ratings: DataFrame, era_a: Era = IMPORTED, era_b: Era = NATIVE, epoch: str = EPOCH
+    ratings: DataFrame,
+    era_a: Era = IMPORTED,
+    era_b: Era = NATIVE,
+    epoch: str = EPOCH,
+    era_col: str | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Two eras' shares of each rating value side by side, and their difference."""
-    counts = _two_era_counts(ratings, era_a, era_b, epoch)
+    counts = _two_era_counts(ratings, era_a, era_b, epoch, era_col, weight)
     everything = Window.partitionBy()
     pa = F.coalesce(F.try_divide(F.col("na") * F.lit(100.0), F.sum("na").over(everything)), F.lit(0.0))
     pb = F.coalesce(F.try_divide(F.col("nb") * F.lit(100.0), F.sum("nb").over(everything)), F.lit(0.0))
@@ -204,12 +242,18 @@ def first_off_grid(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
     )
 
 
-def boundary_mass(ratings: DataFrame, eras: Sequence[Era] = DEFAULT_ERAS, epoch: str = EPOCH) -> DataFrame:
+def boundary_mass(
+    ratings: DataFrame,
+    eras: Sequence[Era] = DEFAULT_ERAS,
+    epoch: str = EPOCH,
+    era_col: str | None = None,
+    weight: str | None = None,
+) -> DataFrame:
     """Per era: the lowest and highest observed rating and the rows on each."""
     hist = (
-        ratings.where(F.col("rating").isNotNull() & _in_any(eras, epoch))
-        .groupBy(era_of(epoch, eras).alias("era"), "rating")
-        .agg(F.count(F.lit(1)).alias("n"))
+        ratings.where(F.col("rating").isNotNull() & _in_any(eras, epoch, era_col))
+        .groupBy(_era_name(eras, epoch, era_col).alias("era"), "rating")
+        .agg(_count(weight).cast("long").alias("n"))
     )
     return hist.groupBy("era").agg(
         F.min("rating").alias("min_rating"),
@@ -219,7 +263,17 @@ def boundary_mass(ratings: DataFrame, eras: Sequence[Era] = DEFAULT_ERAS, epoch:
     )
 
 
-def consecutive_gaps(ratings: DataFrame, min_seconds: int = 0, epoch: str = EPOCH) -> DataFrame:
+def day_spans(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
+    """Per observed UTC day: _day (day number), n rows, _lo and _hi (first and last epoch)."""
+    e = F.col(epoch)
+    return ratings.groupBy(day_number(epoch).alias("_day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(e).alias("_lo"), F.max(e).alias("_hi")
+    )
+
+
+def consecutive_gaps(
+    ratings: DataFrame, min_seconds: int = 0, epoch: str = EPOCH, days: DataFrame | None = None
+) -> DataFrame:
     """Gaps between consecutive distinct event times: last_before, first_after, gap_seconds.
 
     Across days, the previous observed day's latest time and each day's
@@ -227,12 +281,12 @@ def consecutive_gaps(ratings: DataFrame, min_seconds: int = 0, epoch: str = EPOC
     observed day). Within a day, distinct seconds are paired by a window
     partitioned by day, so no task holds more than one day's distinct
     seconds. Gaps of a day or more can only cross days, so the within-day
-    part is skipped when ``min_seconds`` is at least a day.
+    part is skipped when ``min_seconds`` is at least a day, and then ``days``
+    (see day_spans) may stand in for the log.
     """
     e = F.col(epoch)
-    days = ratings.groupBy(day_number(epoch).alias("_day")).agg(
-        F.min(e).alias("_lo"), F.max(e).alias("_hi")
-    )
+    if days is None or min_seconds < SECONDS_PER_DAY:
+        days = day_spans(ratings, epoch)
     across = days.select(
         F.lag("_hi").over(Window.orderBy("_day")).alias("last_before"),
         F.col("_lo").alias("first_after"),
@@ -251,9 +305,11 @@ def consecutive_gaps(ratings: DataFrame, min_seconds: int = 0, epoch: str = EPOC
     )
 
 
-def time_gaps(ratings: DataFrame, min_days: float = 30, epoch: str = EPOCH) -> DataFrame:
+def time_gaps(
+    ratings: DataFrame, min_days: float = 30, epoch: str = EPOCH, days: DataFrame | None = None
+) -> DataFrame:
     """Holes of at least min_days between consecutive distinct event times."""
-    gaps = consecutive_gaps(ratings, int(round(min_days * SECONDS_PER_DAY)), epoch)
+    gaps = consecutive_gaps(ratings, int(round(min_days * SECONDS_PER_DAY)), epoch, days)
     return gaps.select(
         to_ts("last_before").alias("last_before"),
         to_ts("first_after").alias("first_after"),
@@ -261,16 +317,16 @@ def time_gaps(ratings: DataFrame, min_days: float = 30, epoch: str = EPOCH) -> D
     )
 
 
-def monthly_volume(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
-    """Rows per observed UTC month: period (epoch seconds of the start), n."""
+def monthly_volume(ratings: DataFrame, epoch: str = EPOCH, weight: str | None = None) -> DataFrame:
+    """Rows per observed UTC month: _p (epoch seconds of the start), n."""
     return ratings.groupBy(period_start_epoch(epoch, "month").alias("_p")).agg(
-        F.count(F.lit(1)).alias("n")
+        _count(weight).cast("long").alias("n")
     )
 
 
-def missing_periods(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
+def missing_periods(ratings: DataFrame, epoch: str = EPOCH, weight: str | None = None) -> DataFrame:
     """UTC months without rows between the first and the last observed month."""
-    observed = monthly_volume(ratings, epoch).select(
+    observed = monthly_volume(ratings, epoch, weight).select(
         F.date_from_unix_date((F.col("_p") / SECONDS_PER_DAY).cast("int")).alias("_m")
     )
     span = observed.agg(F.min("_m").alias("_lo"), F.max("_m").alias("_hi"))
@@ -282,9 +338,11 @@ def missing_periods(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
     )
 
 
-def volume_walls(ratings: DataFrame, factor: float = 5, epoch: str = EPOCH) -> DataFrame:
+def volume_walls(
+    ratings: DataFrame, factor: float = 5, epoch: str = EPOCH, weight: str | None = None
+) -> DataFrame:
     """Adjacent observed months whose volume changes by at least ``factor``."""
-    vol = monthly_volume(ratings, epoch)
+    vol = monthly_volume(ratings, epoch, weight)
     w = Window.orderBy("_p")
     paired = vol.select(
         "_p", "n", F.lag("_p").over(w).alias("_pp"), F.lag("n").over(w).alias("prev_n")

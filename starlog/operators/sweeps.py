@@ -16,6 +16,17 @@ from starlog.functions.rounding import rnd
 EPOCH = "rated_epoch"
 
 
+def _count(weight: str | None):
+    """Row count, or the sum of a count column when rows are pre-counted."""
+    return F.count(F.lit(1)) if weight is None else F.sum(F.col(weight))
+
+
+def _count_if(cond, weight: str | None):
+    if weight is None:
+        return F.count(F.when(cond, F.lit(1)))
+    return F.coalesce(F.sum(F.when(cond, F.col(weight))), F.lit(0))
+
+
 def _epoch_filter(
     df: DataFrame, start=None, end=None, closed: str = "left", epoch: str = EPOCH
 ) -> DataFrame:
@@ -54,15 +65,20 @@ def preview(
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
 
 
-def value_histogram(ratings: DataFrame, value: str = "rating") -> DataFrame:
-    """Rows per distinct value, NULL a value of its own: rating, n."""
-    return ratings.groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+def value_histogram(ratings: DataFrame, value: str = "rating", weight: str | None = None) -> DataFrame:
+    """Rows per distinct value, NULL a value of its own: rating, n.
+
+    ``weight`` names a count column when the input is already counted (for
+    example per value and month), so a finer histogram rolls up without
+    touching the log.
+    """
+    return ratings.groupBy(value).agg(_count(weight).cast("long").alias("n"))
 
 
-def floor_histogram(ratings: DataFrame, value: str = "rating") -> DataFrame:
+def floor_histogram(ratings: DataFrame, value: str = "rating", weight: str | None = None) -> DataFrame:
     """Rows per whole star rounding down (0.5 lands in 0): stars, n."""
     return ratings.groupBy(F.floor(value).cast("long").alias("stars")).agg(
-        F.count(F.lit(1)).alias("n")
+        _count(weight).cast("long").alias("n")
     )
 
 
@@ -92,11 +108,21 @@ def period_profile(ratings: DataFrame, unit: str = "year", epoch: str = EPOCH) -
 
 
 def period_volume(
-    ratings: DataFrame, unit: str = "month", end="2000-01-01", epoch: str = EPOCH
+    ratings: DataFrame,
+    unit: str = "month",
+    end="2000-01-01",
+    epoch: str = EPOCH,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Rows per UTC period before ``end``; empty periods are absent: mo, n."""
+    """Rows per UTC period before ``end``; empty periods are absent: mo, n.
+
+    Pre-counted input (``weight``) whose ``epoch`` is a period start gives the
+    same answer when ``end`` is itself a period start.
+    """
     df = _epoch_filter(ratings, None, end, "left", epoch)
-    per = df.groupBy(period_start_epoch(epoch, unit).alias("_p")).agg(F.count(F.lit(1)).alias("n"))
+    per = df.groupBy(period_start_epoch(epoch, unit).alias("_p")).agg(
+        _count(weight).cast("long").alias("n")
+    )
     return per.select(to_ts("_p").alias("mo"), "n")
 
 
@@ -138,14 +164,16 @@ def id_shape(columns: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def band_share(ratings: DataFrame, lo: int = 3, hi: int = 4, value: str = "rating") -> DataFrame:
+def band_share(
+    ratings: DataFrame, lo: int = 3, hi: int = 4, value: str = "rating", weight: str | None = None
+) -> DataFrame:
     """Share of valued rows whose whole-star bucket lies in [lo, hi], and the mode.
 
     Works on the value histogram, so the one-row result costs one small
     aggregation after the scan. mode_rating is the most common value, the
     lowest on ties.
     """
-    hist = ratings.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+    hist = ratings.where(F.col(value).isNotNull()).groupBy(value).agg(_count(weight).alias("n"))
     stars = F.floor(F.col(value))
     in_band = (stars >= F.lit(lo)) & (stars <= F.lit(hi))
     return hist.agg(
@@ -159,20 +187,26 @@ def band_share(ratings: DataFrame, lo: int = 3, hi: int = 4, value: str = "ratin
     )
 
 
-def rated_once(ratings: DataFrame, item: str = "movie_id") -> DataFrame:
-    """One row: the number of titles with exactly one rating row."""
-    per_item = ratings.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
+def rated_once(ratings: DataFrame, item: str = "movie_id", per_item: DataFrame | None = None) -> DataFrame:
+    """One row: the number of titles with exactly one rating row.
+
+    ``per_item`` (item, n) supplies rows per title already counted.
+    """
+    if per_item is None:
+        per_item = ratings.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
     return per_item.agg(F.count(F.when(F.col("n") == 1, F.lit(1))).alias("movies"))
 
 
-def monthly_scale_mix(ratings: DataFrame, epoch: str = EPOCH, value: str = "rating") -> DataFrame:
+def monthly_scale_mix(
+    ratings: DataFrame, epoch: str = EPOCH, value: str = "rating", weight: str | None = None
+) -> DataFrame:
     """Per UTC month: rows on whole stars, on fractions and without a value."""
     v = F.col(value)
     whole = v.isNotNull() & (v == F.floor(v))
     per = ratings.groupBy(period_start_epoch(epoch, "month").alias("_p")).agg(
-        F.count(F.when(whole, F.lit(1))).alias("n_whole"),
-        F.count(F.when(v.isNotNull() & ~whole, F.lit(1))).alias("n_fraction"),
-        F.count(F.when(v.isNull(), F.lit(1))).alias("n_null"),
+        _count_if(whole, weight).cast("long").alias("n_whole"),
+        _count_if(v.isNotNull() & ~whole, weight).cast("long").alias("n_fraction"),
+        _count_if(v.isNull(), weight).cast("long").alias("n_null"),
     )
     return per.select(to_ts("_p").alias("mo"), "n_whole", "n_fraction", "n_null")
 

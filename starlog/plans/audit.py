@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.plans import jobs
+from starlog.plans.shared import SHARED_STEPS, LogFacts
 from starlog.sources import store
+from starlog.sources.tables import Tables
 
 # Result tables of one audit run, in the order they are written.
 AUDIT_STEPS = {
@@ -73,15 +75,22 @@ def run_audit(
     load is already there) and each result goes to ``<out_root>/results/<name>``.
     With ``resume``, a result whose write completed in an earlier run into the
     same ``out_root`` is kept, so a run stopped part-way continues where it
-    stopped. Returns one row per result: table_name, n_rows, path.
+    stopped. The rating log is counted once into the compact tables of
+    ``<out_root>/facts`` (see plans.shared), and every step that can be
+    answered from them reads those instead of the log. Returns one row per
+    result: table_name, n_rows, path.
     """
     out_root = out_root.rstrip("/")
     store.load_tables(spark, source_root, f"{out_root}/tables")
+    tables = Tables(spark, source_root)
+    facts = LogFacts(spark, tables.ratings, f"{out_root}/facts")
     counts = None
     for name, job in AUDIT_STEPS.items():
         path = f"{out_root}/results/{name}"
         if not (resume and store.is_complete(spark, path)):
-            store.table_sink(job(spark, source_root), path)
+            shared = SHARED_STEPS.get(name)
+            result = job(spark, source_root) if shared is None else shared(tables, facts)
+            store.table_sink(result, path)
         part = store.read_stored(spark, path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", F.lit(path).alias("path")
         )
