@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlog.functions.buckets import activity_bucket
 from starlog.functions.calendar import SECONDS_PER_DAY, day_number, epoch_of, period_start_epoch, to_ts
 from starlog.functions.eras import DEFAULT_ERAS, IMPORTED, NATIVE, SEAM_AFTER, SEAM_BEFORE, Era, era_of
 from starlog.functions.rounding import rnd
@@ -462,6 +463,51 @@ def era_user_overlap(
     )
 
 
+# Bands of time from a (user, title) pair's first to its last rating: lower
+# edges in days, and the labels, which sort in band order.
+REGAP_EDGES_DAYS = (1, 7, 30, 365)
+REGAP_LABELS = ("a: under 1 day", "b: 1-6 days", "c: 7-29 days", "d: 30-364 days", "e: 365+ days")
+
+
+def rerating_drift(
+    ratings: DataFrame,
+    eras: Sequence[Era] = DEFAULT_ERAS,
+    epoch: str = EPOCH,
+    edges_days=REGAP_EDGES_DAYS,
+    labels=REGAP_LABELS,
+) -> DataFrame:
+    """How ratings change when a user rates the same title again.
+
+    Pairs of (user_id, movie_id) holding at least two valued rows with
+    different values, counted per era of the pair's first rating (NULL when
+    it lies in no era), change (last value minus first, in stars) and
+    gap_band (time from the first to the last rating): era, change, gap_band,
+    pairs. Rows without a value or a time do not count. First and last are
+    the earliest and latest rows; at a tie in time the lower value comes
+    first. Each pair reduces to min/max aggregates, which Spark combines
+    map-side, so a pair holding very many rows costs no more than one.
+    """
+    row = F.struct(F.col(epoch).alias("t"), F.col("rating").alias("v"))
+    pairs = (
+        ratings.where(F.col("rating").isNotNull() & F.col(epoch).isNotNull())
+        .groupBy("user_id", "movie_id")
+        .agg(
+            F.min(row).alias("_first"),
+            F.max(row).alias("_last"),
+            F.min("rating").alias("_lo"),
+            F.max("rating").alias("_hi"),
+        )
+        .where(F.col("_lo") != F.col("_hi"))
+    )
+    gap = F.col("_last.t") - F.col("_first.t")
+    edges = tuple(int(d * SECONDS_PER_DAY) for d in edges_days)
+    return pairs.groupBy(
+        era_of(F.col("_first.t"), eras).alias("era"),
+        (F.col("_last.v") - F.col("_first.v")).alias("change"),
+        activity_bucket(gap, edges, labels).alias("gap_band"),
+    ).agg(F.count(F.lit(1)).alias("pairs"))
+
+
 # Reference SQL (DuckDB) stating each seam query's result over tables
 # registered under their export names; the tests compare the operators with it.
 # Eras: imported before 1997-08-01; native from 1997-09-01 to 2003-02-18
@@ -614,3 +660,23 @@ SELECT era, count(*) AS raters, count(*) FILTER (WHERE multi) AS multi_era_rater
        round(100.0 * coalesce(sum(n) FILTER (WHERE multi), 0) / sum(n), 1) AS multi_era_row_pct
 FROM ue JOIN m USING (user_id) GROUP BY era
 """
+
+RERATING_DRIFT_SQL = f"""
+WITH v AS (SELECT user_id, movie_id, rating, rated_epoch,
+                  row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_epoch, rating) AS up,
+                  row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_epoch DESC, rating DESC) AS down
+           FROM ratings WHERE rating IS NOT NULL AND rated_epoch IS NOT NULL),
+     p AS (SELECT max(rated_epoch) FILTER (WHERE up = 1) AS rated_epoch,
+                  max(rating) FILTER (WHERE up = 1) AS v0,
+                  max(rated_epoch) FILTER (WHERE down = 1) AS t1,
+                  max(rating) FILTER (WHERE down = 1) AS v1
+           FROM v GROUP BY user_id, movie_id HAVING min(rating) <> max(rating))
+SELECT {_ERA_SQL} AS era, v1 - v0 AS change,
+       CASE WHEN t1 - rated_epoch < 86400 THEN 'a: under 1 day'
+            WHEN t1 - rated_epoch < 7 * 86400 THEN 'b: 1-6 days'
+            WHEN t1 - rated_epoch < 30 * 86400 THEN 'c: 7-29 days'
+            WHEN t1 - rated_epoch < 365 * 86400 THEN 'd: 30-364 days'
+            ELSE 'e: 365+ days' END AS gap_band,
+       count(*) AS pairs
+FROM p GROUP BY ALL
+"""

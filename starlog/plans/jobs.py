@@ -422,3 +422,7 @@ def half_star_uptake(spark, root):
 
 def era_user_overlap(spark, root):
     return seams.era_user_overlap(_t(spark, root).ratings)
+
+
+def rerating_drift(spark, root):
+    return seams.rerating_drift(_t(spark, root).ratings)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from starlog.operators import analysis, contracts, quality, rankings, seams, sweeps
 from starlog.operators.dimension import movie_dim, rated_titles
+from starlog.sources.schemas import RAW_SCHEMAS
 
 from tests.helpers import genome_df, links_df, movies_df, ratings_df, tags_df
 
@@ -165,3 +166,34 @@ def test_validation_expands_hot_rows_in_chunks(spark):
     got = quality.rating_validation(ratings, movies, chunk=4).groupBy("user_id", "reason").count().collect()
     counts = sorted((r["user_id"], r["reason"] or "", r["count"]) for r in got)
     assert counts == [(1, "", 1), (1, "repeat", 22), (2, "null_rating", 5), (3, "", 1)]
+
+
+def test_rerating_drift_first_last_ties_and_gaps(spark):
+    ratings = ratings_df(
+        spark,
+        [
+            # back to the first value: change 0, 40 days apart
+            (1, 1, 3.0, "2005-01-01 00:00:00"),
+            (1, 1, 4.0, "2005-01-05 00:00:00"),
+            (1, 1, 3.0, "2005-02-10 00:00:00"),
+            # two values at one instant: the lower is first
+            (2, 1, 5.0, "2005-01-01 00:00:00"),
+            (2, 1, 2.0, "2005-01-01 00:00:00"),
+            # the same value twice is no change of mind
+            (3, 1, 4.0, "2005-01-01 00:00:00"),
+            (3, 1, 4.0, "2006-01-01 00:00:00"),
+            # NULL values and times are left out; the rest spans the eras
+            (4, 2, 1.0, "1996-01-01 00:00:00"),
+            (4, 2, None, "2004-01-01 00:00:00"),
+            (4, 2, 4.5, "2004-01-01 00:00:00"),
+            (5, 2, 2.0, "2005-01-01 00:00:00"),
+        ],
+    ).unionByName(
+        spark.createDataFrame([(5, 2, 5.0, None, None)], RAW_SCHEMAS["ratings"])
+    )
+    got = sorted(tuple(r) for r in seams.rerating_drift(ratings).collect())
+    assert got == [
+        ("half_star", 0.0, "d: 30-364 days", 1),
+        ("half_star", 3.0, "a: under 1 day", 1),
+        ("imported", 3.5, "e: 365+ days", 1),
+    ]
