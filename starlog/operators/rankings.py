@@ -30,6 +30,7 @@ def most_rated(
     tags: DataFrame,
     genome_scores: DataFrame,
     k: int = 20,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """The k catalog titles with the most rating rows, with their dimension fields.
 
@@ -37,9 +38,10 @@ def most_rated(
     the top k is taken from the catalog joined to per-title rating facts, and
     only those k rows are joined to the link and the per-title tag and genome
     counts, which Spark broadcasts or hash-joins by their measured size.
+    ``facts`` (see rating_facts) may stand in for ``ratings``.
     """
     order = [F.col("n_ratings").desc(), F.col(ITEM).asc()]
-    top = rated_titles(movies, ratings).orderBy(*order).limit(k)
+    top = rated_titles(movies, ratings, facts=facts).orderBy(*order).limit(k)
     out = (
         top.join(links.select(ITEM, "imdb_id"), ITEM, "left")
         .join(row_counts(tags, "n_tags"), ITEM, "left")

@@ -98,6 +98,9 @@ SHARED_STEPS: dict[str, Callable[[Tables, LogFacts], DataFrame]] = {
     "movie_dim": lambda t, f: build_movie_dim(
         t.movies, t.links, None, t.tags, t.genome_scores, facts=f.titles
     ),
+    "most_rated": lambda t, f: rankings.most_rated(
+        t.movies, t.links, None, t.tags, t.genome_scores, 20, facts=f.titles
+    ),
     "value_histogram": lambda t, f: sweeps.value_histogram(f["value_month"], weight="n"),
     "floor_histogram": lambda t, f: sweeps.floor_histogram(f["value_month"], weight="n"),
     "band_share": lambda t, f: sweeps.band_share(f["value_month"], 3, 4, weight="n"),
