@@ -180,29 +180,37 @@ def burst_alerts_stream(
     checkpoint: str,
     min_n: int = 3,
     max_files_per_trigger: int = 1,
+    max_lateness_seconds: int | None = None,
 ):
     """Flag (user, second) keys once they reach ``min_n`` rows.
 
-    Spark's state store counts rows per key; late rows count however late
-    they arrive, so the state is kept for every key seen. Each micro-batch
-    appends the keys that crossed ``min_n`` for the first time to an alert
-    log (one folder per batch, rewritten on replay) and writes a new version
-    of the alert table with the current counts.
+    Spark's state store counts rows per key. By default late rows count
+    however late they arrive, so the state is kept for every key seen. With
+    ``max_lateness_seconds`` the stream keeps a watermark that far behind the
+    latest rating time seen: rows older than it are not counted and the
+    counts of keys older than it leave the state store, so state stays
+    bounded by the keys inside the lateness window. Each micro-batch appends
+    the keys that crossed ``min_n`` for the first time to an alert log (one
+    folder per batch, rewritten on replay) and writes a new version of the
+    alert table with the current counts.
     """
     alerts_root = f"{target.rstrip('/')}/alerts"
     log_root = f"{target.rstrip('/')}/first_alerts"
-    counts = (
-        rating_stream(spark, landing, max_files_per_trigger)
-        .groupBy("user_id", "rated_epoch")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    keys = ["user_id", "rated_epoch"]
+    rows = rating_stream(spark, landing, max_files_per_trigger)
+    group = list(keys)
+    if max_lateness_seconds is not None:
+        rows = rows.withColumn("_event", F.timestamp_seconds("rated_epoch")).withWatermark(
+            "_event", f"{int(max_lateness_seconds)} seconds"
+        )
+        group.append("_event")
+    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        hot = batch.where(F.col("n") >= F.lit(min_n))
+        hot = batch.where(F.col("n") >= F.lit(min_n)).select(*keys, "n")
         last = versions.latest_version(session, alerts_root, below=batch_id)
         prev = None if last is None else versions.read_version(session, alerts_root, last)
-        keys = ["user_id", "rated_epoch"]
         first = hot if prev is None else hot.join(prev.select(*keys), keys, "left_anti")
         table_sink(first.withColumn("batch_id", F.lit(batch_id)), f"{log_root}/batch={batch_id:012d}")
         versions.write_version(session, alerts_root, _replace_rows(prev, hot, keys), batch_id)

@@ -89,3 +89,31 @@ def test_burst_alerts_stream(spark):
     first = jobs.read_first_alerts(spark, target)
     assert first.count() == first.select("user_id", "rated_at").distinct().count()
     assert first.count() == seams.timestamp_bursts(ratings, 3).count()
+
+
+def test_burst_alerts_lateness_bound(spark):
+    from tests.helpers import ratings_df
+
+    s0, s1 = "2000-01-01 00:00:00", "2000-01-11 00:00:00"
+    first = ratings_df(spark, [(1, 10, 4.0, s0), (1, 11, 4.0, s0), (9, 10, 3.0, s1)])
+    # user 1's third row at s0 lands ten days after user 9's row at s1
+    second = ratings_df(spark, [(1, 12, 4.0, s0), (2, 10, 5.0, s1), (2, 11, 5.0, s1), (2, 12, 5.0, s1)])
+
+    def run(bound):
+        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        landing, target, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "cp"))
+        query = None
+        for part in (first, second):
+            part.coalesce(1).write.mode("append").parquet(landing)
+            query = jobs.burst_alerts_stream(
+                spark, landing, target, checkpoint, max_lateness_seconds=bound
+            )
+        alerts = [(r["user_id"], r["n"]) for r in jobs.read_burst_alerts(spark, target).collect()]
+        state = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+        return sorted(alerts), state
+
+    unbounded, unbounded_state = run(None)
+    bounded, bounded_state = run(86400)
+    assert unbounded == [(1, 3), (2, 3)]
+    assert bounded == [(2, 3)]
+    assert bounded_state < unbounded_state
