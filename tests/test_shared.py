@@ -49,3 +49,10 @@ def test_facts_are_written_once(spark, shared):
     again = LogFacts(spark, tables.ratings, facts.root)["value_month"]
     assert sorted_rows(again) == sorted_rows(first)
     assert again.agg({"n": "sum"}).first()[0] == tables.ratings.count()
+
+
+@pytest.mark.parametrize("name", sorted(SHARED_STEPS))
+def test_shared_step_does_not_read_the_log(spark, shared, name):
+    _, tables, facts = shared
+    files = SHARED_STEPS[name](tables, facts).inputFiles()
+    assert files and not any("ratings.parquet" in f for f in files)
