@@ -139,6 +139,28 @@ def log_profile(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
     )
 
 
+def log_profile_from_counts(
+    values: DataFrame, users: DataFrame, titles: DataFrame, days: DataFrame, item: str = "movie_id"
+) -> DataFrame:
+    """log_profile from tables already counted from the log: rows per value
+    (rating, n), one row per distinct user_id, one per distinct title and one
+    per day with its first and last epoch (_lo, _hi)."""
+    span = days.agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    return values.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    ).select(
+        "n",
+        users.agg(F.count("user_id")).scalar().alias("users"),
+        titles.agg(F.count(item)).scalar().alias("movies"),
+        "min_rating",
+        "max_rating",
+        to_ts(span.select("_lo").scalar()).alias("first_at"),
+        to_ts(span.select("_hi").scalar()).alias("last_at"),
+    )
+
+
 def id_shape(columns: dict[str, DataFrame]) -> DataFrame:
     """How densely id columns fill their range.
 

@@ -101,6 +101,18 @@ SHARED_STEPS: dict[str, Callable[[Tables, LogFacts], DataFrame]] = {
     "most_rated": lambda t, f: rankings.most_rated(
         t.movies, t.links, None, t.tags, t.genome_scores, 20, facts=f.titles
     ),
+    "log_profile": lambda t, f: sweeps.log_profile_from_counts(
+        f["value_month"], f["users"], f.titles, f["days"]
+    ),
+    "id_shape": lambda t, f: sweeps.id_shape(
+        {
+            "ratings.user_id": f["users"].select("user_id"),
+            "ratings.movie_id": f.titles.select(ITEM),
+            "movies.movie_id": t.movies.select(ITEM),
+            "tags.user_id": t.tags.select("user_id"),
+            "tags.movie_id": t.tags.select(ITEM),
+        }
+    ),
     "value_histogram": lambda t, f: sweeps.value_histogram(f["value_month"], weight="n"),
     "floor_histogram": lambda t, f: sweeps.floor_histogram(f["value_month"], weight="n"),
     "band_share": lambda t, f: sweeps.band_share(f["value_month"], 3, 4, weight="n"),

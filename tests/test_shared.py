@@ -56,3 +56,16 @@ def test_shared_step_does_not_read_the_log(spark, shared, name):
     _, tables, facts = shared
     files = SHARED_STEPS[name](tables, facts).inputFiles()
     assert files and not any("ratings.parquet" in f for f in files)
+
+
+def test_log_profile_from_counts_on_an_empty_log(spark):
+    from starlog.operators import seams, sweeps
+    from starlog.plans.shared import FACT_BUILDERS
+    from tests.helpers import ratings_df
+
+    empty = ratings_df(spark, [(1, 1, 4.0, "2005-01-01 00:00:00")]).limit(0)
+    titles = FACT_BUILDERS["title_era"](empty)
+    got = sweeps.log_profile_from_counts(
+        FACT_BUILDERS["value_month"](empty), FACT_BUILDERS["users"](empty), titles, seams.day_spans(empty)
+    )
+    assert sorted_rows(got) == sorted_rows(sweeps.log_profile(empty)) == [(0, 0, 0, None, None, None, None)]
