@@ -41,30 +41,70 @@ def _share(n, total):
 
 
 def seam_edges(
-    ratings: DataFrame, before=SEAM_BEFORE, after=SEAM_AFTER, epoch: str = EPOCH
+    ratings: DataFrame,
+    before=SEAM_BEFORE,
+    after=SEAM_AFTER,
+    epoch: str = EPOCH,
+    days: DataFrame | None = None,
 ) -> DataFrame:
-    """Latest time before ``after`` and earliest time from ``before`` on."""
+    """Latest time before ``after`` and earliest time from ``before`` on.
+
+    ``days`` (see day_spans) stands in for the log when both bounds are UTC
+    midnights, since then no day holds times on both sides of a bound.
+    """
+    lo, hi = epoch_of(before), epoch_of(after)
+    if days is not None and lo % SECONDS_PER_DAY == 0 and hi % SECONDS_PER_DAY == 0:
+        return days.agg(
+            to_ts(F.max(F.when(F.col("_hi") < F.lit(hi), F.col("_hi")))).alias("last_before"),
+            to_ts(F.min(F.when(F.col("_lo") >= F.lit(lo), F.col("_lo")))).alias("first_after"),
+        )
     e = F.col(epoch)
     return ratings.agg(
-        to_ts(F.max(F.when(e < F.lit(epoch_of(after)), e))).alias("last_before"),
-        to_ts(F.min(F.when(e >= F.lit(epoch_of(before)), e))).alias("first_after"),
+        to_ts(F.max(F.when(e < F.lit(hi), e))).alias("last_before"),
+        to_ts(F.min(F.when(e >= F.lit(lo), e))).alias("first_after"),
     )
 
 
-def era_profile(ratings: DataFrame, era: Era = IMPORTED, epoch: str = EPOCH) -> DataFrame:
+def _rating_text():
+    """The distinct non-NULL ratings, one decimal each, sorted as text."""
+    v = F.col("rating")
+    return F.array_sort(F.collect_set(F.when(v.isNotNull(), F.format_string("%.1f", v))))
+
+
+def era_profile(
+    ratings: DataFrame,
+    era: Era = IMPORTED,
+    epoch: str = EPOCH,
+    counts: DataFrame | None = None,
+    spans: DataFrame | None = None,
+) -> DataFrame:
     """One row: the era's rows, users and its distinct ratings as sorted text.
 
     The ratings are written with one decimal ('3.0'), sorted as text and
     joined with commas; NULL when the era has no valued row.
+
+    For an era open on one side, ``counts`` (rating, era, n per value and
+    era, the era named as in ``counts``) and ``spans`` (user_id, _first, _last; see user_spans) stand in for
+    the log: a user has a row in an era without a start exactly when their
+    first row lies in it, and in one without an end when their last does.
     """
-    rows = ratings.where(era.predicate(epoch))
-    v = F.col("rating")
-    values = F.array_sort(F.collect_set(F.when(v.isNotNull(), F.format_string("%.1f", v))))
-    return rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.countDistinct("user_id").alias("users"),
-        values.alias("_values"),
-    ).select(
+    one_sided = (era.start is None) != (era.end is None)
+    if counts is not None and spans is not None and one_sided:
+        mine = counts.where(F.col("era") == F.lit(era.name))
+        edge = "_first" if era.start is None else "_last"
+        users = spans.where(era.predicate(edge)).agg(F.count("user_id")).scalar()
+        summary = mine.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"),
+            _rating_text().alias("_values"),
+        ).select("n", users.alias("users"), "_values")
+    else:
+        rows = ratings.where(era.predicate(epoch))
+        summary = rows.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.countDistinct("user_id").alias("users"),
+            _rating_text().alias("_values"),
+        )
+    return summary.select(
         "n",
         "users",
         F.when(F.size("_values") > 0, F.array_join("_values", ",")).alias("rating_values"),

@@ -130,6 +130,8 @@ SHARED_STEPS: dict[str, Callable[[Tables, LogFacts], DataFrame]] = {
         None, t.movies, per_key=f.titles.select(ITEM, F.col("n_ratings").alias("n_rows"))
     ),
     "unrated_items": lambda t, f: contracts.unrated_items(t.movies, None, rated_keys=f.titles),
+    "seam_edges": lambda t, f: seams.seam_edges(None, days=f["days"]),
+    "era_profile": lambda t, f: seams.era_profile(None, counts=f["value_month"], spans=f["users"]),
     "time_gaps": lambda t, f: seams.time_gaps(None, 30, days=f["days"]),
     "missing_periods": lambda t, f: seams.missing_periods(f["value_month"], weight="n"),
     "volume_walls": lambda t, f: seams.volume_walls(f["value_month"], 5, weight="n"),

@@ -69,3 +69,23 @@ def test_log_profile_from_counts_on_an_empty_log(spark):
         FACT_BUILDERS["value_month"](empty), FACT_BUILDERS["users"](empty), titles, seams.day_spans(empty)
     )
     assert sorted_rows(got) == sorted_rows(sweeps.log_profile(empty)) == [(0, 0, 0, None, None, None, None)]
+
+
+@pytest.mark.parametrize("era_name", ["imported", "native", "half_star"])
+def test_era_profile_from_counts_for_each_era(spark, shared, era_name):
+    from starlog.functions.eras import DEFAULT_ERAS
+    from starlog.operators import seams
+
+    _, tables, facts = shared
+    era = next(e for e in DEFAULT_ERAS if e.name == era_name)
+    got = seams.era_profile(tables.ratings, era, counts=facts["value_month"], spans=facts["users"])
+    assert sorted_rows(got) == sorted_rows(seams.era_profile(tables.ratings, era))
+
+
+@pytest.mark.parametrize("bounds", [("1997-08-01", "1997-09-01"), ("1997-08-01 12:00:00", "1999-03-04 05:06:07")])
+def test_seam_edges_from_days_matches_the_log(spark, shared, bounds):
+    from starlog.operators import seams
+
+    _, tables, facts = shared
+    got = seams.seam_edges(tables.ratings, *bounds, days=facts["days"])
+    assert sorted_rows(got) == sorted_rows(seams.seam_edges(tables.ratings, *bounds))
