@@ -82,7 +82,9 @@ def test_era_profile_from_counts_for_each_era(spark, shared, era_name):
     assert sorted_rows(got) == sorted_rows(seams.era_profile(tables.ratings, era))
 
 
-@pytest.mark.parametrize("bounds", [("1997-08-01", "1997-09-01"), ("1997-08-01 12:00:00", "1999-03-04 05:06:07")])
+@pytest.mark.parametrize(
+    "bounds", [("1997-08-01", "1997-09-01"), ("1997-08-01 12:00:00", "1999-03-04 05:06:07")]
+)
 def test_seam_edges_from_days_matches_the_log(spark, shared, bounds):
     from starlog.operators import seams
 
