@@ -173,11 +173,11 @@ def drop_near_duplicates(
     """``docs`` with one row of every near-duplicate group: the one with the smallest
     key, whole and with all columns. Of fully repeated rows one stays."""
     rows = store(fingerprints(docs, shingle_words, key, text), "simhash")
-    kept = _groups(rows, max_bits).select(F.col("first.row_hash").alias("kept")).distinct()
     row_hash = free_name(docs, "row_hash")
+    kept = _groups(rows, max_bits).select(F.col("first.row_hash").alias(row_hash)).distinct()
     hashed = docs.withColumn(row_hash, F.xxhash64(F.col(key), F.col(text)))
     return (
-        hashed.join(kept, F.col(row_hash) == F.col("kept"), "left_semi")
+        hashed.join(kept, row_hash, "left_semi")
         .dropDuplicates([row_hash])
         .drop(row_hash)
     )
