@@ -7,6 +7,7 @@ for heavy hitters. All are partial aggregates, combined after the shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,34 +70,31 @@ def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
 def _frequent_items(capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        rows = 0
         for batch in batches:
-            ids = batch[ITEM]
-            rows += len(ids)
-            counts = ids.value_counts(dropna=True).astype("int64")
+            counts = batch[ITEM].value_counts(dropna=True).astype("int64")
             summary = _reduce(summary.add(counts, fill_value=0).astype("int64"), capacity)
         out = pd.DataFrame({ITEM: summary.index.astype("int64"), "cnt": summary.to_numpy(dtype="int64")})
-        # The partition's row count travels with the summary under a NULL key.
-        total = pd.DataFrame({ITEM: pd.array([None], dtype="Int64"), "cnt": [rows]})
-        yield pd.concat([out.astype({ITEM: "Int64"}), total], ignore_index=True)
+        yield out
 
     return summarize
 
 
-def approx_top_titles(ratings: DataFrame, share: float = 0.01, capacity: int = 2000) -> DataFrame:
+def approx_top_titles(ratings: DataFrame, share: float = 0.01) -> DataFrame:
     """Titles holding at least ``share`` of all rows, found in one bounded pass.
 
-    Each partition streams its ids through a Misra-Gries summary of
-    ``capacity`` counters; the summaries are summed per title after one
-    shuffle of at most ``capacity`` rows per partition. Every estimate n_rows
-    is at or below the true count and at most N / (capacity + 1) under it, so
-    keeping estimates of at least share * N - N / (capacity + 1) returns every
+    Each partition streams its ids through a Misra-Gries summary of 10 / share
+    counters (at least 1,000); the summaries are summed per title after one
+    shuffle of at most that many rows per partition. Every estimate n_rows is
+    at or below the true count and at most N / (counters + 1) under it, so
+    keeping estimates of at least share * N less that error returns every
     title at the share and none far below it.
     """
+    capacity = max(1_000, math.ceil(10 / share))
     summaries = ratings.select(ITEM).mapInPandas(_frequent_items(capacity), _SUMMARY)
-    merged = summaries.groupBy(ITEM).agg(F.sum("cnt").alias("n_rows"))
-    total = merged.where(F.col(ITEM).isNull()).select("n_rows").scalar()
+    total = ratings.select(F.count(F.lit(1)).alias("n")).scalar()
     cut = total * F.lit(float(share)) - total / F.lit(float(capacity + 1))
-    return merged.where(F.col(ITEM).isNotNull() & (F.col("n_rows") >= cut)).select(
-        ITEM, F.col("n_rows").cast("long").alias("n_rows")
+    return (
+        summaries.groupBy(ITEM)
+        .agg(F.sum("cnt").cast("long").alias("n_rows"))
+        .where(F.col("n_rows") >= cut)
     )

@@ -35,17 +35,19 @@ def most_rated(
     """The k catalog titles with the most rating rows, with their dimension fields.
 
     Ties go to the lower movie_id. The ranking needs only the rating counts, so
-    the top k is taken from the catalog joined to per-title rating facts, and
-    only those k rows are joined to the link and the per-title tag and genome
-    counts, which Spark broadcasts or hash-joins by their measured size.
-    ``facts`` (see rating_facts) may stand in for ``ratings``.
+    it runs first. Its k rows then name the titles whose links, tags and genome
+    scores are read, as a filter that reaches the scans. ``facts`` (see
+    rating_facts) may stand in for ``ratings``.
     """
     order = [F.col("n_ratings").desc(), F.col(ITEM).asc()]
-    top = rated_titles(movies, ratings, facts=facts).orderBy(*order).limit(k)
+    ranked = rated_titles(movies, ratings, facts=facts).orderBy(*order).limit(k)
+    rows = ranked.collect()
+    top = movies.sparkSession.createDataFrame(rows, ranked.schema)
+    chosen = F.col(ITEM).isin([row[ITEM] for row in rows])
     out = (
-        top.join(links.select(ITEM, "imdb_id"), ITEM, "left")
-        .join(row_counts(tags, "n_tags"), ITEM, "left")
-        .join(row_counts(genome_scores, "n_genome"), ITEM, "left")
+        top.join(links.where(chosen).select(ITEM, "imdb_id"), ITEM, "left")
+        .join(row_counts(tags.where(chosen), "n_tags"), ITEM, "left")
+        .join(row_counts(genome_scores.where(chosen), "n_genome"), ITEM, "left")
     )
     return out.select(
         ITEM,

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlog.operators.quality import RAW_COLUMNS, rating_validation
+from starlog.sources.schemas import RAW_SCHEMAS
 from starlog.sources.store import table_sink
 
+_ADDED = StructType().add("reason", "string").add("set", "string")
+
 
 def validate_and_store(
     spark: SparkSession, ratings: DataFrame, movies: DataFrame, target: str
@@ -23,12 +27,18 @@ def validate_and_store(
         "set", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
     )
     table_sink(checked, target, partition_by=["set"])
-    return spark.read.parquet(target).select(*RAW_COLUMNS, "reason")
+    return _stored(spark, target).select(*RAW_COLUMNS, "reason")
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    """The whole stored table; a set without rows has no folder of its own."""
+    schema = StructType([*RAW_SCHEMAS["ratings"], *_ADDED])
+    return spark.read.schema(schema).parquet(target)
 
 
 def valid_rows(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/set=valid").select(*RAW_COLUMNS)
+    return _stored(spark, target).where("set = 'valid'").select(*RAW_COLUMNS)
 
 
 def quarantine(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/set=quarantine").select(*RAW_COLUMNS, "reason")
+    return _stored(spark, target).where("set = 'quarantine'").select(*RAW_COLUMNS, "reason")

@@ -10,46 +10,54 @@ from starlog.sources import versions
 from starlog.sources.store import table_sink
 from starlog.streaming.source import rating_stream, run_to_end
 
-RAW = ("user_id", "movie_id", "rating", "rated_epoch", "received_at")
+_INGESTED = (
+    "user_id long, movie_id long, rating double, rated_at timestamp, received_at timestamp, "
+    "batch long"
+)
+_PAIRS = "day long, user_id long, n long, late long, batch long, month long"
 
 
 # Typed ingest without exact repeats
 
 
 def ingest_stream(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
-    arrival_slack: str = "1 hour",
+    spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
 ):
     """Append each distinct rating row, typed, to a Parquet table at ``target``.
 
-    Exact repeats share their arrival time, so de-duplication keys include
-    ``received_at`` and the watermark on it lets Spark drop a key's state
-    once arrivals have moved ``arrival_slack`` past it. No row is dropped for
-    event-time lateness. The file sink commits each micro-batch in its own
-    log, so a replay after a stop never adds a file twice.
+    Exact repeats share their arrival time, so a repeat of a stored row can only be
+    among rows that arrived in the time a micro-batch spans. The batch is compared
+    with those stored rows alone, however late or out of order its files land. No
+    state is kept between batches, and a replayed batch rewrites its own folder.
     """
-    rows = (
-        rating_stream(spark, landing, max_files_per_trigger)
-        .withWatermark("received_at", arrival_slack)
-        .dropDuplicates(list(RAW))
-        .select(
-            "user_id",
-            "movie_id",
-            "rating",
-            to_ts("rated_epoch").alias("rated_at"),
-            "received_at",
-        )
-    )
-    writer = rows.writeStream.format("parquet").option("path", target).outputMode("append")
+
+    def store_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "user_id", "movie_id", "rating", to_ts("rated_epoch").alias("rated_at"), "received_at"
+        ).distinct()
+        if batch_id > 0:
+            arrived = F.col("received_at")
+            micros = F.unix_micros(arrived)
+            first, last = (
+                F.timestamp_micros(F.lit(edge)) for edge in rows.agg(F.min(micros), F.max(micros)).first()
+            )
+            stored = (
+                batch.sparkSession.read.schema(_INGESTED)
+                .parquet(target)
+                .where(F.col("batch") < batch_id)
+                .where(arrived.between(first, last) | arrived.isNull())
+            )
+            new, old = rows.alias("new"), stored.alias("old")
+            equal = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rows.columns]
+            rows = new.join(old, equal, "left_anti")
+        table_sink(rows, f"{target.rstrip('/')}/batch={batch_id:012d}")
+
+    writer = rating_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(store_new)
     return run_to_end(writer, checkpoint)
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
+    return spark.read.schema(_INGESTED).parquet(target).drop("batch")
 
 
 # Per-title statistics
@@ -87,7 +95,9 @@ def movie_stats_stream(
         session = batch.sparkSession
         last = versions.latest_version(session, target, below=batch_id)
         prev = None if last is None else versions.read_version(session, target, last)
-        versions.write_version(session, target, _replace_rows(prev, batch, ["movie_id"]), batch_id)
+        changed = batch.persist()
+        versions.write_version(session, target, _replace_rows(prev, changed, ["movie_id"]), batch_id)
+        changed.unpersist()
 
     writer = stats.writeStream.outputMode("update").foreachBatch(merge)
     return run_to_end(writer, checkpoint)
@@ -140,12 +150,12 @@ def daily_volume_stream(
             F.count(F.when(delay > F.lit(late_after_seconds * 1_000_000), F.lit(1))).alias("late"),
         ).withColumn("month", period_start_epoch("day", "month"))
         table_sink(pairs, f"{pairs_root}/batch={batch_id:012d}", partition_by=["month"])
-        stored = session.read.parquet(f"{pairs_root}/batch={batch_id:012d}")
+        pairs_table = session.read.schema(_PAIRS).parquet(pairs_root)
+        stored = pairs_table.where(F.col("batch") == batch_id)
         months = [r["month"] for r in stored.select("month").distinct().collect()]
         touched = stored.select("day").distinct()
         history = (
-            session.read.parquet(pairs_root)
-            .where((F.col("batch") <= F.lit(batch_id)) & F.col("month").isin(months))
+            pairs_table.where((F.col("batch") <= F.lit(batch_id)) & F.col("month").isin(months))
             .join(touched, "day", "left_semi")
         )
         fresh = history.groupBy("day").agg(
@@ -180,16 +190,11 @@ def burst_alerts_stream(
     checkpoint: str,
     min_n: int = 3,
     max_files_per_trigger: int = 1,
-    max_lateness_seconds: int | None = None,
 ):
     """Flag (user, second) keys once they reach ``min_n`` rows.
 
-    Spark's state store counts rows per key. By default late rows count
-    however late they arrive, so the state is kept for every key seen. With
-    ``max_lateness_seconds`` the stream keeps a watermark that far behind the
-    latest rating time seen: rows older than it are not counted and the
-    counts of keys older than it leave the state store, so state stays
-    bounded by the keys inside the lateness window. Each micro-batch appends
+    Spark's state store counts rows per key. Late rows count however late they
+    arrive, so the state is kept for every key seen. Each micro-batch appends
     the keys that crossed ``min_n`` for the first time to an alert log (one
     folder per batch, rewritten on replay) and writes a new version of the
     alert table with the current counts.
@@ -197,23 +202,21 @@ def burst_alerts_stream(
     alerts_root = f"{target.rstrip('/')}/alerts"
     log_root = f"{target.rstrip('/')}/first_alerts"
     keys = ["user_id", "rated_epoch"]
-    rows = rating_stream(spark, landing, max_files_per_trigger)
-    group = list(keys)
-    if max_lateness_seconds is not None:
-        rows = rows.withColumn("_event", F.timestamp_seconds("rated_epoch")).withWatermark(
-            "_event", f"{int(max_lateness_seconds)} seconds"
-        )
-        group.append("_event")
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+    counts = (
+        rating_stream(spark, landing, max_files_per_trigger)
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        hot = batch.where(F.col("n") >= F.lit(min_n)).select(*keys, "n")
+        hot = batch.where(F.col("n") >= F.lit(min_n)).select(*keys, "n").persist()
         last = versions.latest_version(session, alerts_root, below=batch_id)
         prev = None if last is None else versions.read_version(session, alerts_root, last)
         first = hot if prev is None else hot.join(prev.select(*keys), keys, "left_anti")
         table_sink(first.withColumn("batch_id", F.lit(batch_id)), f"{log_root}/batch={batch_id:012d}")
         versions.write_version(session, alerts_root, _replace_rows(prev, hot, keys), batch_id)
+        hot.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(merge)
     return run_to_end(writer, checkpoint)

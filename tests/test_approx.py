@@ -73,11 +73,11 @@ def test_heavy_hitters_with_a_tiny_summary(spark):
     # Many distinct ids spread over partitions force the summary to evict.
     rows = [(i % 5000,) for i in range(60000)] + [(7,)] * 9000 + [(11,)] * 700
     df = spark.createDataFrame(rows, "movie_id long").repartition(6)
-    got = approx.approx_top_titles(df, share=0.01, capacity=300).toPandas()
+    got = approx.approx_top_titles(df, share=0.005).toPandas()
     exact = pd.DataFrame(rows, columns=["movie_id"]).value_counts().rename("n").reset_index()
     n = exact["n"].sum()
     merged = exact.merge(got, on="movie_id", how="left")
-    assert merged.loc[merged["n"] >= 0.01 * n, "n_rows"].notna().all()
+    assert merged.loc[merged["n"] >= 0.005 * n, "n_rows"].notna().all()
     shown = merged[merged["n_rows"].notna()]
     assert (shown["n_rows"] <= shown["n"]).all()
-    assert (shown["n"] - shown["n_rows"] <= n / 301).all()
+    assert (shown["n"] - shown["n_rows"] <= n / 2001).all()

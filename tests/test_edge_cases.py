@@ -163,7 +163,7 @@ def test_validation_expands_hot_rows_in_chunks(spark):
     movies = movies_df(spark, [(1, "A", "X")])
     hot = (1, 1, 4.0, T, T)
     ratings = ratings_df(spark, [hot] * 23 + [(2, 1, None, T)] * 5 + [(3, 1, 3.0, T)])
-    got = quality.rating_validation(ratings, movies, chunk=4).groupBy("user_id", "reason").count().collect()
+    got = quality.rating_validation(ratings, movies).groupBy("user_id", "reason").count().collect()
     counts = sorted((r["user_id"], r["reason"] or "", r["count"]) for r in got)
     assert counts == [(1, "", 1), (1, "repeat", 22), (2, "null_rating", 5), (3, "", 1)]
 

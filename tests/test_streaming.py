@@ -91,29 +91,47 @@ def test_burst_alerts_stream(spark):
     assert first.count() == seams.timestamp_bursts(ratings, 3).count()
 
 
-def test_burst_alerts_lateness_bound(spark):
+def _land_rows(spark, landing, rows):
     from tests.helpers import ratings_df
 
-    s0, s1 = "2000-01-01 00:00:00", "2000-01-11 00:00:00"
-    first = ratings_df(spark, [(1, 10, 4.0, s0), (1, 11, 4.0, s0), (9, 10, 3.0, s1)])
-    # user 1's third row at s0 lands ten days after user 9's row at s1
-    second = ratings_df(spark, [(1, 12, 4.0, s0), (2, 10, 5.0, s1), (2, 11, 5.0, s1), (2, 12, 5.0, s1)])
-
-    def run(bound):
-        root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        landing, target, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "cp"))
-        query = None
-        for part in (first, second):
-            part.coalesce(1).write.mode("append").parquet(landing)
-            query = jobs.burst_alerts_stream(
-                spark, landing, target, checkpoint, max_lateness_seconds=bound
-            )
-        alerts = [(r["user_id"], r["n"]) for r in jobs.read_burst_alerts(spark, target).collect()]
-        state = query.lastProgress["stateOperators"][0]["numRowsTotal"]
-        return sorted(alerts), state
-
-    unbounded, unbounded_state = run(None)
-    bounded, bounded_state = run(86400)
-    assert unbounded == [(1, 3), (2, 3)]
-    assert bounded == [(2, 3)]
-    assert bounded_state < unbounded_state
+    ratings_df(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+
+
+def test_late_rows_always_count_in_burst_alerts(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "cp"))
+    early, late = "2000-01-01 00:00:00", "2010-01-11 00:00:00"
+    for rows in ([(1, 10, 4.0, early), (1, 11, 4.0, early), (9, 10, 3.0, late)], [(1, 12, 4.0, early)]):
+        _land_rows(spark, landing, rows)
+        jobs.burst_alerts_stream(spark, landing, target, checkpoint)
+    assert [(r["user_id"], r["n"]) for r in jobs.read_burst_alerts(spark, target).collect()] == [(1, 3)]
+
+
+def test_ingest_keeps_every_distinct_row_of_overlapping_files(spark):
+    """Files whose arrival times overlap, taken one at a time with stops in between."""
+    ratings = read_table(spark, scale_dir("odd"), "ratings")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "cp"))
+    for part in ratings.randomSplit([1.0, 1.0], seed=3):
+        part.repartition(3).write.mode("append").parquet(landing)
+        jobs.ingest_stream(spark, landing, target, checkpoint)
+    typed = ratings.select(
+        "user_id", "movie_id", "rating", F.timestamp_seconds("rated_epoch").alias("rated_at"), "received_at"
+    )
+    assert _rows(jobs.read_ingested(spark, target)) == _rows(typed.distinct())
+
+
+def test_files_without_rows_do_not_stop_a_stream(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    _land_rows(spark, landing, [])
+    for name, start, read in (
+        ("volume", jobs.daily_volume_stream, jobs.read_daily_volume),
+        ("ingest", jobs.ingest_stream, jobs.read_ingested),
+    ):
+        target, checkpoint = os.path.join(root, name), os.path.join(root, name + "-cp")
+        start(spark, landing, target, checkpoint)
+        assert read(spark, target).count() == 0
+    _land_rows(spark, landing, [(1, 10, 4.0, "2000-01-01 00:00:00")])
+    jobs.daily_volume_stream(spark, landing, os.path.join(root, "volume"), os.path.join(root, "volume-cp"))
+    assert jobs.read_daily_volume(spark, os.path.join(root, "volume")).count() == 1
