@@ -15,12 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlog.functions.labels import split_tokens
-from starlog.operators.dimension import (
-    MOVIE_DIM_SQL,
-    ITEM,
-    rated_titles,
-    row_counts,
-)
+from starlog.operators.dimension import ITEM, rated_titles, row_counts
 
 
 def most_rated(
@@ -150,44 +145,3 @@ def top_n_per_label(titles: DataFrame, floor: int = 100, n: int = 1, sep: str =
         .where(F.col("rank") <= F.lit(n))
         .select("genre", F.col("rank").cast("int").alias("rank"), ITEM, "title", "avg_rating", "n_ratings")
     )
-
-
-# Reference SQL (DuckDB) for the rankings, built on the dimension's SQL.
-
-MOST_RATED_SQL = f"""
-SELECT * FROM ({MOVIE_DIM_SQL}) ORDER BY n_ratings DESC, movie_id ASC LIMIT 20
-"""
-
-BEST_RATED_SQL = f"""
-WITH d AS ({MOVIE_DIM_SQL}),
-     runs(run_floor, k) AS (VALUES (1000, 20), (10000, 10)),
-     ranked AS (
-       SELECT runs.run_floor, runs.k, d.*,
-              row_number() OVER (PARTITION BY runs.run_floor ORDER BY d.avg_rating DESC, d.movie_id ASC) AS rank
-       FROM d, runs WHERE d.n_ratings >= runs.run_floor AND d.avg_rating IS NOT NULL)
-SELECT CAST(run_floor AS BIGINT) AS run_floor, CAST(rank AS INTEGER) AS rank, movie_id, title, avg_rating, n_ratings
-FROM ranked WHERE rank <= k
-"""
-
-FLOOR_SENSITIVITY_SQL = f"""
-WITH d AS ({MOVIE_DIM_SQL}),
-     floors(floor) AS (VALUES (0), (1000), (10000)),
-     q AS (SELECT floors.floor, d.* FROM d, floors
-           WHERE d.n_ratings >= floors.floor AND d.avg_rating IS NOT NULL),
-     top AS (SELECT floor, max(avg_rating) AS best FROM q GROUP BY floor)
-SELECT CAST(q.floor AS BIGINT) AS floor, min(q.movie_id) AS movie_id,
-       arg_min(q.title, q.movie_id) AS title, top.best AS avg_rating,
-       arg_min(q.n_ratings, q.movie_id) AS n_ratings, count(*) AS n_tied
-FROM q JOIN top ON q.floor = top.floor AND q.avg_rating = top.best
-GROUP BY q.floor, top.best
-"""
-
-TOP_N_PER_LABEL_SQL = f"""
-WITH d AS ({MOVIE_DIM_SQL}),
-     g AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM d),
-     q AS (SELECT g.genre, d.movie_id, d.title, d.avg_rating, d.n_ratings,
-                  row_number() OVER (PARTITION BY g.genre ORDER BY d.avg_rating DESC, d.movie_id ASC) AS rank
-           FROM g JOIN d ON d.movie_id = g.movie_id
-           WHERE d.n_ratings >= 100 AND d.avg_rating IS NOT NULL)
-SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, avg_rating, n_ratings FROM q WHERE rank <= 1
-"""

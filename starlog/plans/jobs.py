@@ -18,6 +18,7 @@ from starlog.operators import (
     analysis,
     approx,
     contracts,
+    idle,
     rankings,
     seams,
     sweeps,
@@ -325,6 +326,11 @@ def grain_rank_shift(spark, root):
     return analysis.grain_rank_shift(by_rating, by_item)
 
 
+def catalog_dead_weight(spark, root):
+    t = _t(spark, root)
+    return idle.catalog_dead_weight(t.movies, t.ratings, t.tags)
+
+
 def scale_remap(spark, root):
     return analysis.scale_remap(_t(spark, root).genome_scores, "relevance", 1, 4)
 
