@@ -27,6 +27,7 @@ from starlog.operators import (
 )
 from starlog.operators.dimension import movie_dim as build_movie_dim
 from starlog.operators.dimension import rated_titles
+from starlog.plans.ready_log import build_ready_log
 from starlog.session import run_folder
 from starlog.sources import ingest, store
 from starlog.sources.tables import Tables
@@ -326,6 +327,10 @@ def grain_rank_shift(spark, root):
     return analysis.grain_rank_shift(by_rating, by_item)
 
 
+def analysis_ready_log(spark, root):
+    return build_ready_log(spark, root, run_folder(spark, "ready-log"))
+
+
 def catalog_dead_weight(spark, root):
     t = _t(spark, root)
     return idle.catalog_dead_weight(t.movies, t.ratings, t.tags)
