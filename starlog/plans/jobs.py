@@ -27,6 +27,7 @@ from starlog.operators import (
 )
 from starlog.operators.dimension import movie_dim as build_movie_dim
 from starlog.operators.dimension import rated_titles
+from starlog.plans import effects, forecast
 from starlog.plans.ready_log import build_ready_log
 from starlog.session import run_folder
 from starlog.sources import ingest, store
@@ -437,3 +438,24 @@ def era_user_overlap(spark, root):
 
 def rerating_drift(spark, root):
     return seams.rerating_drift(_t(spark, root).ratings)
+
+
+# Taste: titles apart from the people who rated them
+
+
+def title_quality_adjusted(spark, root):
+    """Every title's score as average raters would give it."""
+    ratings = effects.on_scale(_t(spark, root).ratings)
+    return effects.title_quality(effects.fit_effects(ratings, run_folder(spark, "effects")))
+
+
+def harshness_mechanism(spark, root):
+    """Whether heavy raters pick weaker titles or judge the same ones more harshly."""
+    ratings = _t(spark, root).ratings
+    fitted = effects.fit_effects(effects.on_scale(ratings), run_folder(spark, "effects"))
+    return effects.harshness(fitted, ratings)
+
+
+def next_rating_forecast(spark, root):
+    """Each rater's latest rating beside its forecast from all earlier ones."""
+    return forecast.next_rating_forecast(_t(spark, root).ratings, run_folder(spark, "forecast"))

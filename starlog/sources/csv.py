@@ -14,7 +14,6 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "encoding": "UTF-8",
     "nullValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -41,11 +40,13 @@ def csv_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     The schema is declared, so ids that look like numbers but are text (an
     external id with leading zeros) stay text, and no inference pass reads the
-    file twice.
+    file twice. Text may hold line ends, so a file with text columns is read by one
+    task; files of numbers alone are split.
     """
     schema = csv_schema(table)
-    raw = spark.read.options(**CSV_OPTIONS).option("emptyValue", _EMPTY_MARK).schema(schema).csv(path)
     strings = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
+    reader = spark.read.options(**CSV_OPTIONS, emptyValue=_EMPTY_MARK, multiLine=bool(strings))
+    raw = reader.schema(schema).csv(path)
 
     def typed(header: str, column: str):
         c = F.col(header)
@@ -56,6 +57,11 @@ def csv_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     return raw.select(*[typed(h, c) for h, c in CSV_COLUMNS[table]])
 
 
+def read_csv_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The export ``<root>/<name>.csv``, a file or a folder of files."""
+    return csv_scan(spark, f"{root.rstrip('/')}/{name}.csv", name)
+
+
 def csv_sink(df: DataFrame, path: str, table: str) -> str:
     """Write a table as a CSV export with the header names of ``table``."""
     cols = [F.col(c).alias(h) for h, c in CSV_COLUMNS[table]]

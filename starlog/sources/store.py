@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampType
 
 from starlog.sources.ingest import ingest_lookup_tables, ingest_ratings, ingest_tags
 from starlog.sources.schemas import TABLE_NAMES
@@ -16,6 +18,9 @@ from starlog.sources.tables import read_table
 # been moved into place, so its presence means the table is complete.
 SUCCESS_MARKER = "_SUCCESS"
 
+# Beside the tables of one load, a one-row table tells whether the load as a whole finished.
+LOAD_STATE = "load_state"
+
 
 def stored_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -78,31 +83,77 @@ def typed_table(raw: DataFrame, name: str) -> DataFrame:
     return ingest_lookup_tables({name: raw})[name]
 
 
+def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: table_name, n_rows, n_nulls (over all columns), n_chars (over all
+    text columns), and first_at and last_at of its time column, NULL without one."""
+
+    def total(columns: Iterable[Column]) -> Column:
+        return sum((F.coalesce(F.sum(c), F.lit(0)) for c in columns), F.lit(0)).cast("long")
+
+    def profile(name: str, df: DataFrame) -> DataFrame:
+        texts = [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+        times = [f.name for f in df.schema if isinstance(f.dataType, TimestampType)]
+        time = F.col(times[0]) if times else F.lit(None).cast("timestamp")
+        return df.agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            total(F.isnull(c).cast("long") for c in df.columns).alias("n_nulls"),
+            total(F.length(c) for c in texts).alias("n_chars"),
+            F.min(time).alias("first_at"),
+            F.max(time).alias("last_at"),
+        ).select(F.lit(name).alias("table_name"), "*")
+
+    return reduce(DataFrame.unionByName, (profile(name, df) for name, df in tables.items()))
+
+
+def _load_finished(spark: SparkSession, target_root: str) -> bool:
+    path = stored_path(target_root, LOAD_STATE)
+    return is_complete(spark, path) and read_stored(spark, path).first()["finished"]
+
+
+def _mark_load(spark: SparkSession, target_root: str, finished: bool) -> None:
+    state = spark.range(1).select(F.lit(finished).alias("finished"))
+    table_sink(state, stored_path(target_root, LOAD_STATE))
+
+
 def load_tables(
     spark: SparkSession,
     source_root: str,
     target_root: str,
     names: Iterable[str] = TABLE_NAMES,
+    read: Callable[[SparkSession, str, str], DataFrame] = read_table,
 ) -> DataFrame:
     """Load the raw exports into typed stored tables, once.
 
-    If every target exists and finished its write, nothing is written and each
+    If an earlier load finished and every table is complete, nothing is written and each
     table's action is 'skipped'. Otherwise all of them are rewritten, since the
     tables are only consistent with one another when loaded together, and the
-    action is 'loaded'. Returns table_name, action and the stored row count.
+    action is 'loaded'. ``read`` takes (spark, source_root, name) and returns one export;
+    ``starlog.sources.csv.read_csv_table`` reads CSV files instead of Parquet. Returns
+    table_name, action and the stored row count.
     """
     names = list(names)
     targets = {name: stored_path(target_root, name) for name in names}
-    complete = all(is_complete(spark, path) for path in targets.values())
     action = "skipped"
-    if not complete:
+    if not (
+        _load_finished(spark, target_root)
+        and all(is_complete(spark, path) for path in targets.values())
+    ):
         action = "loaded"
+        _mark_load(spark, target_root, finished=False)
         for name in names:
-            table_sink(typed_table(read_table(spark, source_root, name), name), targets[name])
-    counts = table_row_counts({name: read_stored(spark, path) for name, path in targets.items()})
+            table_sink(typed_table(read(spark, source_root, name), name), targets[name])
+        _mark_load(spark, target_root, finished=True)
+    counts = table_row_counts(stored_tables(spark, target_root, names))
     return counts.select("table_name", F.lit(action).alias("action"), "n_rows")
 
 
+def stored_tables(
+    spark: SparkSession, target_root: str, names: Iterable[str] = TABLE_NAMES
+) -> dict[str, DataFrame]:
+    """The tables of a load by name."""
+    return {name: read_stored(spark, stored_path(target_root, name)) for name in names}
+
+
 # Reference SQL (DuckDB) for a first load: every table loaded, row counts kept.
 
 LOAD_TABLES_SQL = """

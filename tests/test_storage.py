@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starlog.operators.dimension import movie_dim
@@ -15,8 +16,9 @@ from starlog.plans import incremental
 from starlog.plans.upsert import merge_latest
 from starlog.plans.validation import quarantine, valid_rows, validate_and_store
 from starlog.sources import csv as csv_io
-from starlog.sources.store import load_tables
-from starlog.sources.tables import Tables
+from starlog.sources.schemas import TABLE_NAMES
+from starlog.sources.store import load_tables, stored_tables
+from starlog.sources.tables import Tables, read_table
 
 from tests.conftest import scale_dir
 from tests.helpers import links_df, movies_df, sorted_rows
@@ -47,6 +49,34 @@ def test_load_skips_when_complete_and_rebuilds_all_when_one_is_missing(spark):
     assert stored.columns == ["user_id", "movie_id", "rating", "rated_at"]
 
 
+def test_load_from_csv_equals_load_from_parquet(spark):
+    t, root = Tables(spark, scale_dir("odd")), _scratch()
+    for name in TABLE_NAMES:
+        csv_io.csv_sink(t[name], f"{root}/{name}.csv", name)
+    load_tables(spark, scale_dir("odd"), f"{root}/from-parquet")
+    load_tables(spark, root, f"{root}/from-csv", read=csv_io.read_csv_table)
+    direct, through_csv = stored_tables(spark, f"{root}/from-parquet"), stored_tables(spark, f"{root}/from-csv")
+    for name in TABLE_NAMES:
+        assert direct[name].schema == through_csv[name].schema
+        assert direct[name].exceptAll(through_csv[name]).isEmpty()
+        assert through_csv[name].exceptAll(direct[name]).isEmpty()
+
+
+def test_a_load_stopped_part_way_is_done_again(spark):
+    target = os.path.join(_scratch(), "tables")
+    load_tables(spark, scale_dir("sf0.001"), target)
+
+    def failing(spark, root, name):
+        if name == "links":
+            raise OSError("the export cannot be read")
+        return read_table(spark, root, name)
+
+    shutil.rmtree(os.path.join(target, "movies"))
+    with pytest.raises(OSError):
+        load_tables(spark, scale_dir("odd"), target, read=failing)
+    assert {r["action"] for r in load_tables(spark, scale_dir("odd"), target).collect()} == {"loaded"}
+
+
 def test_latest_merge_in_any_split_and_replay(spark):
     t = Tables(spark, scale_dir("odd"))
     ratings = t.ratings
