@@ -400,23 +400,33 @@ def volume_walls(
     )
 
 
-def derived_eras(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
+def event_times(ratings: DataFrame, epoch: str = EPOCH) -> DataFrame:
+    """Per distinct event time whether a non-whole rating was made then: the epoch column,
+    fractional."""
+    v = F.col("rating")
+    return ratings.groupBy(epoch).agg(
+        F.max(F.coalesce(v != F.floor(v), F.lit(False))).alias("fractional")
+    )
+
+
+def derived_eras(
+    ratings: DataFrame, epoch: str = EPOCH, times: DataFrame | None = None
+) -> DataFrame:
     """Eras found from the data: before the longest hole, whole stars, half stars.
 
     The hole is the longest gap between consecutive distinct times (earliest on
     ties); the switch is the first non-whole rating. One row per non-empty era
-    with its time range, rows, users and distinct values.
+    with its time range, rows, users and distinct values. Both are found among
+    ``times`` (see event_times); stored beforehand, it saves further scans of the log.
     """
-    v = F.col("rating")
-    hole = consecutive_gaps(ratings, 0, epoch).agg(
+    times = event_times(ratings, epoch) if times is None else times
+    hole = consecutive_gaps(times, 0, epoch).agg(
         F.max_by(
             F.struct("last_before", "first_after"),
             F.struct(F.col("gap_seconds"), -F.col("last_before")),
         ).alias("h")
     )
-    switch = ratings.agg(
-        F.min(F.when(v.isNotNull() & (v != F.floor(v)), F.col(epoch))).alias("_switch")
-    )
+    switch = times.where("fractional").agg(F.min(epoch).alias("_switch"))
     h = hole.select("h").scalar()
     last_before, first_after = h.getField("last_before"), h.getField("first_after")
     first_switch = switch.select("_switch").scalar()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starlog.plans import jobs
 from starlog.plans.shared import SHARED_STEPS, LogFacts
 from starlog.sources import store
-from starlog.sources.tables import Tables
 
 # Result tables of one audit run, in the order they are written.
 AUDIT_STEPS = {
@@ -32,6 +31,7 @@ AUDIT_STEPS = {
     "title_twins": jobs.title_twins,
     "orphan_keys": jobs.orphan_keys,
     "unrated_items": jobs.unrated_items,
+    "newest_unrated": jobs.newest_unrated,
     "parts_vs_whole": jobs.parts_vs_whole,
     "genome_completeness": jobs.genome_completeness,
     "seam_edges": jobs.seam_edges,
@@ -46,6 +46,7 @@ AUDIT_STEPS = {
     "cohort_end_share": jobs.cohort_end_share,
     "era_distribution": jobs.era_distribution,
     "era_fingerprint": jobs.era_fingerprint,
+    "cutover_shift": jobs.cutover_shift,
     "boundary_mass": jobs.boundary_mass,
     "timestamp_bursts": jobs.timestamp_bursts,
     "most_rated": jobs.most_rated,
@@ -62,9 +63,13 @@ AUDIT_STEPS = {
     "item_era_means": jobs.item_era_means,
     "era_shift_bands": jobs.era_shift_bands,
     "band_gradient": jobs.band_gradient,
+    "scale_remap": jobs.scale_remap,
     "join_fanout": jobs.join_fanout,
 }
 
+# Steps about arrival times, which only the exports hold.
+EXPORT_STEPS = ("late_arrivals",)
+
 
 def run_audit(
     spark: SparkSession, source_root: str, out_root: str, resume: bool = True
@@ -72,7 +77,7 @@ def run_audit(
     """Load the exports once, then write every audit result as a table.
 
     Tables are loaded into ``<out_root>/tables`` (skipped when a complete
-    load is already there) and each result goes to ``<out_root>/results/<name>``.
+    load is already there), all steps but ``EXPORT_STEPS`` read them there, and each result goes to ``<out_root>/results/<name>``.
     With ``resume``, a result whose write completed in an earlier run into the
     same ``out_root`` is kept, so a run stopped part-way continues where it
     stopped. The rating log is counted once into the compact tables of
@@ -82,14 +87,15 @@ def run_audit(
     """
     out_root = out_root.rstrip("/")
     store.load_tables(spark, source_root, f"{out_root}/tables")
-    tables = Tables(spark, source_root)
+    tables = store.LoadedTables(spark, f"{out_root}/tables")
     facts = LogFacts(spark, tables.ratings, f"{out_root}/facts")
     counts = None
     for name, job in AUDIT_STEPS.items():
         path = f"{out_root}/results/{name}"
         if not (resume and store.is_complete(spark, path)):
             shared = SHARED_STEPS.get(name)
-            result = job(spark, source_root) if shared is None else shared(tables, facts)
+            source = source_root if name in EXPORT_STEPS else tables
+            result = job(spark, source) if shared is None else shared(tables, facts)
             store.table_sink(result, path)
         part = store.read_stored(spark, path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", F.lit(path).alias("path")

@@ -1,6 +1,7 @@
 """One job per audit question, each taking (spark, tables_root).
 
-``tables_root`` is the folder holding the six exports as ``<name>.parquet``.
+``tables_root`` is the folder holding the six exports as ``<name>.parquet``, or a
+``Tables`` object that reads them from elsewhere.
 Each job reads what it needs, applies the operator with the audit's
 parameters and returns a lazy DataFrame. Jobs whose purpose is to store a
 table write it under a new folder of the session's work root and return the
@@ -34,8 +35,8 @@ from starlog.sources import ingest, store
 from starlog.sources.tables import Tables
 
 
-def _t(spark: SparkSession, root: str) -> Tables:
-    return Tables(spark, root)
+def _t(spark: SparkSession, root: str | Tables) -> Tables:
+    return root if isinstance(root, Tables) else Tables(spark, root)
 
 
 # Dimension and rankings
@@ -183,8 +184,10 @@ def title_twins(spark, root):
 
 
 def title_twins_normalized(spark, root):
+    """Titles are normalized once and stored, since the pairing reads them several times."""
     t = _t(spark, root)
-    return contracts.title_twins_normalized(t.movies, t.links)
+    path = store.table_sink(contracts.normalized_titles(t.movies), run_folder(spark, "titles"))
+    return contracts.title_twins_normalized(store.read_stored(spark, path), t.links)
 
 
 def genome_completeness(spark, root):
@@ -273,7 +276,9 @@ def volume_walls(spark, root):
 
 
 def derived_eras(spark, root):
-    return seams.derived_eras(_t(spark, root).ratings)
+    ratings = _t(spark, root).ratings
+    path = store.table_sink(seams.event_times(ratings), run_folder(spark, "times"))
+    return seams.derived_eras(ratings, times=store.read_stored(spark, path))
 
 
 # Analyses

@@ -129,6 +129,9 @@ SHARED_STEPS: dict[str, Callable[[Tables, LogFacts], DataFrame]] = {
     "orphan_keys": lambda t, f: contracts.orphan_keys(
         None, t.movies, per_key=f.titles.select(ITEM, F.col("n_ratings").alias("n_rows"))
     ),
+    "newest_unrated": lambda t, f: contracts.newest_unrated(
+        t.movies, None, 1, rated_keys=f.titles
+    ),
     "unrated_items": lambda t, f: contracts.unrated_items(t.movies, None, rated_keys=f.titles),
     "seam_edges": lambda t, f: seams.seam_edges(None, days=f["days"]),
     "era_profile": lambda t, f: seams.era_profile(None, counts=f["value_month"], spans=f["users"]),

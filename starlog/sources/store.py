@@ -12,7 +12,7 @@ from pyspark.sql.types import StringType, TimestampType
 
 from starlog.sources.ingest import ingest_lookup_tables, ingest_ratings, ingest_tags
 from starlog.sources.schemas import TABLE_NAMES
-from starlog.sources.tables import read_table
+from starlog.sources.tables import Tables, read_table
 
 # Spark's file committer writes this marker only after every task's output has
 # been moved into place, so its presence means the table is complete.
@@ -154,6 +154,20 @@ def stored_tables(
     return {name: read_stored(spark, stored_path(target_root, name)) for name in names}
 
 
+class LoadedTables(Tables):
+    """The tables of a load under the columns of the raw exports, so that every job can read
+    them in place of the exports. Arrival times are not stored and so are absent."""
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            df = read_stored(self.spark, stored_path(self.root, name))
+            for time, epoch in (("rated_at", "rated_epoch"), ("tagged_at", "tagged_epoch")):
+                if time in df.columns:
+                    df = df.withColumn(time, F.unix_seconds(time)).withColumnRenamed(time, epoch)
+            self._cache[name] = df
+        return self._cache[name]
+
+
 # Reference SQL (DuckDB) for a first load: every table loaded, row counts kept.
 
 LOAD_TABLES_SQL = """

@@ -71,7 +71,8 @@ def test_title_twins_three_way(spark):
 def test_title_twins_normalized_fold_case_and_blanks(spark):
     movies = movies_df(spark, [(1, "Twist  Ending ", "X"), (2, "twist ending", "X"), (3, "Twist Endings", "X")])
     links = links_df(spark, [(1, "1", 1), (2, "2", 2)])
-    got = [(r["id_a"], r["id_b"], r["same_film"]) for r in contracts.title_twins_normalized(movies, links).collect()]
+    twins = contracts.title_twins_normalized(contracts.normalized_titles(movies), links)
+    got = [(r["id_a"], r["id_b"], r["same_film"]) for r in twins.collect()]
     assert got == [(1, 2, False)]
 
 

@@ -42,7 +42,8 @@ def test_title_twins_normalized_matches_python(spark):
                 ia, ib = imdb.get(a), imdb.get(b)
                 same = None if ia is None or ib is None else ia == ib
                 want.add((a, b, ta, tb, ia, ib, same))
-        got = {tuple(r) for r in contracts.title_twins_normalized(movies, links).collect()}
+        twins = contracts.title_twins_normalized(contracts.normalized_titles(movies), links)
+        got = {tuple(r) for r in twins.collect()}
         assert got == want
         exact = {(r["id_a"], r["id_b"]) for r in contracts.title_twins(movies, links).collect()}
         assert exact <= {(a, b) for a, b, *_ in got}
