@@ -28,6 +28,9 @@ PENALTY = 5
 # The remaining imbalance, against that at the start, at which the solver stops.
 PRECISION = 1e-11
 
+# A log that needs more steps than this is refused rather than answered roughly.
+MAX_STEPS = 500
+
 
 @dataclass(frozen=True)
 class Effects:
@@ -71,8 +74,8 @@ def _solve_titles(cells: DataFrame, target: str, penalty: float, precision: floa
         (F.col("excess") - F.col("met")).alias("rest"),
         ((F.col("excess") - F.col("met")) / F.col("weight")).alias("way"),
     )
-    state, step, first = start, 0, None
-    while True:
+    state, first = start, None
+    for step in range(MAX_STEPS):
         state = _stored(state, target, f"steps/{step}-state")
         steps = cells.join(state.select(ITEM, "way"), ITEM)
         met = _met_raters(cells, _rater_part(steps, F.col("n") * F.col("way"), penalty))
@@ -101,7 +104,7 @@ def _solve_titles(cells: DataFrame, target: str, penalty: float, precision: floa
             rest.alias("rest"),
             (rest / F.col("weight") + left / size * F.col("way")).alias("way"),
         )
-        step += 1
+    raise RuntimeError(f"the effects did not settle within {MAX_STEPS} steps")
 
 
 def fit_effects(
