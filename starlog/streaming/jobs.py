@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlog.functions.calendar import day_number, period_start_epoch, to_ts, SECONDS_PER_DAY
+from starlog.functions.calendar import period_start_epoch, to_ts
 from starlog.sources import versions
+from starlog.sources.parts import PartedTable
 from starlog.sources.store import table_sink
 from starlog.streaming.source import rating_stream, run_to_end
 
@@ -14,7 +15,9 @@ _INGESTED = (
     "user_id long, movie_id long, rating double, rated_at timestamp, received_at timestamp, "
     "batch long"
 )
-_PAIRS = "day long, user_id long, n long, late long, batch long, month long"
+_PAIRS = "day long, user_id long, n long, late long"
+_BURSTS = "user_id long, rated_epoch long, n long, alert_n long, alert_batch long"
+_FIRST_ALERTS = "user_id long, rated_epoch long, alert_n long, batch long"
 
 
 # Typed ingest without exact repeats
@@ -129,49 +132,36 @@ def daily_volume_stream(
 ):
     """Maintain rows, distinct raters and late rows per UTC day of the event.
 
-    Each micro-batch stores its (day, user) partial counts under its own batch
-    folder, partitioned by month, then recomputes only the days it touched
-    from the partial counts of this and earlier batches (reading only the
-    touched months) and writes a new version of the day table in which those
-    days replace their old rows. Late rows land in their own day, however
-    late they arrive.
+    Counts per (day, user) are stored by month of the event. Each micro-batch adds
+    its own counts to the months it touches, and those months' days replace their
+    old rows in a new version of the day table. Late rows land in their own day,
+    however late they arrive.
     """
-    pairs_root = f"{target.rstrip('/')}/pairs"
+    pairs = PartedTable(spark, f"{target.rstrip('/')}/pairs", _PAIRS)
     days_root = f"{target.rstrip('/')}/days"
     delay = F.unix_micros("received_at") - F.col("rated_epoch") * F.lit(1_000_000)
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "user_id").agg(F.sum("n").alias("n"), F.sum("late").alias("late"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        pairs = batch.groupBy(
-            (day_number("rated_epoch").cast("long") * F.lit(SECONDS_PER_DAY)).alias("day"),
+        late = delay > F.lit(late_after_seconds * 1_000_000)
+        counts = batch.select(
+            period_start_epoch("rated_epoch", "day").alias("day"),
             "user_id",
-        ).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count(F.when(delay > F.lit(late_after_seconds * 1_000_000), F.lit(1))).alias("late"),
-        ).withColumn("month", period_start_epoch("day", "month"))
-        table_sink(pairs, f"{pairs_root}/batch={batch_id:012d}", partition_by=["month"])
-        pairs_table = session.read.schema(_PAIRS).parquet(pairs_root)
-        stored = pairs_table.where(F.col("batch") == batch_id)
-        months = [r["month"] for r in stored.select("month").distinct().collect()]
-        touched = stored.select("day").distinct()
-        history = (
-            pairs_table.where((F.col("batch") <= F.lit(batch_id)) & F.col("month").isin(months))
-            .join(touched, "day", "left_semi")
+            F.lit(1).cast("long").alias("n"),
+            F.coalesce(late.cast("long"), F.lit(0)).alias("late"),
         )
-        fresh = history.groupBy("day").agg(
-            F.sum("n").cast("long").alias("n"),
-            F.countDistinct("user_id").alias("raters"),
-            F.sum("late").cast("long").alias("late_rows"),
+        changed = pairs.merge(counts, period_start_epoch("day", "month"), add_up, batch_id)
+        fresh = changed.groupBy("day").agg(
+            F.sum("n").alias("n"), F.count("user_id").alias("raters"), F.sum("late").alias("late_rows")
         )
-        last = versions.latest_version(session, days_root, below=batch_id)
-        prev = None if last is None else versions.read_version(session, days_root, last)
-        versions.write_version(session, days_root, _replace_rows(prev, fresh, ["day"]), batch_id)
+        last = versions.latest_version(spark, days_root, below=batch_id)
+        prev = None if last is None else versions.read_version(spark, days_root, last)
+        versions.write_version(spark, days_root, _replace_rows(prev, fresh, ["day"]), batch_id)
 
-    stream = rating_stream(spark, landing, max_files_per_trigger).select(
-        "user_id", "rated_epoch", "received_at"
-    )
-    writer = stream.writeStream.foreachBatch(merge)
-    return run_to_end(writer, checkpoint)
+    stream = rating_stream(spark, landing, max_files_per_trigger)
+    return run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_daily_volume(spark: SparkSession, target: str) -> DataFrame:
@@ -193,42 +183,61 @@ def burst_alerts_stream(
 ):
     """Flag (user, second) keys once they reach ``min_n`` rows.
 
-    Spark's state store counts rows per key. Late rows count however late they
-    arrive, so the state is kept for every key seen. Each micro-batch appends
-    the keys that crossed ``min_n`` for the first time to an alert log (one
-    folder per batch, rewritten on replay) and writes a new version of the
-    alert table with the current counts.
+    Counts per key are stored by month of the event, and each micro-batch adds its
+    own to the months it touches, so late rows count however late they arrive and
+    no state stays in memory. Keys that reach ``min_n`` in a batch are written to
+    an alert log, one folder per batch, which a replay rewrites.
     """
-    alerts_root = f"{target.rstrip('/')}/alerts"
-    log_root = f"{target.rstrip('/')}/first_alerts"
-    keys = ["user_id", "rated_epoch"]
-    counts = (
-        rating_stream(spark, landing, max_files_per_trigger)
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = _burst_counts(spark, target)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        hot = batch.where(F.col("n") >= F.lit(min_n)).select(*keys, "n").persist()
-        last = versions.latest_version(session, alerts_root, below=batch_id)
-        prev = None if last is None else versions.read_version(session, alerts_root, last)
-        first = hot if prev is None else hot.join(prev.select(*keys), keys, "left_anti")
-        table_sink(first.withColumn("batch_id", F.lit(batch_id)), f"{log_root}/batch={batch_id:012d}")
-        versions.write_version(session, alerts_root, _replace_rows(prev, hot, keys), batch_id)
-        hot.unpersist()
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(merge)
-    return run_to_end(writer, checkpoint)
+        def add_up(rows: DataFrame) -> DataFrame:
+            summed = rows.groupBy("user_id", "rated_epoch").agg(
+                F.sum("n").alias("n"),
+                F.max("alert_n").alias("alert_n"),
+                F.max("alert_batch").alias("alert_batch"),
+            )
+            first = F.col("alert_batch").isNull() & (F.col("n") >= min_n)
+            return summed.select(
+                "user_id",
+                "rated_epoch",
+                "n",
+                F.when(first, F.col("n")).otherwise(F.col("alert_n")).alias("alert_n"),
+                F.when(first, F.lit(batch_id)).otherwise(F.col("alert_batch")).alias("alert_batch"),
+            )
+
+        none = F.lit(None).cast("long")
+        rows = batch.select(
+            "user_id",
+            "rated_epoch",
+            F.lit(1).cast("long").alias("n"),
+            none.alias("alert_n"),
+            none.alias("alert_batch"),
+        )
+        changed = counts.merge(rows, period_start_epoch("rated_epoch", "month"), add_up, batch_id)
+        alerts = changed.where(F.col("alert_batch") == batch_id).select("user_id", "rated_epoch", "alert_n")
+        table_sink(alerts, f"{target.rstrip('/')}/first_alerts/batch={batch_id:012d}")
+
+    stream = rating_stream(spark, landing, max_files_per_trigger)
+    return run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
+
+
+def _burst_counts(spark: SparkSession, target: str) -> PartedTable:
+    return PartedTable(spark, f"{target.rstrip('/')}/counts", _BURSTS)
 
 
 def read_burst_alerts(spark: SparkSession, target: str) -> DataFrame:
     """user_id, rated_at, n: the current count of every alerted key."""
-    stored = versions.read_latest(spark, f"{target.rstrip('/')}/alerts")
-    return stored.select("user_id", to_ts("rated_epoch").alias("rated_at"), "n")
+    alerted = _burst_counts(spark, target).read().where(F.col("alert_batch").isNotNull())
+    return alerted.select("user_id", to_ts("rated_epoch").alias("rated_at"), "n")
 
 
 def read_first_alerts(spark: SparkSession, target: str) -> DataFrame:
     """Every alert as first raised: user_id, rated_at, n at that time, batch_id."""
-    stored = spark.read.parquet(f"{target.rstrip('/')}/first_alerts")
-    return stored.select("user_id", to_ts("rated_epoch").alias("rated_at"), "n", "batch_id")
+    stored = spark.read.schema(_FIRST_ALERTS).parquet(f"{target.rstrip('/')}/first_alerts")
+    return stored.select(
+        "user_id",
+        to_ts("rated_epoch").alias("rated_at"),
+        F.col("alert_n").alias("n"),
+        F.col("batch").alias("batch_id"),
+    )

@@ -21,7 +21,7 @@ from starlog.sources.store import load_tables, stored_tables
 from starlog.sources.tables import Tables, read_table
 
 from tests.conftest import scale_dir
-from tests.helpers import links_df, movies_df, sorted_rows
+from tests.helpers import links_df, movies_df, ratings_df, sorted_rows
 
 
 def _scratch() -> str:
@@ -88,6 +88,24 @@ def test_latest_merge_in_any_split_and_replay(spark):
     assert _rows(got) == want
 
 
+def test_a_batch_rewrites_only_the_buckets_of_its_users(spark):
+    target = os.path.join(_scratch(), "latest")
+
+    def merge(rows, tag):
+        return _rows(merge_latest(spark, target, ratings_df(spark, rows), tag, buckets=8).drop("rated_at"))
+
+    merge([(user, 10, 3.0, "2001-01-01 00:00:00") for user in range(40)], "first")
+    changed = merge([(7, 10, 5.0, "2002-01-01 00:00:00"), (7, 11, None, "2003-01-01 00:00:00")], "second")
+    assert changed == [(user, 10, 5.0 if user == 7 else 3.0) for user in range(40)]
+    assert merge([(1, 10, None, "2004-01-01 00:00:00")], "third") == changed
+    written = [
+        sum(name.startswith("part=") for name in os.listdir(os.path.join(target, version)))
+        for version in sorted(os.listdir(target))
+        if version.startswith("version-")
+    ]
+    assert written == [8, 1, 0]
+
+
 def test_incremental_dimension_equals_rebuild(spark):
     t = Tables(spark, scale_dir("odd"))
     state = os.path.join(_scratch(), "state")
