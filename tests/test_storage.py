@@ -16,6 +16,7 @@ from starlog.plans import incremental
 from starlog.plans.upsert import merge_latest
 from starlog.plans.validation import quarantine, valid_rows, validate_and_store
 from starlog.sources import csv as csv_io
+from starlog.sources.parts import PartedTable
 from starlog.sources.schemas import TABLE_NAMES
 from starlog.sources.store import load_tables, stored_tables
 from starlog.sources.tables import Tables, read_table
@@ -106,6 +107,22 @@ def test_a_batch_rewrites_only_the_buckets_of_its_users(spark):
     assert written == [8, 1, 0]
 
 
+def test_a_repeated_change_counts_once(spark):
+    table = PartedTable(spark, os.path.join(_scratch(), "counts"), "key long, n long")
+
+    def add(rows, version):
+        changes = spark.createDataFrame(rows, table.schema)
+        total = F.sum("n").alias("n")
+        return _rows(table.merge(changes, F.col("key") % 2, lambda r: r.groupBy("key").agg(total), version))
+
+    assert _rows(table.read()) == []
+    add([(1, 1), (2, 1), (None, 1)], 0)
+    assert add([(1, 5), (3, 1)], 1) == [(1, 6), (3, 1)]
+    assert add([(1, 5), (3, 1)], 1) == [(1, 6), (3, 1)]
+    assert _rows(table.read()) == [(None, 1), (1, 6), (2, 1), (3, 1)]
+    assert _rows(table.read(below=1)) == [(None, 1), (1, 1), (2, 1)]
+
+
 def test_incremental_dimension_equals_rebuild(spark):
     t = Tables(spark, scale_dir("odd"))
     state = os.path.join(_scratch(), "state")
