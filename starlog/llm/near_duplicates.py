@@ -7,16 +7,22 @@ a sample, deals the distinct fingerprints to shards, those near a boundary to bo
 sides; each shard finds its exact links with a tree of its own; and links that meet
 across shards are merged until every group has one label. The sample only balances
 the shards: whatever it holds, no link is lost.
+
+Many near copies of one text lie so close together that no vantage point parts them.
+A shard that stays too large for one task is therefore dealt out again, by variants:
+each fingerprint goes to all values within half the allowed bits of it, where it meets
+every fingerprint it is linked to, in groups of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlog.llm.hamming_tree import components, grow, leaves
@@ -25,7 +31,8 @@ from starlog.llm.tables import free_name, store
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 
-# Fingerprints that steer the dealing, and how many a shard should hold.
+# Fingerprints that steer the dealing, and how many a shard should hold. Shards of more
+# than twice that many are linked by variants.
 SAMPLE = 16_384
 SHARD_SIZE = 8_192
 
@@ -76,6 +83,32 @@ def fingerprints(
     )
 
 
+def links_by_variants(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links (a, b), a > b, that connect the same fingerprints as all pairs within
+    ``max_bits`` do, however close together they lie.
+
+    Halfway between two such fingerprints lies a value that one reaches by flipping at
+    most half of ``max_bits``, rounded down, and the other by at most half, rounded up.
+    At every value, all that reach it are linked to the smallest of the first sort. For
+    2 bits that makes 65 rows per fingerprint, and at most 65 fingerprints per value.
+    """
+    flips = [
+        (int(np.uint64(sum(1 << bit for bit in bits)).view(np.int64)), n <= max_bits // 2)
+        for n in range((max_bits + 1) // 2 + 1)
+        for bits in combinations(range(64), n)
+    ]
+    masks = prints.sparkSession.createDataFrame(flips, "mask long, near boolean")
+    nearest = F.min(F.when(F.col("near"), F.col("print"))).over(Window.partitionBy("variant"))
+    return (
+        prints.repartition("print")
+        .crossJoin(F.broadcast(masks))
+        .select("print", "near", F.col("print").bitwiseXOR(F.col("mask")).alias("variant"))
+        .select("print", nearest.alias("nearest"))
+        .where("print != nearest")
+        .select(F.greatest("print", "nearest").alias("a"), F.least("print", "nearest").alias("b"))
+    )
+
+
 def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b), a > b, that connect the same distinct fingerprints as all pairs
     within ``max_bits`` do. Linear in the number of fingerprints."""
@@ -96,8 +129,15 @@ def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         first = points[components(points.view(np.uint64), max_bits)]
         return pd.DataFrame({"a": points, "b": first})[points != first]
 
-    dealt = prints.mapInPandas(deal, "shard long, print long")
-    return dealt.groupBy("shard").applyInPandas(link, "a long, b long")
+    dealt = store(prints.mapInPandas(deal, "shard long, print long"), "dealt")
+    sizes = dealt.groupBy("shard").count().where(F.col("count") > 2 * SHARD_SIZE)
+    crowded = [row["shard"] for row in sizes.collect()]
+    is_crowded = F.col("shard").isin(crowded)
+    links = dealt.where(~is_crowded).groupBy("shard").applyInPandas(link, "a long, b long")
+    if not crowded:
+        return links
+    close = dealt.where(is_crowded).select("print").distinct()
+    return links.unionByName(links_by_variants(close, max_bits))
 
 
 def merge_links(links: DataFrame) -> DataFrame:

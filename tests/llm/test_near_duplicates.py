@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
+import pytest
 import xxhash
 
+from starlog.llm import near_duplicates
 from starlog.llm.hamming_tree import components, grow, leaves
 from starlog.llm.near_duplicates import (
     drop_near_duplicates,
     fingerprint,
+    linked_prints,
+    links_by_variants,
     merge_links,
     near_duplicate_groups,
 )
@@ -62,6 +68,34 @@ def test_components_equal_brute_force():
         assert components(points, bits, leaf_size=50).tolist() == _labels(points, bits)
 
 
+def _merged(spark, points: np.ndarray, find_links, bits: int) -> list[int]:
+    """Per point, in ascending order, the position of the smallest one it is linked to."""
+    ordered = np.sort(points.view(np.int64)).tolist()
+    prints = spark.createDataFrame([(p,) for p in ordered], "print long")
+    labels = {r["a"]: r["b"] for r in merge_links(find_links(prints, bits)).collect()}
+    return [ordered.index(labels.get(p, p)) for p in ordered]
+
+
+@pytest.mark.parametrize("bits", [0, 1, 2, 3])
+def test_variants_link_what_brute_force_links(spark, bits):
+    points = np.unique(_scattered(6, 300))
+    expected = _labels(np.sort(points.view(np.int64)).view(np.uint64), bits)
+    assert _merged(spark, points, links_by_variants, bits) == expected
+
+
+def test_a_dense_family_is_not_left_to_one_task(spark, monkeypatch):
+    def bounded(points, bits):
+        assert len(points) <= 200
+        return components(points, bits)
+
+    monkeypatch.setattr(near_duplicates, "SHARD_SIZE", 100)
+    monkeypatch.setattr(near_duplicates, "components", bounded)
+    family = [sum(1 << 2 * b for b in flips) for n in (0, 2, 3) for flips in combinations(range(16), n)]
+    points = np.unique(np.concatenate([np.array(family, np.uint64), _scattered(8, 150)]))
+    expected = _labels(np.sort(points.view(np.int64)).view(np.uint64), 2)
+    assert _merged(spark, points, linked_prints, 2) == expected
+
+
 def test_long_chains_merge(spark):
     chain = spark.range(1, 60).selectExpr("id AS a", "id - 1 AS b")
     assert {tuple(r) for r in merge_links(chain).collect()} == {(i, 0) for i in range(1, 60)}
