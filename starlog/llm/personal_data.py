@@ -3,7 +3,8 @@
 Every kind has a pattern that proposes spans and a check that confirms them (part
 ranges, digit counts, the Luhn and mod-97 checksums). A confirmed span starts from
 its kind's score and gains ``CONTEXT_BONUS`` when a word that usually announces
-such data stands shortly before it. Spans scoring at least ``THRESHOLD`` are
+such data stands shortly before or after it, or before or after the list it belongs
+to. Spans scoring at least ``THRESHOLD`` are
 reported: e-mail and IP addresses, card, phone and bank account numbers reach it on
 their checks alone, number formats that also occur in harmless text only with
 context.
@@ -17,11 +18,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlog.llm.text import regex_spans, span_list
+from starlog.llm.text import cut, let, pieces, regex_spans, running_sums, span_list
 
 THRESHOLD = 0.5
 CONTEXT_BONUS = 0.3
 
+# Characters before and after a span or list in which context words count.
+CONTEXT = 40
+
 _LOCAL = "[A-Za-z0-9._%+-]"
 _UP_TO_255 = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 _BASE_36 = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -114,20 +118,66 @@ KINDS = (
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
-def _spans_of(text: Column, kind: Kind) -> Column:
-    scored = F.transform(
-        F.filter(regex_spans(text, kind.pattern), lambda s: kind.confirm(s["found"])),
-        lambda s: F.struct(
-            F.lit(kind.name).alias("kind"),
-            s["start"].alias("start"),
-            s["end"].alias("end"),
-            s["found"].alias("found"),
-            F.when(F.lower(s["before"]).rlike(rf"\b(?:{kind.context})"), kind.score + CONTEXT_BONUS)
-            .otherwise(kind.score)
-            .alias("score"),
+def _announced(text: Column, spans: Column, context: str) -> Column:
+    """For each list of spans, in order, whether a context word stands near it.
+
+    A span outside any list is a list of one.
+    """
+    starts = F.filter(spans, lambda s: ~s["listed"])
+    ends = F.filter(spans, lambda s, i: ~F.coalesce(F.get(spans, i + 1)["listed"], F.lit(False)))
+
+    def near(parts: Column, start: Column, end: Column) -> Column:
+        # The text is moved by a leading blank, and one more character is taken before
+        # the span, so that a word cut by the window's edge does not pass for a shorter one.
+        before = cut(parts, F.greatest(start - CONTEXT, F.lit(0)), start + 1)
+        after = cut(parts, end + 1, end + 1 + CONTEXT)
+        return F.lower(F.concat(before, F.lit("0"), after)).rlike(rf"(?s).\b(?:{context})")
+
+    return let(
+        pieces(F.concat(F.lit(" "), text)),
+        lambda parts: let(
+            ends,
+            lambda last: F.transform(
+                starts, lambda s, i: near(parts, s["start"], F.get(last, i)["end"])
+            ),
         ),
     )
-    return F.filter(scored, lambda s: s["score"] >= THRESHOLD)
+
+
+def _spans_of(text: Column, kind: Kind) -> Column:
+    def score(spans: Column) -> Column:
+        lists = running_sums(F.transform(spans, lambda s: (~s["listed"]).cast("long")))
+        return let(
+            F.struct(lists.alias("lists"), _announced(text, spans, kind.context).alias("announced")),
+            lambda found: F.transform(
+                spans,
+                lambda s, i: F.struct(
+                    F.lit(kind.name).alias("kind"),
+                    s["start"].alias("start"),
+                    s["end"].alias("end"),
+                    s["found"].alias("found"),
+                    F.when(
+                        F.get(found["announced"], (F.get(found["lists"], i) - 1).cast("int")),
+                        kind.score + CONTEXT_BONUS,
+                    )
+                    .otherwise(kind.score)
+                    .alias("score"),
+                ),
+            ),
+        )
+
+    none = F.array().cast(
+        "array<struct<kind:string,start:bigint,end:bigint,found:string,score:double>>"
+    )
+    return let(
+        regex_spans(text, kind.pattern),
+        lambda spans: F.when(
+            F.exists(spans, lambda s: kind.confirm(s["found"])),
+            F.filter(
+                score(spans), lambda s: (s["score"] >= THRESHOLD) & kind.confirm(s["found"])
+            ),
+        ).otherwise(none),
+    )
 
 
 def personal_data_spans(text: Column) -> Column:

@@ -128,7 +128,7 @@ def _span(s: Column, rank: Column, kind: Column, entropy: Column) -> Column:
 
 def _format_spans(text: Column, rank: int) -> Column:
     kind, pattern = _FORMATS[rank]
-    spans = regex_spans(text, pattern, context=0)
+    spans = regex_spans(text, pattern)
     if kind == "assign":
         spans = F.filter(
             spans, lambda s: F.length(F.regexp_extract(s["found"], _ASSIGN, 1)) >= MIN_ASSIGNED
@@ -146,9 +146,7 @@ def _random_spans(text: Column) -> Column:
             found.rlike(second.members), value(second)
         )
 
-    strings = F.filter(
-        regex_spans(text, _CANDIDATE, context=0), lambda s: ~s["found"].rlike(allowed)
-    )
+    strings = F.filter(regex_spans(text, _CANDIDATE), lambda s: ~s["found"].rlike(allowed))
     measured = F.transform(
         strings,
         lambda s: _span(

@@ -18,6 +18,12 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 # many values and then over the blocks' totals.
 _BLOCK = 512
 
+# Longest stretch that may part two members of a list.
+_LIST_GAP = 40
+
+# What may part them: white space, punctuation, "and", "or", and numbering such as "2.".
+_LIST_SEPARATOR = r"^(?:[\s\p{P}\p{S}]++|(?i:and|or)\b|[0-9]{1,3}[.):])*+$"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
@@ -78,13 +84,26 @@ def running_sums(values: Column) -> Column:
     return let(values, over_blocks)
 
 
-def regex_spans(text: Column, pattern: str, context: int = 40) -> Column:
+def pieces(text: Column) -> Column:
+    """The text in pieces of equal length, for ``cut``."""
+    return F.regexp_extract_all(whole(text), F.lit(f"(?s).{{1,{_BLOCK}}}+"), F.lit(0))
+
+
+def cut(parts: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end`` (exclusive, at most one piece apart) of a text in
+    pieces. The time does not depend on where in the text they lie."""
+    first = F.floor(start / _BLOCK).cast("int")
+    two = F.concat(*(F.coalesce(F.get(parts, first + i), F.lit("")) for i in range(2)))
+    return F.substring(two, (start - first * _BLOCK + 1).cast("int"), (end - start).cast("int"))
+
+
+def regex_spans(text: Column, pattern: str) -> Column:
     """Every leftmost non-overlapping match of ``pattern`` in the whole text.
 
-    Returns an array of (start, end, found, before): code-point offsets with the
-    end exclusive, the matched text, and up to ``context`` characters between the
-    previous match and this one. The pattern must not match an empty string. Null
-    texts have no matches.
+    Returns an array of (start, end, found, listed): code-point offsets with the end
+    exclusive, the matched text, and whether it continues a list, that is, only a
+    separator parts it from the previous match. The pattern must not match an empty
+    string. Null texts have no matches.
 
     Spark can return all matches but not their offsets. Splitting by the same
     pattern gives the stretches between them, and the running sum of both lengths
@@ -106,12 +125,15 @@ def regex_spans(text: Column, pattern: str, context: int = 40) -> Column:
                     (F.get(ends, i) - F.length(m)).alias("start"),
                     F.get(ends, i).alias("end"),
                     m.alias("found"),
-                    F.substring(F.get(gaps, i), -context, context).alias("before"),
+                    continues_list(F.get(gaps, i), i).alias("listed"),
                 ),
             ),
         )
 
-    none = F.array().cast("array<struct<start:bigint,end:bigint,found:string,before:string>>")
+    def continues_list(gap: Column, i: Column) -> Column:
+        return (i > 0) & (F.length(gap) <= _LIST_GAP) & gap.rlike(_LIST_SEPARATOR)
+
+    none = F.array().cast("array<struct<start:bigint,end:bigint,found:string,listed:boolean>>")
     return let(
         F.regexp_extract_all(whole(text), F.lit(pattern), F.lit(0)),
         lambda found: F.when(F.size(found) == 0, none).otherwise(locate(found)),
