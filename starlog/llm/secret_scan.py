@@ -43,17 +43,25 @@ ALPHABETS = (
     ),
 )
 
-# Strings that look random but are no secrets: placeholders, plain numbers, UUIDs.
+# Two or more words joined as in paths and identifiers: by separators or by capitals.
+# Random letters hardly ever keep to its rules on capitals, or go without five
+# consonants in a row.
+_WORD = "(?:[A-Z]?[a-z]++|[A-Z]++(?![a-z]))"
+_IDENTIFIER = (
+    "^(?!(?i:.*[b-df-hj-np-tv-xz]{5}))"
+    f"[/_-]*+{_WORD}(?:[/_-]++{_WORD}|[A-Z][a-z]{{2,}}+)++[/_-]*+$"
+)
+
+# Strings that look random but are no secrets: placeholders, plain numbers, UUIDs, names.
 ALLOWED = (
     "(?i)example|sample|placeholder|changeme|dummy",
     "^[0-9]+$",
     "(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
+    _IDENTIFIER,
 )
 
-# An unbroken string of at least one window with a digit in it.
-_CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])" + f"[A-Za-z0-9+/_-]{{{WINDOW},}}+"
-)
+# An unbroken string of at least one window.
+_CANDIDATE = r"(?<![A-Za-z0-9+/_-])" + f"[A-Za-z0-9+/_-]{{{WINDOW},}}+"
 
 _ASSIGN = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?+\x20*+[:=]\x20*+["']?+"""
