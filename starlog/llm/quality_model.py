@@ -194,10 +194,13 @@ def keep_good(
 ) -> DataFrame:
     """``docs`` without the rows whose text is predicted to be bad; all columns stay.
 
+    Without any positive to learn from no text can be called bad, and all rows stay.
     The features are computed a second time where the texts lie, which is cheaper
     than moving the texts to their scores.
     """
     weights = train(store(_features(docs, key, text), "quality-features"), labels, key=key)
+    if not weights.any():
+        return docs
 
     @F.pandas_udf("boolean")
     def is_good(texts: pd.Series) -> pd.Series:

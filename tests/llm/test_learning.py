@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from starlog.llm.benchmark_leaks import drop_leaking, find_leaks
 from starlog.llm.chat_format import ChatTemplate, conversation_report, escape, unescape
 from starlog.llm.passage_search import PassageIndex
-from starlog.llm.quality_model import score_quality
+from starlog.llm.quality_model import held_out, keep_good, score_quality
 from starlog.llm.token_ledger import TokenLedger, token_count
 from starlog.llm.vocabulary import default_vocabulary
 from starlog.session import run_folder
@@ -36,6 +36,14 @@ def test_held_out_accuracy(spark):
     assert sum(r["predicted"] == (r["doc_id"] % 5 != 0) for r in rows) >= 0.98 * len(rows)
 
 
+def test_nothing_is_dropped_without_positives(spark):
+    docs = documents(spark, {i: prose(i) for i in range(40)})
+    unseen = docs.where(held_out(docs["doc_id"])).selectExpr("doc_id", "1 AS quality")
+    assert unseen.count() > 0
+    for labels in (unseen, unseen.limit(0)):
+        assert keep_good(docs, labels).count() == 40
+
+
 def _edited(text: str, edits: int, rng: random.Random) -> str:
     characters = list(text)
     for _ in range(edits):
