@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlog.llm.passage_search import PassageIndex
+from starlog.llm.text import NOT_SPACE
 
 # Characters of benchmark text whose index is sent to the executors at once.
 BLOCK_CHARACTERS = 2_000_000
@@ -23,7 +24,7 @@ BLOCK_CHARACTERS = 2_000_000
 
 def _blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[tuple[list, PassageIndex]]:
     """Item keys and the index of their texts, block by block."""
-    rows = benchmark.where(F.length(F.col(text)) > 0).select(
+    rows = benchmark.where(F.col(text).rlike(NOT_SPACE)).select(
         F.col(item).alias("item"), F.col(text).alias("text")
     )
     items: list = []
@@ -51,7 +52,7 @@ def find_leaks(
 
     Returns the document's key, the item's key, start and end (code points, end
     exclusive) of the closest occurrence and its edits, 0 for a verbatim copy. Letter
-    case of A-Z and the kind of white space are ignored. Null and empty texts match
+    case of A-Z and the kind of white space are ignored. Null and blank texts match
     nothing, on either side; repeated rows are each reported. Other columns are
     ignored.
     """

@@ -4,7 +4,8 @@ A passage of m characters that occurs with at most k edits still shares at least
 m - q + 1 - k * q of its q-grams with the text (the q-gram lemma), and all of them lie
 on neighbouring diagonals (position in the text minus position in the passage). So
 shared q-grams are counted in overlapping bands of diagonals, and only bands that
-reach the bound are aligned.
+reach the bound are aligned. Passages shorter than q characters have no q-gram and are
+looked up whole.
 """
 
 from __future__ import annotations
@@ -42,23 +43,23 @@ def characters(text: str) -> np.ndarray:
     return np.where(codes < 128, _FOLDED[codes & 127], codes)
 
 
-def _qgrams(codes: np.ndarray) -> np.ndarray:
+def _qgrams(codes: np.ndarray, q: int = Q) -> np.ndarray:
     """A hash of the q characters from each position on.
 
     It is the polynomial of the characters modulo 2^64, joined from the hashes of
     1, 2, 4, ... characters.
     """
-    count = len(codes) - Q + 1
+    count = len(codes) - q + 1
     if count <= 0:
         return np.empty(0, np.uint64)
     piece, width = codes.astype(np.uint64), 1
     joined, length = np.zeros(len(codes) + 1, np.uint64), 0
     while True:
-        if Q & width:
+        if q & width:
             rest = joined[width:]
             joined = piece[: len(rest)] * _power(length) + rest[: len(piece)]
             length += width
-        if 2 * width > Q:
+        if 2 * width > q:
             return joined[:count] * _FACTOR
         piece = piece[:-width] * _power(width) + piece[width:]
         width *= 2
@@ -85,7 +86,7 @@ class Match:
 class PassageIndex:
     """The q-grams of a set of passages, ready to search texts for them.
 
-    Passages shorter than ``Q`` characters are never found.
+    Passages shorter than ``Q`` characters are found verbatim only, also within words.
     """
 
     def __init__(self, passages: Iterable[str]):
@@ -102,6 +103,12 @@ class PassageIndex:
         self.offset = np.concatenate([*(np.arange(n) for n in counts), np.empty(0, np.int64)])[order]
         self.slots = np.zeros(1 << _SLOT_BITS, bool)
         self.slots[_slot(self.grams)] = True
+        # Short passages by length and hash.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for p, codes in enumerate(self.passages):
+            if 0 < len(codes) < Q:
+                same_length = self.short.setdefault(len(codes), {})
+                same_length.setdefault(int(_qgrams(codes, len(codes))[0]), []).append(p)
 
     def search(self, texts: Iterable[str | None]) -> Iterator[tuple[int, list[Match]]]:
         """The closest match of every passage in each text that has any, with the
@@ -130,10 +137,24 @@ class PassageIndex:
             diagonals.append(np.repeat(at + start, count) - self.offset[entry])
         return np.concatenate(owners), np.concatenate(diagonals)
 
+    def _short_matches(self, codes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Text number, passage and position of each short passage's first occurrence in
+        every text; the texts are joined in ``codes`` and end at ``ends``."""
+        for length, passages in self.short.items():
+            grams = _qgrams(codes, length)
+            at = np.flatnonzero(np.isin(grams, np.array(list(passages), np.uint64)))
+            number = np.searchsorted(ends, at, "right")
+            whole = at + length <= ends[number]
+            at, number = at[whole], number[whole]
+            pairs = np.stack([number.astype(np.uint64), grams[at]], axis=1)
+            for i in np.unique(pairs, axis=0, return_index=True)[1]:
+                for p in passages[int(grams[at[i]])]:
+                    yield int(number[i]), p, int(at[i])
+
     def _search_stretch(
         self, first: int, texts: list[np.ndarray]
     ) -> Iterator[tuple[int, list[Match]]]:
-        if not len(self.grams) or not any(len(t) for t in texts):
+        if not self.passages or not any(len(t) for t in texts):
             return
         codes = np.concatenate(texts)
         ends = np.cumsum([len(t) for t in texts])
@@ -159,6 +180,9 @@ class PassageIndex:
             known = best.setdefault(number, {}).get(int(p))
             if match and (known is None or match.edits < known.edits):
                 best[number][int(p)] = match
+        for number, p, at in self._short_matches(codes, ends):
+            start = at - int(ends[number]) + len(texts[number])
+            best.setdefault(number, {})[p] = Match(p, start, start + len(self.passages[p]), 0)
         for number in sorted(best):
             if best[number]:
                 yield first + number, list(best[number].values())

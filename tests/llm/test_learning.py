@@ -68,6 +68,19 @@ def test_passages_are_found_up_to_their_budget():
     assert not list(index.search([prose(i, 400) for i in range(200, 300)]))
 
 
+def test_short_passages_are_found_verbatim():
+    passages = ["2 + 2 = ?", "水の沸点は", "é", "2 + 2 = ?", prose(1, 30)]
+    texts = ["so 2 +\t2 = ? 2 + 2 = ?", "2 + 2", " = ? and", None, "では水の沸点は何度か", "", "caf", "café", prose(1)]
+    for index in (PassageIndex(passages), PassageIndex(passages[:4])):
+        found = {
+            (number, m.passage, m.start, m.end, m.edits)
+            for number, matches in index.search(texts)
+            for m in matches
+            if m.passage < 4
+        }
+        assert found == {(0, 0, 3, 12, 0), (0, 3, 3, 12, 0), (4, 1, 2, 7, 0), (7, 2, 3, 4, 0)}
+
+
 def test_leaking_documents_are_reported_and_dropped(spark):
     benchmark = spark.createDataFrame([(i, prose(1000 + i, 30)) for i in range(5)], "item_id long, text string")
     texts = {i: prose(i) for i in range(40)}
