@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlog.llm.vocabulary import Vocabulary, default_vocabulary, encoder
+from starlog.llm.vocabulary import Vocabulary, default_vocabulary, encode, encoder
 
 MARKS = ("<|turn|>", "<|body|>", "<|end|>")
 TRAINED_ROLE = "assistant"
@@ -52,16 +52,17 @@ class ChatTemplate:
     """Writes turns as ids with a loss mask, and reads them back."""
 
     def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
         self.encoding = encoder(vocabulary)
         self.turn, self.body, self.end = (self.encoding.n_vocab + k for k in range(len(MARKS)))
 
     def write(self, turns: Sequence[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and loss mask (1 where the loss counts) of (role, text) turns."""
-        encode = self.encoding.encode_ordinary
         segments: list[list[int]] = []
         trained: list[bool] = []
         for role, text in turns:
-            segments += [[self.turn], encode(escape(role)), [self.body], encode(escape(text)), [self.end]]
+            role_ids, text_ids = (encode(self.vocabulary, escape(part)) for part in (role, text))
+            segments += [[self.turn], role_ids, [self.body], text_ids, [self.end]]
             trained += [False, False, False, role == TRAINED_ROLE, False]
         lengths = np.array([len(s) for s in segments], dtype=np.int64)
         ends = np.cumsum(lengths)

@@ -69,7 +69,7 @@ def leaves(
     yield from leaves(node.outside, points, at[distance > node.radius], bits, 2 * path + 1)
 
 
-def _join(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Labels after linking a[i] with b[i]: equal for linked positions."""
     while True:
         x, y = labels[a], labels[b]
@@ -94,5 +94,5 @@ def components(points: np.ndarray, bits: int, leaf_size: int = 512) -> np.ndarra
         for start in range(0, len(own), _BLOCK):
             rows = own[start : start + _BLOCK, None]
             near_a, near_b = np.nonzero(np.bitwise_count(rows ^ own[None, start:]) <= bits)
-            labels = _join(labels, members[start + near_a], members[start + near_b])
+            labels = join_labels(labels, members[start + near_a], members[start + near_b])
     return labels

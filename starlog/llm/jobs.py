@@ -13,7 +13,11 @@ from starlog.llm import (
     quality_rules,
     secret_scan,
     shards,
+    token_alignment,
+    vector_duplicates,
+    whitening,
 )
+from starlog.llm.vocabulary import default_byte_level_vocabulary, default_pieces
 from starlog.sources.tables import read_table
 
 SHARDS = 40
@@ -61,3 +65,20 @@ def shard_report(spark: SparkSession, root: str) -> DataFrame:
 def mixture_report(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document the weighted mix takes."""
     return mixture.measure_mixture(read_table(spark, root, "documents"))
+
+
+def token_alignment_report(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document."""
+    return token_alignment.alignment_report(
+        read_table(spark, root, "documents"), default_byte_level_vocabulary(), default_pieces()
+    )
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whitening.whitening_report(read_table(spark, root, "embeddings"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Links and group of every embedding that has near-duplicates of the same label."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, root, "embeddings"))

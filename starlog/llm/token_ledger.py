@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlog.llm.vocabulary import Vocabulary, encoder
+from starlog.llm.vocabulary import Vocabulary, encode
 
 GROUP = ("source", "lang", "tokenizer")
 
@@ -31,8 +31,7 @@ def token_count(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoder(vocabulary).encode_ordinary
-        return pd.Series([len(encode(t)) if t else 0 for t in texts], dtype="int64")
+        return pd.Series([len(encode(vocabulary, t)) if t else 0 for t in texts], dtype="int64")
 
     return count(text)
 
