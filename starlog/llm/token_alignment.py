@@ -1,7 +1,9 @@
 """How two tokenizers cut the same texts, and which of their tokens stand for each other.
 
 A text's bytes are cut where tokens of both vocabularies end. Within such a group every
-token of one side is linked with every token of the other. For each pair of token ids an
+token of one side is linked with every token of the other. Neither vocabulary has tokens
+that reach from a word over the blank behind it, so words with the blank before them are
+cut alone, and each different one only once per block of documents. For each pair of token ids an
 inverted index holds the documents that link it, as compressed bitmaps: documents are
 numbered in blocks, and a pair has one container per block, as in Roaring bitmaps. How
 often a document links the pair is kept in binary: plane k holds the documents whose
@@ -16,8 +18,10 @@ frequent tokens spread like rare ones, and no text is moved.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -27,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlog.llm.vocabulary import (
+    WHITE,
     Pieces,
     Vocabulary,
     encode,
@@ -38,7 +43,7 @@ from starlog.session import run_folder
 
 # A block ends when it holds so many characters or documents. Numbers within a block have
 # 16 bits.
-BLOCK_CHARACTERS = 8_000_000
+BLOCK_CHARACTERS = 4_000_000
 BLOCK_DOCUMENTS = 1 << 16
 
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links")
@@ -83,8 +88,27 @@ def align(a: Cut, b: Cut) -> Aligned:
     )
 
 
+def spread(group: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For members of groups, the member's number beside every item of its group.
+
+    ``count`` holds the items of each group, which are numbered group by group.
+    """
+    own = count[group]
+    member = np.repeat(np.arange(len(group)), own)
+    first = (np.cumsum(count) - count)[group]
+    return member, np.arange(len(member)) - np.repeat(np.cumsum(own) - own - first, own)
+
+
+def add_equal(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys in ascending order, and the sum of ``times`` for each."""
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(times, starts) if len(starts) else times
+
+
 def links(aligned: Aligned, b_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, pair (a * ``b_size`` + b) and number of links, by pair and then text.
+    """Text, pair (a * ``b_size`` + b) and number of links, by text and then pair.
 
     Ids repeated within a group are counted before they are combined, so that a long run
     of one character costs no more than a word.
@@ -96,22 +120,14 @@ def links(aligned: Aligned, b_size: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
     a_group, a_ids, a_times = distinct(aligned.a.ids, aligned.a_group)
     b_group, b_ids, b_times = distinct(aligned.b.ids, aligned.b_group)
-    partners = np.bincount(b_group, minlength=len(aligned.group_text))
-    first = np.cumsum(partners) - partners
-    count = partners[a_group]
-    left = np.repeat(np.arange(len(a_ids)), count)
-    right = np.arange(len(left)) - np.repeat(np.cumsum(count) - count - first[a_group], count)
+    left, right = spread(a_group, np.bincount(b_group, minlength=len(aligned.group_text)))
     pair = a_ids[left] * b_size + b_ids[right]
-    keys = (pair << 16) + aligned.group_text[a_group[left]]
-    order = np.argsort(keys)
-    keys, times = keys[order], (a_times[left] * b_times[right])[order]
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    times = np.add.reduceat(times, starts) if len(starts) else times
-    return keys[starts] & 0xFFFF, keys[starts] >> 16, times
+    keys, times = add_equal((aligned.group_text[a_group[left]] << 32) + pair, a_times[left] * b_times[right])
+    return keys >> 32, keys & 0xFFFFFFFF, times
 
 
-def _digests(aligned: Aligned) -> Iterator[str]:
-    """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3`` with decimal ids."""
+def _written(aligned: Aligned) -> Iterator[str]:
+    """Each text's groups as ``a1,a2|b1;a3|b2,b3;`` with decimal ids."""
 
     def written(ids: np.ndarray, group: np.ndarray, last: str) -> np.ndarray:
         most = int(ids.max(initial=0)) + 1
@@ -128,8 +144,7 @@ def _digests(aligned: Aligned) -> Iterator[str]:
     ordered[np.arange(len(b_group)) + a_until[b_group]] = written(aligned.b.ids, b_group, ";")
     start = 0
     for size in aligned.a.per_text + aligned.b.per_text:
-        text = "".join(ordered[start : start + size].tolist())[:-1]
-        yield hashlib.sha256(text.encode()).hexdigest()
+        yield "".join(ordered[start : start + size].tolist())
         start += size
 
 
@@ -184,34 +199,67 @@ def _postings(text: np.ndarray, pair: np.ndarray, times: np.ndarray, width: int)
     )
 
 
-def _index_block(keys: list, texts: list[str | None], a: Vocabulary, b: Pieces) -> Iterator[pd.DataFrame]:
-    """The documents of a block with their measures, then its postings."""
+@cache
+def _word_pattern(b: Pieces) -> re.Pattern:
+    """Finds words with the white space before them, in a text that starts with a blank.
+
+    A new word starts at blanks behind other characters; white space at the end belongs to
+    the last word. Should a piece reach over such a place, the text stays whole.
+    """
+    beyond = re.compile(f"[^{WHITE}]\\x20")
+    if any(beyond.search(piece.decode(errors="replace")) for piece in piece_bytes(b)):
+        return re.compile("(?s).+")
+    white, solid, breaks = f"[{WHITE}]", f"[^{WHITE}]", WHITE.replace(r"\x20", "")
+    return re.compile(rf"{white}*+{solid}++(?:[{breaks}]{white}*+{solid}++)*+(?:{white}++\Z)?|{white}++\Z")
+
+
+def _cut_words(words: list[str], a: Vocabulary, b: Pieces) -> tuple[np.ndarray, Aligned]:
+    """Both cuts of different words, and which words both vocabularies give back in full.
+    The others have no tokens."""
     a_bytes, b_bytes = token_bytes(a), piece_bytes(b)
-    at, a_tokens, b_tokens = [], [], []
-    filled = [i for i, text in enumerate(texts) if text]
-    pieces = processor(b).encode([texts[i] for i in filled], num_threads=1)
-    for i, own_b in zip(filled, pieces, strict=True):
-        text = " " + texts[i]
-        raw, own_a = text.encode(), encode(a, text)
-        if b"".join([b_bytes[t] for t in own_b]) == raw == b"".join([a_bytes[t] for t in own_a]):
-            at.append(i)
-            a_tokens.append(own_a)
-            b_tokens.append(own_b)
+    # The pieces' tokenizer puts the first blank back.
+    b_tokens = processor(b).encode([word[1:] for word in words], num_threads=1)
+    a_tokens = [encode(a, word) for word in words]
+    whole = np.ones(len(words), bool)
+    for i, word in enumerate(words):
+        if not b"".join([b_bytes[t] for t in b_tokens[i]]) == word.encode() == b"".join([a_bytes[t] for t in a_tokens[i]]):
+            whole[i], a_tokens[i], b_tokens[i] = False, [], []
     sizes = (np.fromiter(map(len, t), np.int64, len(t)) for t in (a_bytes, b_bytes))
-    aligned = align(*(Cut.of(t, s) for t, s in zip((a_tokens, b_tokens), sizes, strict=True)))
-    text, pair, times = links(aligned, len(b_bytes))
-    slots = np.array(at, np.int64)
-    documents = pd.DataFrame({"key": pd.Series(keys, dtype=object), "slot": np.arange(len(texts))})
-    documents[list(_MEASURES)] = 0
-    documents["groups_sha256"] = ""
-    n_links = np.zeros(len(at), np.int64)
-    np.add.at(n_links, text, times)
-    groups = np.bincount(aligned.group_text, minlength=len(at))
-    for name, values in zip(_MEASURES, (aligned.a.per_text, aligned.b.per_text, groups, n_links), strict=True):
-        documents.loc[slots, name] = values
-    documents.loc[slots, "groups_sha256"] = list(_digests(aligned))
-    yield documents.assign(planes=None)
-    yield _postings(slots[text], pair, times, len(texts)).assign(key=None, groups_sha256=None)
+    return whole, align(*(Cut.of(t, s) for t, s in zip((a_tokens, b_tokens), sizes, strict=True)))
+
+
+def _index_block(keys: list, texts: list[str | None], a: Vocabulary, b: Pieces) -> Iterator[pd.DataFrame]:
+    """The documents of a block with their measures, then its postings."""
+    find, numbers = _word_pattern(b).findall, {}
+    own_words = [
+        np.array([numbers.setdefault(w, len(numbers)) for w in find(" " + text)] if text else [], np.int32)
+        for text in texts
+    ]
+    whole, aligned = _cut_words(list(numbers), a, b)
+    word, pair, times = links(aligned, len(piece_bytes(b)))
+    n_links = np.zeros(len(whole), np.int64)
+    np.add.at(n_links, word, times)
+    groups = np.bincount(aligned.group_text, minlength=len(whole))
+    of_word = np.stack([aligned.a.per_text, aligned.b.per_text, groups, n_links], axis=1)
+    written = np.array([*_written(aligned), ""], object)[:-1]
+
+    measures, digests = np.zeros((len(texts), len(_MEASURES)), np.int64), [""] * len(texts)
+    for i, own in enumerate(own_words):
+        if not len(own) or not whole[own].all():
+            own_words[i] = own[:0]
+            continue
+        measures[i] = of_word[own].sum(axis=0)
+        digests[i] = hashlib.sha256("".join(written[own].tolist())[:-1].encode()).hexdigest()
+    documents = pd.DataFrame(measures, columns=list(_MEASURES))
+    yield documents.assign(
+        key=pd.Series(keys, dtype=object), slot=np.arange(len(texts)), groups_sha256=digests, planes=None
+    )
+
+    slot = np.repeat(np.arange(len(texts)), [len(own) for own in own_words])
+    held, repeats = np.unique((slot << 32) + np.concatenate(own_words), return_counts=True)
+    member, link = spread(held & 0xFFFFFFFF, np.bincount(word, minlength=len(whole)))
+    found, times = add_equal((pair[link] << 16) + (held >> 32)[member], times[link] * repeats[member])
+    yield _postings(found & 0xFFFF, found >> 16, times, len(texts)).assign(key=None, groups_sha256=None)
 
 
 def _blocks(batches: Iterable[pd.DataFrame], most: int) -> Iterator[tuple[list, list]]:

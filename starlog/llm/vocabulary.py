@@ -16,11 +16,12 @@ import tiktoken
 # How texts are cut before byte pairs are merged; belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# White space as the pattern knows it. The pattern's engine gives up on about a million
-# characters of it in a row, so long runs are cut out beforehand.
-_LONG_SPACE = re.compile(
-    r"[\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}"
-)
+# White space as the pattern knows it.
+WHITE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+# The pattern's engine gives up on about a million characters of white space in a row, so
+# long runs are cut out beforehand.
+_LONG_SPACE = re.compile(f"[{WHITE}]{{10000,}}")
 
 # Bytes that byte-level vocabularies write as the character of the same number. The others
 # follow from character 256 on.
