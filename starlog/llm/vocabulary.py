@@ -7,7 +7,7 @@ import hashlib
 import json
 import os
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
 import sentencepiece
@@ -30,22 +30,26 @@ _PRINTED = (*range(33, 127), *range(161, 173), *range(174, 256))
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a rank file, with a name that changes whenever the ranks do."""
+    """The content of a rank file, with a name that changes whenever the ranks do.
+
+    The name alone tells vocabularies apart, so that looking one up takes no time.
+    """
 
     name: str
-    ranks: bytes
+    ranks: bytes = field(compare=False, repr=False)
 
 
 @dataclass(frozen=True)
 class Pieces:
-    """The content of a model file of word pieces."""
+    """The content of a model file of word pieces, with a name that changes with it."""
 
-    model: bytes
+    name: str
+    model: bytes = field(compare=False, repr=False)
 
 
-def _named(path: str, ranks: bytes) -> Vocabulary:
+def _name(path: str, content: bytes) -> str:
     stem = os.path.splitext(os.path.basename(path))[0]
-    return Vocabulary(f"{stem}-{hashlib.sha256(ranks).hexdigest()[:8]}", ranks)
+    return f"{stem}-{hashlib.sha256(content).hexdigest()[:8]}"
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -54,7 +58,8 @@ def read_vocabulary(path: str) -> Vocabulary:
     The content travels with the tasks, so executors need no copy of the file.
     """
     with open(path, "rb") as file:
-        return _named(path, file.read())
+        ranks = file.read()
+    return Vocabulary(_name(path, ranks), ranks)
 
 
 def read_byte_level_vocabulary(path: str) -> Vocabulary:
@@ -71,13 +76,15 @@ def read_byte_level_vocabulary(path: str) -> Vocabulary:
     lines = (
         base64.b64encode(bytes(byte_of[c] for c in token)) + b" %d" % number for number, token in tokens
     )
-    return _named(path, b"\n".join(lines))
+    ranks = b"\n".join(lines)
+    return Vocabulary(_name(path, ranks), ranks)
 
 
 def read_pieces(path: str) -> Pieces:
     """Read a model of word pieces on Spark's driver."""
     with open(path, "rb") as file:
-        return Pieces(file.read())
+        model = file.read()
+    return Pieces(_name(path, model), model)
 
 
 def default_vocabulary() -> Vocabulary:
