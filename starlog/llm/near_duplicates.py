@@ -8,8 +8,9 @@ sides; each shard finds its exact links with a tree of its own; and links that m
 across shards are merged until every group has one label. The sample only balances
 the shards: whatever it holds, no link is lost.
 
-Many near copies of one text lie so close together that no vantage point parts them.
-A shard that stays too large for one task is therefore dealt out again, by variants:
+A shard that is still too large for one task is dealt again by a fresh tree, as often as
+that makes it smaller. Many near copies of one text lie so close together that no vantage
+point parts them. Only such a shard is dealt out by variants instead:
 each fingerprint goes to all values within half the allowed bits of it, where it meets
 every fingerprint it is linked to, in groups of bounded size.
 """
@@ -17,6 +18,7 @@ every fingerprint it is linked to, in groups of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -36,6 +38,12 @@ MAX_BITS = 2
 SAMPLE = 16_384
 SHARD_SIZE = 8_192
 
+# A crowded shard that kept most of the fingerprints it was cut from is no longer divided.
+_STUCK = "size > 0.8 * origin"
+
+# Odd factor that numbers the parts of a shard.
+_MIX = np.int64(6_364_136_223_846_793_005)
+
 _SEED = 42
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -109,35 +117,56 @@ def links_by_variants(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     )
 
 
-def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b), a > b, that connect the same distinct fingerprints as all pairs
-    within ``max_bits`` do. Linear in the number of fingerprints."""
-    sample = prints.orderBy(F.xxhash64("print")).limit(SAMPLE).toPandas()["print"]
-    total = prints.count()
-    leaf_size = max(1, len(sample) * SHARD_SIZE // max(total, 1))
-    tree = grow(sample.to_numpy(np.int64).view(np.uint64), max_bits, leaf_size, depth=12)
+def _deal(rows: DataFrame, largest: int, max_bits: int) -> DataFrame:
+    """Divide the shards of ``rows`` (shard, print, room) by one tree, grown from a sample.
+
+    The tree has so many leaves that they would cut the largest shard to size. ``room`` is
+    kept: the size of the shard that a fingerprint comes from.
+    """
+    first = rows.select("print").orderBy(F.xxhash64("print")).limit(SAMPLE).toPandas()["print"]
+    sample = np.unique(first.to_numpy(np.int64))
+    leaf_size = max(1, len(sample) * SHARD_SIZE // largest)
+    tree = grow(sample.view(np.uint64), max_bits, leaf_size, depth=12)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            points = batch["print"].to_numpy(np.int64)
+            points, shard = batch["print"].to_numpy(np.int64), batch["shard"].to_numpy(np.int64)
             everywhere = np.arange(len(points))
-            for shard, at in leaves(tree, points.view(np.uint64), everywhere, max_bits):
-                yield pd.DataFrame({"shard": shard, "print": points[at]})
+            for leaf, at in leaves(tree, points.view(np.uint64), everywhere, max_bits):
+                # Shards that get the same number by chance are merely searched together.
+                own = shard[at] * _MIX + leaf
+                yield pd.DataFrame({"shard": own, "print": points[at], "room": batch["room"].to_numpy()[at]})
+
+    return rows.mapInPandas(deal, "shard long, print long, room long")
+
+
+def linked_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links (a, b), a > b, that connect the same distinct fingerprints as all pairs
+    within ``max_bits`` do."""
 
     def link(shard: pd.DataFrame) -> pd.DataFrame:
         points = np.sort(shard["print"].to_numpy(np.int64))
         first = points[components(points.view(np.uint64), max_bits)]
         return pd.DataFrame({"a": points, "b": first})[points != first]
 
-    dealt = store(prints.mapInPandas(deal, "shard long, print long"), "dealt")
-    sizes = dealt.groupBy("shard").count().where(F.col("count") > 2 * SHARD_SIZE)
-    crowded = [row["shard"] for row in sizes.collect()]
-    is_crowded = F.col("shard").isin(crowded)
-    links = dealt.where(~is_crowded).groupBy("shard").applyInPandas(link, "a long, b long")
-    if not crowded:
-        return links
-    close = dealt.where(is_crowded).select("print").distinct()
-    return links.unionByName(links_by_variants(close, max_bits))
+    largest = prints.count()
+    waiting = prints.select(F.lit(0).cast("long").alias("shard"), "print", F.lit(largest).alias("room"))
+    found = []
+    while largest:
+        dealt = store(_deal(waiting, largest, max_bits), "dealt")
+        sizes = dealt.groupBy("shard").agg(F.count(F.lit(1)).alias("size"), F.max("room").alias("origin"))
+        crowded = store(sizes.where(F.col("size") > 2 * SHARD_SIZE), "crowded")
+        largest = crowded.where(f"NOT ({_STUCK})").agg(F.max("size")).first()[0]
+        fitting = dealt
+        if not crowded.isEmpty():
+            fitting = dealt.join(crowded, "shard", "left_anti")
+            close = dealt.join(crowded.where(_STUCK), "shard", "left_semi").select("print").distinct()
+            found.append(links_by_variants(close, max_bits))
+            waiting = dealt.join(crowded.where(f"NOT ({_STUCK})"), "shard").select(
+                "shard", "print", F.col("size").alias("room")
+            )
+        found.append(fitting.groupBy("shard").applyInPandas(link, "a long, b long"))
+    return reduce(DataFrame.unionByName, found, prints.sparkSession.createDataFrame([], "a long, b long"))
 
 
 def merge_links(links: DataFrame) -> DataFrame:
@@ -218,6 +247,6 @@ def drop_near_duplicates(
     hashed = docs.withColumn(row_hash, F.xxhash64(F.col(key), F.col(text)))
     return (
         hashed.join(kept, row_hash, "left_semi")
-        .dropDuplicates([row_hash])
+        .dropDuplicates([row_hash, key, text])
         .drop(row_hash)
     )

@@ -6,12 +6,16 @@ on neighbouring diagonals (position in the text minus position in the passage).
 shared q-grams are counted in overlapping bands of diagonals, and only bands that
 reach the bound are aligned. Passages shorter than q characters have no q-gram and are
 looked up whole.
+
+A run of one blank or sign counts as a single one, so that indentation and drawn lines
+look alike nowhere. Q-grams found in many passages say little but cost much: where enough
+others remain, only those are counted. With r of them, at least r - k * q stay shared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -23,6 +27,9 @@ EDIT_RATE = 0.08
 # Texts are searched in stretches of about this many characters.
 _STRETCH = 1 << 17
 
+# Q-grams that occur more often than this in the passages are common.
+_COMMON = 16
+
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SLOT_BITS = 21
 
@@ -32,6 +39,7 @@ _EDIT = 1 << 40
 _FOLDED = np.arange(128, dtype=np.uint32)
 _FOLDED[65:91] += 32
 _FOLDED[9:14] = 32
+_SIGN = np.array([not chr(code).isalnum() for code in range(128)])
 
 
 def characters(text: str) -> np.ndarray:
@@ -43,6 +51,13 @@ def characters(text: str) -> np.ndarray:
     return np.where(codes < 128, _FOLDED[codes & 127], codes)
 
 
+def single(codes: np.ndarray) -> np.ndarray:
+    """Positions of the characters that remain when ASCII signs and blanks repeated in a row
+    count once."""
+    again = (codes[1:] == codes[:-1]) & (codes[1:] < 128) & _SIGN[codes[1:] & 127]
+    return np.flatnonzero(np.append(True, ~again)[: len(codes)])
+
+
 def _qgrams(codes: np.ndarray, q: int = Q) -> np.ndarray:
     """A hash of the q characters from each position on.
 
@@ -86,21 +101,27 @@ class Match:
 class PassageIndex:
     """The q-grams of a set of passages, ready to search texts for them.
 
-    Passages shorter than ``Q`` characters are found verbatim only, also within words.
+    Passages shorter than ``Q`` characters are found verbatim only, also within words. A run
+    of one sign or blank matches a run of any length.
     """
 
     def __init__(self, passages: Iterable[str]):
-        self.passages = [characters(p) for p in passages]
+        folded = [characters(p) for p in passages]
+        self.passages = [codes[single(codes)] for codes in folded]
         length = np.array([len(p) for p in self.passages], dtype=np.int64)
         self.budget = np.clip((length - Q) // Q, 0, (length * EDIT_RATE).astype(np.int64))
-        self.needed = np.maximum(length - Q + 1 - self.budget * Q, 1)
         grams = [_qgrams(p) for p in self.passages]
         found = np.concatenate([*grams, np.empty(0, np.uint64)])
-        order = np.argsort(found, kind="stable")
-        self.grams = found[order]
-        counts = [len(g) for g in grams]
-        self.owner = np.repeat(np.arange(len(grams)), counts)[order]
-        self.offset = np.concatenate([*(np.arange(n) for n in counts), np.empty(0, np.int64)])[order]
+        counts = np.array([len(g) for g in grams], np.int64)
+        owner = np.repeat(np.arange(len(grams)), counts)
+        offset = np.concatenate([*(np.arange(n) for n in counts), np.empty(0, np.int64)])
+        _, same, occurrences = np.unique(found, return_inverse=True, return_counts=True)
+        rare = occurrences[same] <= _COMMON
+        enough = np.bincount(owner[rare], minlength=len(grams)) - self.budget * Q
+        counted = rare | (enough < 1)[owner]
+        self.needed = np.where(enough < 1, np.maximum(counts - self.budget * Q, 1), enough)
+        order = np.flatnonzero(counted)[np.argsort(found[counted], kind="stable")]
+        self.grams, self.owner, self.offset = found[order], owner[order], offset[order]
         self.slots = np.zeros(1 << _SLOT_BITS, bool)
         self.slots[_slot(self.grams)] = True
         # Short passages by length and hash.
@@ -114,15 +135,27 @@ class PassageIndex:
         """The closest match of every passage in each text that has any, with the
         text's number."""
         stretch: list[np.ndarray] = []
+        places: list[np.ndarray] = []
         first = size = 0
+
+        def found() -> Iterator[tuple[int, list[Match]]]:
+            for at, matches in self._search_stretch(stretch):
+                place = places[at]
+                yield (
+                    first + at,
+                    [replace(m, start=int(place[m.start]), end=int(place[m.end])) for m in matches],
+                )
+
         for number, text in enumerate(texts):
             codes = characters(text or "")
-            stretch.append(codes)
+            kept = single(codes)
+            stretch.append(codes[kept])
+            places.append(np.append(kept, len(codes)))
             size += len(codes)
             if size >= _STRETCH:
-                yield from self._search_stretch(first, stretch)
-                first, size, stretch = number + 1, 0, []
-        yield from self._search_stretch(first, stretch)
+                yield from found()
+                first, size, stretch, places = number + 1, 0, [], []
+        yield from found()
 
     def _shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Passage and diagonal of every q-gram that the characters share with one."""
@@ -151,9 +184,7 @@ class PassageIndex:
                 for p in passages[int(grams[at[i]])]:
                     yield int(number[i]), p, int(at[i])
 
-    def _search_stretch(
-        self, first: int, texts: list[np.ndarray]
-    ) -> Iterator[tuple[int, list[Match]]]:
+    def _search_stretch(self, texts: list[np.ndarray]) -> Iterator[tuple[int, list[Match]]]:
         if not self.passages or not any(len(t) for t in texts):
             return
         codes = np.concatenate(texts)
@@ -185,7 +216,7 @@ class PassageIndex:
             best.setdefault(number, {})[p] = Match(p, start, start + len(self.passages[p]), 0)
         for number in sorted(best):
             if best[number]:
-                yield first + number, list(best[number].values())
+                yield number, list(best[number].values())
 
     def _align(self, p: int, text: np.ndarray, low: int, high: int) -> Match | None:
         """The best alignment of passage ``p`` that stays on diagonals near ``low`` to

@@ -54,15 +54,29 @@ def _is_account(found: Column) -> Column:
     return F.aggregate(F.split(moved, ""), F.lit(0), step) == 1
 
 
+def _account_in(found: Column) -> Column:
+    """The longest valid number at the start of the match, which may go on into the words
+    behind it; null if there is none."""
+    groups = F.split(found, " ")
+    starts = F.transform(
+        F.sequence(F.size(groups), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(groups, 1, n), " ")
+    )
+    return F.get(F.filter(starts, lambda s: (F.length(s) >= 15) & _is_account(s)), 0)
+
+
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data: how it looks, what confirms and what announces it."""
+    """One kind of personal data: how it looks, what confirms and what announces it.
+
+    ``within`` cuts the actual data out of a match, from its start on.
+    """
 
     name: str
     pattern: str
     confirm: Callable[[Column], Column]
     score: float
     context: str
+    within: Callable[[Column], Column] | None = None
 
 
 # Repeats are possessive and runs are entered only at their start or where the last
@@ -94,9 +108,10 @@ KINDS = (
     Kind(
         "account",
         r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-        _is_account,
+        lambda found: _account_in(found).isNotNull(),
         0.6,
         "iban|account|bank",
+        _account_in,
     ),
     Kind(
         "social",
@@ -169,7 +184,19 @@ def _spans_of(text: Column, kind: Kind) -> Column:
     none = F.array().cast(
         "array<struct<kind:string,start:bigint,end:bigint,found:string,score:double>>"
     )
-    return let(
+    def shorten(s: Column) -> Column:
+        return let(
+            kind.within(s["found"]),
+            lambda found: F.struct(
+                s["kind"].alias("kind"),
+                s["start"].alias("start"),
+                (s["start"] + F.length(found)).alias("end"),
+                found.alias("found"),
+                s["score"].alias("score"),
+            ),
+        )
+
+    reported = let(
         regex_spans(text, kind.pattern),
         lambda spans: F.when(
             F.exists(spans, lambda s: kind.confirm(s["found"])),
@@ -178,6 +205,7 @@ def _spans_of(text: Column, kind: Kind) -> Column:
             ),
         ).otherwise(none),
     )
+    return F.transform(reported, shorten) if kind.within else reported
 
 
 def personal_data_spans(text: Column) -> Column:

@@ -18,6 +18,9 @@ from starlog.llm.text import NOT_SPACE, let, whole, words
 # Words repeated within a text count when a window of this many words recurs.
 WINDOW = 8
 
+# Rules of this script hold for texts in which at least half of the words are written in it.
+LATIN = "latin"
+
 # Very common words of English, German, French and Spanish.
 STOP_WORDS = (
     "the of and to in is that it was for on are as with be at by this have from "
@@ -29,18 +32,20 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """The measure may not lie under ``least`` or over ``most``; None is no bound."""
+    """The measure may not lie under ``least`` or over ``most``; None is no bound. A rule with
+    a ``script`` holds for texts in that script only."""
 
     measure: str
     least: float | None = None
     most: float | None = None
+    script: str | None = None
 
 
 RULES = (
     Rule("n_words", least=20),
     Rule("mean_word_length", least=2, most=15),
     Rule("symbol_ratio", most=0.1),
-    Rule("stop_word_ratio", least=0.04),
+    Rule("stop_word_ratio", least=0.04, script=LATIN),
     Rule("shout_ratio", most=0.3),
     Rule("echo_ratio", most=0.2),
     Rule("dup_line_ratio", most=0.5),
@@ -88,6 +93,17 @@ def _repeated_words(text_words: Column) -> Column:
     )
 
 
+def _is_shouted(word: Column) -> Column:
+    """No small letters. Words of scripts without capitals are never shouted."""
+    return (word == F.upper(word)) & ((word != F.lower(word)) | (word < "\u0080"))
+
+
+def _is_latin(word: Column) -> Column:
+    """Whether the first character is an ASCII letter or one of the Latin ones after them."""
+    first = F.lower(F.substring(word, 1, 1))
+    return first.between("a", "z") | first.between("\u00df", "\u024f")
+
+
 def _all_differ(values: Column) -> Column:
     return F.size(F.array_distinct(values)) == F.size(values)
 
@@ -97,8 +113,9 @@ def text_measures(text: Column) -> Column:
 
     n_words; word_chars, the code points in words; n_symbols; n_dup_lines, lines with
     a word that equal an earlier line; n_repeat_words, words in 8-word windows that
-    occur twice or more; n_stop_words; n_shouts, words without a lower-case letter;
-    n_echoes, words equal to the word before; n_lines.
+    occur twice or more; n_stop_words; n_shouts, words with capitals but without
+    small letters, and ASCII ones without any letter; n_echoes, words equal to the word before;
+    n_lines; n_latin, words that begin with a Latin letter.
     """
 
     def over(text_words: Column) -> Column:
@@ -112,11 +129,12 @@ def text_measures(text: Column) -> Column:
             .alias("n_dup_lines"),
             _repeated_words(text_words).cast("long").alias("n_repeat_words"),
             F.size(F.filter(text_words, lambda w: w.isin(STOP_WORDS))).alias("n_stop_words"),
-            F.size(F.filter(text_words, lambda w: w == F.upper(w))).alias("n_shouts"),
+            F.size(F.filter(text_words, _is_shouted)).alias("n_shouts"),
             F.size(F.filter(text_words, lambda w, i: w == F.get(text_words, i - 1))).alias(
                 "n_echoes"
             ),
             F.size(F.split(whole(text), "\n")).alias("n_lines"),
+            F.size(F.filter(text_words, _is_latin)).alias("n_latin"),
         )
 
     return let(words(text), over)
@@ -151,6 +169,8 @@ def broken_rules(measures: Column, rules: Iterable[Rule] = RULES) -> Column:
             outside = outside | (value < rule.least)
         if rule.most is not None:
             outside = outside | (value > rule.most)
+        if rule.script == LATIN:
+            outside = outside & (2 * measures["n_latin"] >= measures["n_words"])
         broken.append(F.when(outside, F.lit(rule.measure)))
     return F.array_compact(F.array(*broken))
 

@@ -43,13 +43,14 @@ ALPHABETS = (
     ),
 )
 
-# Two or more words joined as in paths and identifiers: by separators or by capitals.
-# Random letters hardly ever keep to its rules on capitals, or go without five
-# consonants in a row.
-_WORD = "(?:[A-Z]?[a-z]++|[A-Z]++(?![a-z]))"
+# Two or more words joined as in paths and identifiers: by separators or by capitals. A word
+# may end in a short number, and numbers such as years may stand between separators. Random
+# letters hardly ever keep to its rules on capitals, or go without five consonants in a row.
+_WORD = "(?:[A-Z]?[a-z]++|[A-Z]++(?![a-z]))[0-9]{0,2}+(?![0-9])"
 _IDENTIFIER = (
     "^(?!(?i:.*[b-df-hj-np-tv-xz]{5}))"
-    f"[/_-]*+{_WORD}(?:[/_-]++{_WORD}|[A-Z][a-z]{{2,}}+)++[/_-]*+$"
+    f"[/_-]*+{_WORD}(?:[/_-]++(?:{_WORD}|[0-9]{{1,4}}+(?![0-9A-Za-z]))"
+    "|[A-Z][a-z]{2,}+[0-9]{0,2}+)++[/_-]*+$"
 )
 
 # Strings that look random but are no secrets: placeholders, plain numbers, UUIDs, names.

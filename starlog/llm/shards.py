@@ -22,8 +22,7 @@ from starlog.llm.text import whole
 # Bytes that storing a document costs beside its text.
 ROW_OVERHEAD = 16
 
-# A cut through a group of equal texts moves to the group's nearer edge when the
-# group is smaller than this share of a shard. Larger groups are divided.
+# How far a cut may move to fall between different texts, as a share of a shard.
 MOVABLE = 0.01
 
 
@@ -124,8 +123,10 @@ def _find_cuts(placed: DataFrame, shards: int) -> Cuts:
         if shard in starts:
             start = starts[shard]
             group = groups[start[0]]
-            if group["end"] - group["begin"] <= MOVABLE * total / shards:
-                nearer_end = 2 * shard * total > (group["begin"] + group["end"]) * shards
+            cut = shard * total / shards
+            nearer_end = cut - group["begin"] > group["end"] - cut
+            edge = group["end"] if nearer_end else group["begin"]
+            if abs(edge - cut) <= MOVABLE * total / shards:
                 start = (start[0] + nearer_end, None)
             cuts.append(start)
         elif cuts:
@@ -141,7 +142,9 @@ def assign_shards(
     Returns the key column, size (bytes), text_crc32 (checksum of the UTF-8 text),
     shard (0 to ``shards`` - 1) and slot (from 0 without gaps). Shards hold nearly
     equal bytes, as far as single documents allow; with fewer documents than shards
-    some stay empty. Null texts count as empty. Rows equal in id and text share a
+    some stay empty. Equal texts stand together. A cut that would part them moves to the
+    nearer edge of their group if that is at most ``MOVABLE`` of a shard away; otherwise
+    it parts them, whatever the size of the group. Null texts count as empty. Rows equal in id and text share a
     shard and get their slots in any order. Other columns are ignored.
     """
     placed = store(_placed(docs, key, text), "document-places")

@@ -59,7 +59,9 @@ class TokenLedger:
         neither change nothing. Null sources and languages are groups of their own.
         Other columns are ignored.
 
-        The batch's totals are written as one file, which appears whole or not at all.
+        The batch's totals are written as one file, which appears whole or not at all. It
+        holds a row without a group and without counts, so that a batch without changes
+        counts as committed too.
         Should two runs commit the same batch at once, only the first by name counts.
         """
         if self._stored().where(F.col("batch") == batch).limit(1).count():
@@ -69,7 +71,8 @@ class TokenLedger:
             F.sum(new.isNotNull().cast("long") - old.isNotNull().cast("long")).alias("documents"),
             F.sum(F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))).alias("tokens"),
         )
-        totals.select(
+        mark = self.spark.createDataFrame([(0, 0)], "documents long, tokens long")
+        totals.unionByName(mark, allowMissingColumns=True).select(
             "*", F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt")
         ).repartition(1).write.mode("append").parquet(self.path)
         return True

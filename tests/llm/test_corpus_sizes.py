@@ -69,3 +69,23 @@ def test_mixture_comes_near_its_targets(spark):
 def test_stated_weights_leave_out_other_sources(spark, docs):
     weights = spark.createDataFrame([("s0", 1.0), ("s1", 1.0)], "source string, weight double")
     assert {r["source"] for r in mix_documents(docs, weights).select("source").distinct().collect()} == {"s0", "s1"}
+
+
+def test_cuts_lie_at_equal_distances_or_at_the_edge_of_equal_texts(docs):
+    """The same line of bytes, cut in plain Python from the assigned order."""
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    line = sorted(assign_shards(docs, 8).collect(), key=lambda r: (r["shard"], r["slot"]))
+    total = sum(r["size"] for r in line)
+    at, cuts, edges = 0, [], [0]
+    for before, row in zip([None, *line], line, strict=False):
+        if before and before["shard"] != row["shard"]:
+            cuts.append(at)
+        if before and texts[before["doc_id"]] != texts[row["doc_id"]]:
+            edges.append(at)
+        at += row["size"]
+    largest = max(r["size"] for r in line)
+    for number, cut in enumerate(cuts, 1):
+        wanted = number * total / 8
+        near = min(edges, key=lambda e: abs(e - wanted))
+        assert abs(cut - wanted) <= max(largest, 0.01 * total / 8)
+        assert cut in edges or abs(near - wanted) > 0.01 * total / 8 - largest

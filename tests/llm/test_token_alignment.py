@@ -28,7 +28,7 @@ TEXTS = {
     1: "The quick brown fox.", 2: "the the the the", 3: None, 4: "", 5: "  two  blanks \n",
     6: "<|endoftext|> </s> <s>", 7: "naïve café, Größe", 8: "Привет мир", 9: "東京と大阪 \U0001f600\U0001f600",
     10: "x" * 5_000, 11: "a▁b", 12: "The quick brown fox.", 13: " " * 50_000 + "end", 14: "\x00\x01",
-}
+}
 
 
 def _groups(a: list[int], b: list[int], a_bytes: list[bytes], b_bytes: list[bytes]) -> list[tuple[list, list]]:
@@ -70,7 +70,7 @@ def _expected(texts: dict) -> dict[int, tuple]:
             sum(len(g[0]) for g in groups[key]), sum(len(g[1]) for g in groups[key]), len(groups[key]),
             sum(own.values()), sum(n for p, n in own.items() if held[p] == highest[p[0]]),
             sum(n * held[p] for p, n in own.items()), hashlib.sha256(written.encode()).hexdigest() if written else "",
-        )
+        )
     return result
 
 

@@ -33,7 +33,7 @@ def odd_rows(width: int = 16) -> list[tuple]:
         (900, None, 1), (901, [None, *one[1:]], 1), (902, [NAN, *one[1:]], 1), (903, [INF, *one[1:]], 1),
         (904, [0.0] * width, 1), (905, [], 1), (906, one, None), (None, one, 0), (907, one, 0), (907, one, 0),
         (908, [2.0, 2.0], 0), (909, [1.0, 1.0], 0), (910, [3e38] * width, 0),
-    ]
+    ]
 
 
 def with_clashing_names(df: DataFrame) -> DataFrame:
