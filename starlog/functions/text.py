@@ -25,7 +25,10 @@ def normalize_key(text: str | None) -> str | None:
 
 @pandas_udf(StringType())
 def _normalize_batch(values: pd.Series) -> pd.Series:
-    return values.map(normalize_key, na_action="ignore")
+    # The same text often repeats within a batch; it is normalized once.
+    codes, texts = pd.factorize(values)
+    keys = [*map(normalize_key, texts), None]
+    return pd.Series([keys[code] for code in codes], dtype=object)
 
 
 def normalized(col: Column | str) -> Column:

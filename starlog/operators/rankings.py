@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlog.functions.labels import split_tokens
-from starlog.operators.dimension import ITEM, rated_titles, row_counts
+from starlog.operators.dimension import ITEM, rated_titles
 
 
 def most_rated(
@@ -31,7 +31,8 @@ def most_rated(
 
     Ties go to the lower movie_id. The ranking needs only the rating counts, so
     it runs first. Its k rows then name the titles whose links, tags and genome
-    scores are read, as a filter that reaches the scans. ``facts`` (see
+    scores are read, as a filter that reaches the scans, and counted together
+    with one shuffle. ``facts`` (see
     rating_facts) may stand in for ``ratings``.
     """
     order = [F.col("n_ratings").desc(), F.col(ITEM).asc()]
@@ -39,12 +40,19 @@ def most_rated(
     rows = ranked.collect()
     top = movies.sparkSession.createDataFrame(rows, ranked.schema)
     chosen = F.col(ITEM).isin([row[ITEM] for row in rows])
-    out = (
-        top.join(links.where(chosen).select(ITEM, "imdb_id"), ITEM, "left")
-        .join(row_counts(tags.where(chosen), "n_tags"), ITEM, "left")
-        .join(row_counts(genome_scores.where(chosen), "n_genome"), ITEM, "left")
+    sides = {"imdb_id": links, "n_tags": tags, "n_genome": genome_scores}
+    found = None
+    for side, df in sides.items():
+        own = df.where(chosen).select(
+            ITEM,
+            F.col("imdb_id") if side == "imdb_id" else F.lit(None).cast("string").alias("imdb_id"),
+            *(F.lit(int(name == side)).alias(name) for name in ("n_tags", "n_genome")),
+        )
+        found = own if found is None else found.unionByName(own)
+    details = found.groupBy(ITEM).agg(
+        F.max("imdb_id").alias("imdb_id"), F.sum("n_tags").alias("n_tags"), F.sum("n_genome").alias("n_genome")
     )
-    return out.select(
+    return top.join(details, ITEM, "left").select(
         ITEM,
         "title",
         "genres",
@@ -53,7 +61,7 @@ def most_rated(
         "avg_rating",
         F.coalesce("n_tags", F.lit(0)).cast("long").alias("n_tags"),
         F.coalesce("n_genome", F.lit(0)).cast("long").alias("n_genome"),
-    ).orderBy(*order)
+    ).orderBy(*order).limit(k)
 
 
 def most_rated_from_dim(dim: DataFrame, k: int = 20) -> DataFrame:

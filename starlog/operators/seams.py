@@ -66,9 +66,10 @@ def seam_edges(
 
 
 def _rating_text():
-    """The distinct non-NULL ratings, one decimal each, sorted as text."""
-    v = F.col("rating")
-    return F.array_sort(F.collect_set(F.when(v.isNotNull(), F.format_string("%.1f", v))))
+    """The distinct non-NULL ratings in full, sorted as text."""
+    plain = F.col("rating").try_cast("decimal(38, 18)").cast("string")
+    trimmed = F.regexp_replace(plain, r"(\.[0-9]+?)0+$", "$1")
+    return F.array_sort(F.collect_set(F.coalesce(trimmed, F.col("rating").cast("string"))))
 
 
 def era_profile(
@@ -80,8 +81,9 @@ def era_profile(
 ) -> DataFrame:
     """One row: the era's rows, users and its distinct ratings as sorted text.
 
-    The ratings are written with one decimal ('3.0'), sorted as text and
-    joined with commas; NULL when the era has no valued row.
+    The ratings are written unrounded, in plain notation with at least one
+    decimal ('3.0', '3.25'), sorted as text and joined with commas; NULL when
+    the era has no valued row.
 
     For an era open on one side, ``counts`` (rating, era, n per value and
     era, the era named as in ``counts``) and ``spans`` (user_id, _first, _last; see user_spans) stand in for
@@ -579,7 +581,7 @@ FROM ratings
 
 ERA_PROFILE_SQL = f"""
 SELECT count(*) AS n, count(DISTINCT user_id) AS users,
-       string_agg(DISTINCT printf('%.1f', rating), ',' ORDER BY printf('%.1f', rating)) AS rating_values
+       string_agg(DISTINCT CAST(rating AS VARCHAR), ',' ORDER BY CAST(rating AS VARCHAR)) AS rating_values
 FROM ratings WHERE {_TS} < TIMESTAMP '1997-08-01 00:00:00'
 """
 

@@ -29,14 +29,14 @@ def genome_top_tags(genome_scores: DataFrame, genome_tags: DataFrame, k: int = 3
     """The k most relevant vocabulary tags of each scored title.
 
     Ranks within a title (at most one row per vocabulary tag, so every window
-    partition is small); the fixed-size vocabulary is broadcast for the text.
+    partition is small).
     """
     order = [F.col("relevance").desc(), F.col("tag_id").asc()]
     ranked = genome_scores.withColumn(
         "rank", F.row_number().over(Window.partitionBy(ITEM).orderBy(*order))
     ).where(F.col("rank") <= F.lit(k))
     vocab = genome_tags.select("tag_id", "tag")
-    return ranked.join(F.broadcast(vocab), "tag_id", "left").select(
+    return ranked.join(vocab, "tag_id", "left").select(
         ITEM, F.col("rank").cast("int").alias("rank"), "tag_id", "tag", "relevance"
     )
 
@@ -59,7 +59,7 @@ def tag_vocabulary_match(
         tags.select(ITEM, normalized("tag").alias("norm_tag"))
         .where(F.col("norm_tag").isNotNull() & (F.col("norm_tag") != ""))
         .distinct()
-        .join(F.broadcast(vocab), F.col("norm_tag") == F.col("vocab_tag"))
+        .join(vocab, F.col("norm_tag") == F.col("vocab_tag"))
         .select(ITEM, "tag_id", F.lit(True).alias("_written"))
     )
     flagged = genome_scores.join(written, [ITEM, "tag_id"], "left")
@@ -70,7 +70,7 @@ def tag_vocabulary_match(
         F.count(F.when(~w, F.lit(1))).alias("other_titles"),
         F.avg(F.when(~w, F.col("relevance"))).alias("other_mean_relevance"),
     )
-    return per_tag.join(F.broadcast(vocab), "tag_id", "left").select(
+    return per_tag.join(vocab, "tag_id", "left").select(
         "tag_id",
         F.col("vocab_tag").alias("tag"),
         "tagged_titles",

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from starlog.operators import analysis, contracts, rankings
-from starlog.operators.dimension import movie_dim
+from starlog.operators import analysis, contracts, rankings, seams
+from starlog.operators.dimension import movie_dim, rounded_mean
+from starlog.plans.shared import value_month_counts
 from tests.helpers import genome_df, links_df, movies_df, ratings_df, sorted_rows, tags_df
 
 T = "2005-01-01 00:00:00"
@@ -111,3 +112,33 @@ def test_era_shift_by_band(spark):
         (4.5, 1, 3.5, 4.5, 0.5, 1.5),
     ]
     assert sorted_rows(analysis.band_gradient(log, min_n=2)) == [(2.0, 1.0, None), (4.5, -1.0, True)]
+
+
+def test_era_profile_writes_values_in_full(spark):
+    old, new = "1996-05-01 00:00:00", "1999-01-01 00:00:00"
+    rows = [(1, 1, 3.25, old), (2, 1, 3.0, old), (2, 2, 3.0, old), (3, 1, None, old), (3, 2, 4.5, new)]
+    ratings = ratings_df(spark, rows)
+    assert sorted_rows(seams.era_profile(ratings)) == [(4, 3, "3.0,3.25")]
+    shared = seams.era_profile(ratings, counts=value_month_counts(ratings), spans=seams.user_spans(ratings))
+    assert sorted_rows(shared) == [(4, 3, "3.0,3.25")]
+    assert sorted_rows(seams.era_profile(ratings.where("rated_epoch < 0"))) == [(0, 0, None)]
+
+
+def test_exact_ties_of_a_mean_go_up(spark):
+    """242.5 over 100 is exactly 2.425; -242.5 over 100 goes away from zero too."""
+    rows = [(242.5, 100), (-242.5, 100), (242.4, 100), (1.0, 3), (None, 0)]
+    sums = spark.createDataFrame(rows, "sum_rating double, n_valued long")
+    assert [r[0] for r in sums.select(rounded_mean()).collect()] == [2.43, -2.43, 2.42, 0.33, None]
+
+
+def test_means_per_era_of_chosen_titles(spark):
+    """Titles 1 and 3 share their text and are taken together; title 9 is not chosen."""
+    movies = movies_df(spark, [(1, "A", "X"), (2, "B", "X"), (3, "A", "X"), (9, "C", "X")])
+    rows = [
+        (1, 1, 3.0, "1996-01-01 00:00:00"), (1, 3, 4.0, "1997-07-31 23:59:59"),
+        (1, 1, 1.0, "1997-08-15 00:00:00"), (2, 1, 5.0, "2003-02-18 00:00:00"),
+        (3, 1, 4.5, "2003-02-18 00:00:01"), (4, 1, None, "2010-01-01 00:00:00"),
+        (1, 2, 2.0, "1998-01-01 00:00:00"), (1, 9, 2.0, "1998-01-01 00:00:00"),
+    ]
+    got = analysis.item_era_means(ratings_df(spark, rows), movies, ids=(1, 2, 3))
+    assert sorted_rows(got) == [("A", 3.5, 5.0, 4.5), ("B", None, 2.0, None)]

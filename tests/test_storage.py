@@ -183,3 +183,18 @@ def test_audit_run_resumes(spark):
     assert again == first
     assert os.path.getmtime(marker) == stamp
     assert os.path.exists(os.path.join(out, "results", "most_rated", "_SUCCESS"))
+
+
+def test_a_folder_of_text_files_is_read_by_several_tasks(spark, tmp_path):
+    """Titles with line ends inside quotes stay whole, and every file has a task of its own."""
+    for part in range(4):
+        lines = "".join(f'{10 * part + i},"One,\n""two"" {i}",Drama\n' for i in range(5))
+        (tmp_path / f"part-{part}.csv").write_text("movieId,title,genres\n" + lines, encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        rows = csv_io.csv_scan(spark, str(tmp_path), "movies").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {r["title"] for r in rows} == {f'One,\n"two" {i}' for i in range(5)}
+    assert len(rows) == 20 and len({r["task"] for r in rows}) == 4
