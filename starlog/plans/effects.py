@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starlog.functions.buckets import activity_bucket
 from starlog.operators.dimension import ITEM
-from starlog.operators.quality import HALF_STAR_SCALE
+from starlog.operators.quality import on_scale
 from starlog.sources.store import read_stored, stored_path, table_sink
 
 RATER = "user_id"
@@ -43,11 +43,6 @@ class Effects:
     raters: DataFrame
 
 
-def on_scale(ratings: DataFrame) -> DataFrame:
-    """The rows with a half-star value from 0.5 to 5.0."""
-    return ratings.where(F.col("rating").isin(*HALF_STAR_SCALE))
-
-
 def _stored(df: DataFrame, target: str, name: str) -> DataFrame:
     return read_stored(df.sparkSession, table_sink(df, stored_path(target, name)))
 

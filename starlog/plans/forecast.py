@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlog.operators.dimension import ITEM
-from starlog.plans.effects import RATER, Effects, fit_effects, on_scale
+from starlog.operators.quality import on_scale
+from starlog.plans.effects import RATER, Effects, fit_effects
 from starlog.sources.store import read_stored, stored_path, table_sink
 
 KEY = [RATER, ITEM]

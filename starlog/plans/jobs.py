@@ -19,7 +19,10 @@ from starlog.operators import (
     analysis,
     approx,
     contracts,
+    fairness,
+    features,
     idle,
+    movement,
     rankings,
     seams,
     sweeps,
@@ -28,8 +31,10 @@ from starlog.operators import (
 )
 from starlog.operators.dimension import movie_dim as build_movie_dim
 from starlog.operators.dimension import rated_titles
+from starlog.operators.quality import on_scale
 from starlog.plans import effects, forecast
 from starlog.plans.ready_log import build_ready_log
+from starlog.plans.release import build_release
 from starlog.session import run_folder
 from starlog.sources import ingest, store
 from starlog.sources.tables import Tables
@@ -450,17 +455,64 @@ def rerating_drift(spark, root):
 
 def title_quality_adjusted(spark, root):
     """Every title's score as average raters would give it."""
-    ratings = effects.on_scale(_t(spark, root).ratings)
+    ratings = on_scale(_t(spark, root).ratings)
     return effects.title_quality(effects.fit_effects(ratings, run_folder(spark, "effects")))
 
 
 def harshness_mechanism(spark, root):
     """Whether heavy raters pick weaker titles or judge the same ones more harshly."""
     ratings = _t(spark, root).ratings
-    fitted = effects.fit_effects(effects.on_scale(ratings), run_folder(spark, "effects"))
+    fitted = effects.fit_effects(on_scale(ratings), run_folder(spark, "effects"))
     return effects.harshness(fitted, ratings)
 
 
 def next_rating_forecast(spark, root):
     """Each rater's latest rating beside its forecast from all earlier ones."""
     return forecast.next_rating_forecast(_t(spark, root).ratings, run_folder(spark, "forecast"))
+
+
+# Movement and fairness
+
+
+def account_flow(spark, root):
+    """How many accounts and ratings come, stay, return and go each month."""
+    return movement.account_flow(_t(spark, root).ratings)
+
+
+def rating_trend_drivers(spark, root):
+    """What moved each year's mean rating."""
+    return movement.rating_trend_drivers(_t(spark, root).ratings)
+
+
+def genre_audience(spark, root):
+    """Whether genres score high because their fans rate them."""
+    t = _t(spark, root)
+    return fairness.genre_audience(t.ratings, t.movies)
+
+
+def common_ruler(spark, root):
+    """What older ratings are worth today; the converted log is stored beside the ruler."""
+    ratings, target = _t(spark, root).ratings, run_folder(spark, "ruler")
+    ruler = store.read_stored(spark, store.table_sink(fairness.common_ruler(ratings), f"{target}/ruler"))
+    store.table_sink(fairness.on_common_ruler(ratings, ruler), f"{target}/ratings")
+    return ruler
+
+
+# Features and releases
+
+
+def point_in_time_features(spark, root):
+    """Each rating with what was known of its title and rater before it, stored."""
+    rows = features.point_in_time_features(_t(spark, root).ratings)
+    return store.read_stored(spark, store.table_sink(rows, run_folder(spark, "features")))
+
+
+def similar_titles(spark, root):
+    """Up to ten titles that the same raters like along with each title."""
+    t = _t(spark, root)
+    return features.similar_titles(t.ratings, t.movies)
+
+
+def release_build(spark, root):
+    """Publish the exports with every promise kept; one row per released table."""
+    return build_release(spark, _t(spark, root), run_folder(spark, "release"))
