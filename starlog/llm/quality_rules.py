@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,9 +101,9 @@ def _is_shouted(word: Column) -> Column:
 
 
 def _is_latin(word: Column) -> Column:
-    """Whether the first character is an ASCII letter or one of the Latin ones after them."""
-    first = F.lower(F.substring(word, 1, 1))
-    return first.between("a", "z") | first.between("\u00df", "\u024f")
+    """Whether the first character is a Latin letter, by comparing the word in code-point order."""
+    ranges = (("A", "["), ("a", "{"), ("\u00c0", "\u0250"))
+    return reduce(or_, ((word >= first) & (word < beyond) for first, beyond in ranges))
 
 
 def _all_differ(values: Column) -> Column:
