@@ -9,6 +9,12 @@ it is held at zero.
 With the squared loss and a scorer that is linear in the features, both terms depend
 on the data only through first and second moments. These are summed in one pass over
 all documents, so training sees the whole corpus and takes place on a small matrix.
+
+The class prior is estimated from the same moments, so labels of bad texts are never
+needed. Where good and bad texts can be told apart, the density of positives over that
+of all texts is 1 / p on good texts and 0 on bad ones, and its mean over the positives
+is 1 / p. The linear function of the features that comes closest to that ratio follows
+from the moments; a poor fit makes p too large, which keeps texts rather than drops them.
 """
 
 from __future__ import annotations
@@ -91,6 +97,13 @@ class Moments:
         return (self.products @ weights - target * self.mean) / 2
 
 
+def estimate_prior(positive: Moments, unlabelled: Moments) -> float:
+    """The share of good texts among the unlabelled ones."""
+    weighed = unlabelled.products + _RIDGE * np.eye(len(unlabelled.mean))
+    ratio = np.linalg.solve(weighed, positive.mean)
+    return min(1.0, 1 / float(ratio @ positive.mean))
+
+
 def fit(positive: Moments, unlabelled: Moments, prior: float) -> np.ndarray:
     """Weights that minimise the non-negative risk, by gradient descent.
 
@@ -128,29 +141,24 @@ def _features(docs: DataFrame, key: str, text: str) -> DataFrame:
 def train(rows: DataFrame, labels: DataFrame, label: str = "quality", key: str = "doc_id") -> np.ndarray:
     """Weights learned from (key, features) rows and the labels of some of them.
 
-    Rows labelled 1 are the trusted positives; all rows that are not held out are the
-    unlabelled texts. The class prior is the share of ones among the labels. A
-    document labelled more than once counts with its highest label, null labels with
-    none. Without any positive all weights are 0.
+    Rows labelled 1 are the trusted positives, also if another label of theirs differs;
+    all rows that are not held out are the unlabelled texts. Other labels are not used.
+    Without any positive all weights are 0.
     """
-    known = (
-        labels.where(~held_out(F.col(key)))
-        .groupBy(F.col(key).alias("labelled"))
-        .agg(F.max(label).alias("label"))
-    )
-    prior = known.agg(F.avg("label")).first()[0]
+    trusted = labels.where((F.col(label) == 1) & ~held_out(F.col(key)))
+    known = trusted.select(F.col(key).alias("labelled")).distinct()
     seen = rows.where(~held_out(F.col("key"))).join(known, F.col("key") == F.col("labelled"), "left")
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((2, _WIDTH, _WIDTH))
         for batch in batches:
             x = np.stack([*batch["features"], np.zeros(_WIDTH)]).astype(np.float64)
-            good = np.append((batch["label"] == 1).to_numpy(), False)
+            good = np.append(batch["good"].to_numpy(bool), False)
             sums += [x.T @ x, x[good].T @ x[good]]
         yield pd.DataFrame({"cell": np.arange(sums.size), "total": sums.ravel()})
 
     totals = (
-        seen.select("features", "label")
+        seen.select("features", F.col("labelled").isNotNull().alias("good"))
         .mapInPandas(add_up, "cell int, total double")
         .groupBy("cell")
         .agg(F.sum("total").alias("total"))
@@ -161,9 +169,10 @@ def train(rows: DataFrame, labels: DataFrame, label: str = "quality", key: str =
         sums[row["cell"]] = row["total"]
     unlabelled, positive = sums.reshape(2, _WIDTH, _WIDTH)
     # The first feature is 1 in every text with words, so its products are plain sums.
-    if not prior or not positive[0, 0]:
+    if not positive[0, 0]:
         return np.zeros(_WIDTH)
-    return fit(*(Moments(s[0] / s[0, 0], s / s[0, 0]) for s in (positive, unlabelled)), prior)
+    good, every = (Moments(s[0] / s[0, 0], s / s[0, 0]) for s in (positive, unlabelled))
+    return fit(good, every, estimate_prior(good, every))
 
 
 def _score(features: Column, weights: np.ndarray) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -11,7 +12,14 @@ from hypothesis import strategies as st
 from starlog.llm.benchmark_leaks import drop_leaking, find_leaks
 from starlog.llm.chat_format import ChatTemplate, conversation_report, escape, unescape
 from starlog.llm.passage_search import PassageIndex
-from starlog.llm.quality_model import held_out, keep_good, score_quality
+from starlog.llm.quality_model import (
+    Moments,
+    estimate_prior,
+    held_out,
+    keep_good,
+    score_quality,
+    text_features,
+)
 from starlog.llm.token_ledger import TokenLedger, token_count
 from starlog.llm.vocabulary import default_vocabulary
 from starlog.session import run_folder
@@ -28,12 +36,25 @@ def _spoiled(seed: int) -> str:
     ][seed % 3]
 
 
-def test_held_out_accuracy(spark):
-    texts = {i: _spoiled(i) if i % 5 == 0 else prose(i) for i in range(600)}
-    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(0, 600)], "doc_id long, quality int")
-    rows = [r for r in score_quality(documents(spark, texts), labels).collect() if r["held_out"]]
+@pytest.mark.parametrize("labelled", ["all labels", "some good ones"])
+@pytest.mark.parametrize("n_bad", [1, 3])
+def test_held_out_accuracy(spark, n_bad, labelled):
+    """One or three of five texts are bad; labels of good texts alone teach as much as all."""
+    texts = {i: _spoiled(i) if i % 5 < n_bad else prose(i) for i in range(600)}
+    labels = [(i, int(i % 5 >= n_bad)) for i in texts]
+    if labelled == "some good ones":
+        labels = [(i, label) for i, label in labels if label and i % 3]
+    known = spark.createDataFrame(labels, "doc_id long, quality int")
+    rows = [r for r in score_quality(documents(spark, texts), known).collect() if r["held_out"]]
     assert len(rows) > 100
-    assert sum(r["predicted"] == (r["doc_id"] % 5 != 0) for r in rows) >= 0.98 * len(rows)
+    assert sum(r["predicted"] == (r["doc_id"] % 5 >= n_bad) for r in rows) >= 0.98 * len(rows)
+
+
+@pytest.mark.parametrize("share", [0.3, 0.6, 0.9])
+def test_share_of_good_texts_is_estimated_without_bad_labels(share):
+    features = np.stack([text_features(prose(i) if i < 1_000 * share else _spoiled(i)) for i in range(1_000)])
+    good, every = (Moments(x.mean(0), x.T @ x / len(x)) for x in (features[: int(500 * share)], features))
+    assert estimate_prior(good, every) == pytest.approx(share, abs=0.02)
 
 
 def test_nothing_is_dropped_without_positives(spark):
