@@ -4,8 +4,10 @@ A rating is taken as the mean of the log plus an effect of its title plus one of
 rater. The effects minimise the squared error plus a penalty on their own squares, so
 that titles and raters with few ratings stay near the mean. For given title effects the
 best rater effects follow directly, which leaves one linear system over the titles. It is
-solved by conjugate gradients: each step passes once over the log's (rater, title) counts
-and stores its vectors, so a lost executor costs one step at most.
+solved by conjugate gradients: each step passes twice over the log's (rater, title) counts
+and stores its vectors, so a lost executor costs one step at most. The counts lie in buckets
+by rater, so that a step shuffles sums per title only, as long as Spark finds the titles'
+vector small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from starlog.functions.buckets import activity_bucket
 from starlog.operators.dimension import ITEM
 from starlog.operators.quality import on_scale
-from starlog.sources.store import read_stored, stored_path, table_sink
+from starlog.sources.store import bucketed, read_stored, stored_path, table_sink
 
 RATER = "user_id"
 
@@ -31,6 +33,9 @@ PRECISION = 1e-11
 # A log that needs more steps than this is refused rather than answered roughly.
 MAX_STEPS = 500
 
+# (rater, title) counts per bucket, while there are fewer buckets than shuffle partitions.
+BUCKET_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Effects:
@@ -109,18 +114,21 @@ def fit_effects(
     as ``titles`` and ``raters`` under ``target``. Repeated rows count as often as they occur."""
     counted = log.groupBy(RATER, ITEM).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     counted = _stored(counted, target, "cells")
-    mean = counted.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
-    cells = counted.withColumn("excess", F.col("total") - F.col("n") * mean)
-    effects = _solve_titles(cells, target, penalty, precision)
-    sums = F.sum("n").alias("n_used"), F.sum("total").alias("total")
-    titles = _stored(cells.groupBy(ITEM).agg(*sums).join(effects, ITEM), target, "titles")
-    met = F.sum(F.col("n") * F.col("effect"))
-    raters = cells.join(titles.select(ITEM, "effect"), ITEM).groupBy(RATER).agg(
-        *sums,
-        met.alias("titles_total"),
-        ((F.sum("excess") - met) / (F.sum("n") + penalty)).alias("effect"),
-    )
-    return Effects(mean, titles, _stored(raters, target, "raters"))
+    mean, size = counted.agg(F.try_divide(F.sum("total"), F.sum("n")), F.count(F.lit(1))).first()
+    mean = mean or 0.0
+    partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    excess = counted.withColumn("excess", F.col("total") - F.col("n") * mean)
+    with bucketed(excess, target, RATER, min(partitions, 1 + size // BUCKET_ROWS)) as cells:
+        effects = _solve_titles(cells, target, penalty, precision)
+        sums = F.sum("n").alias("n_used"), F.sum("total").alias("total")
+        titles = _stored(cells.groupBy(ITEM).agg(*sums).join(effects, ITEM), target, "titles")
+        met = F.sum(F.col("n") * F.col("effect"))
+        raters = cells.join(titles.select(ITEM, "effect"), ITEM).groupBy(RATER).agg(
+            *sums,
+            met.alias("titles_total"),
+            ((F.sum("excess") - met) / (F.sum("n") + penalty)).alias("effect"),
+        )
+        return Effects(mean, titles, _stored(raters, target, "raters"))
 
 
 def title_quality(effects: Effects) -> DataFrame:

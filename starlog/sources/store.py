@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,6 +56,23 @@ def read_stored(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+@contextmanager
+def bucketed(df: DataFrame, root: str, by: str, buckets: int) -> Iterator[DataFrame]:
+    """``df`` stored below ``root`` in buckets by the hash of a column.
+
+    Work that joins or groups by that column again and again then needs no shuffle for it.
+    Spark keeps the layout in its catalog, so the table has an entry of its own there for as
+    long as the context lasts; the files stay.
+    """
+    spark, name = df.sparkSession, f"bucketed_{uuid4().hex}"
+    writer = df.repartition(buckets, by).write.format("parquet").bucketBy(buckets, by)
+    writer.option("path", stored_path(root, name)).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def named_view(df: DataFrame, name: str = "movie_dim") -> DataFrame:
     """Publish a DataFrame under a name later SQL can query; returns it."""
     df.createOrReplaceTempView(name)

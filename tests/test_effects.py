@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-
-from starlog.plans.effects import fit_effects, harshness, on_scale, title_quality
+from pyspark.sql import functions as F
+
+from starlog.plans.effects import (
+    _met_raters,
+    _rater_part,
+    fit_effects,
+    harshness,
+    on_scale,
+    title_quality,
+)
 from starlog.plans.forecast import current_ratings, latest_per_rater, next_rating_forecast
 from starlog.session import run_folder
+from starlog.sources.store import bucketed
 from tests.helpers import ratings_df, sorted_rows
 
 MINUTE = "2005-01-01 00:{:02d}:{:02d}"
@@ -47,6 +56,24 @@ def test_effects_minimise_the_penalised_error(spark):
     assert {r["user_id"]: r["effect"] for r in fitted.raters.collect()} == pytest.approx(raters, abs=1e-9)
 
 
+def test_a_step_shuffles_sums_per_title_only(spark):
+    rows = [(u, m, 1, float(u + m)) for u in range(60) for m in range(40)]
+    cells = spark.createDataFrame(rows, "user_id long, movie_id long, n long, excess double")
+    ways = spark.range(40).selectExpr("id AS movie_id", "id / 10 AS way")
+
+    def step(cells):
+        moved = cells.join(ways.hint("broadcast"), "movie_id")
+        return _met_raters(cells, _rater_part(moved, F.col("n") * F.col("way"), 5).hint("merge"))
+
+    with bucketed(cells, run_folder(spark, "buckets"), "user_id", 4) as stored:
+        result = step(stored)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        got = {r["movie_id"]: r["met"] for r in result.collect()}
+    assert "hashpartitioning(movie_id" in plan and "hashpartitioning(user_id" not in plan
+    assert got == pytest.approx({r["movie_id"]: r["met"] for r in step(cells).collect()})
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("bucketed_")]
+
+
 def test_harshness_separates_choice_from_judgement(spark):
     log = _log(spark, ROWS + [(3, 2, None)] * 50)
     (many, few) = sorted(
