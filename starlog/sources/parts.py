@@ -1,9 +1,10 @@
-"""Stored tables kept in parts, of which a change rewrites only those it touches.
+"""Stored tables kept in parts, of which a change reads or rewrites only those it touches.
 
-Every change writes one version folder holding the parts it touched, merged with what
-they held before. The commit log names the parts of each version, and a part's newest
-version is its current content. Readers never see a half-written change, and writing the
-same version again replaces it, which makes a replayed batch harmless.
+Every change writes one version folder. ``merge`` stores the parts it touched whole, merged
+with what they held before; ``add`` stores the new rows alone and merges a part only now and
+then. The commit log names the parts of each version, and a part's content is its last whole
+version with all that was added since. Readers never see a half-written change, and writing
+the same version again replaces it, which makes a replayed batch harmless.
 """
 
 from __future__ import annotations
@@ -18,11 +19,18 @@ from pyspark.sql import functions as F
 from starlog.sources.store import table_sink
 from starlog.sources.versions import version_path
 
-_LOG = "version long, tag string, part long"
+_LOG = "version long, tag string, part long, whole boolean"
 
 # The part of rows whose own part is null.
 _NO_PART = -1
 
+# A part read from so many folders is merged into one by the next addition.
+MERGE_AFTER = 16
+
+
+def _placed(part: Column) -> Column:
+    return F.coalesce(part.cast("long"), F.lit(_NO_PART).cast("long"))
+
 
 @dataclass(frozen=True)
 class PartedTable:
@@ -53,22 +61,51 @@ class PartedTable:
         last = self._log().agg(F.max("version")).first()[0]
         return 0 if last is None else last + 1
 
-    def _read_folders(self, folders: list[str]) -> DataFrame:
+    def _pieces(self, parts: Iterable[int] | None, below: int | None) -> dict[int, list[int]]:
+        """Per part the versions that make up its content."""
+        log = self._log().where(F.col("part").isNotNull())
+        if parts is not None:
+            log = log.where(F.col("part").isin(list(parts)))
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        is_whole = F.coalesce("whole", F.lit(True))
+        last_whole = F.max(F.when(is_whole, F.col("version"))).alias("last_whole")
+        pieces = log.groupBy("part").agg(last_whole, F.collect_set("version").alias("versions"))
+        current = F.filter("versions", lambda version: version >= F.col("last_whole"))
+        return {r[0]: r[1] for r in pieces.select("part", F.sort_array(current)).collect()}
+
+    def _read_pieces(self, pieces: dict[int, list[int]]) -> DataFrame:
+        folders = [
+            f"{version_path(self.root, version)}/part={part}"
+            for part in sorted(pieces)
+            for version in pieces[part]
+        ]
         if not folders:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self, parts: Iterable[int] | None = None, below: int | None = None) -> DataFrame:
-        """The current rows: of all parts or the given ones, now or before version ``below``."""
-        log = self._log().where(F.col("part").isNotNull())
-        if below is not None:
-            log = log.where(F.col("version") < below)
-        newest = {r["part"]: r["version"] for r in log.groupBy("part").agg(F.max("version").alias("version")).collect()}
-        chosen = newest if parts is None else newest.keys() & set(parts)
-        return self._read_folders([self._folder(newest[part], part) for part in sorted(chosen)])
+        """The current rows: of all parts or the given ones, now or before version ``below``.
+
+        Rows that were added, not merged, may still need to be combined."""
+        return self._read_pieces(self._pieces(parts, below))
 
-    def _folder(self, version: int, part: int) -> str:
-        return f"{version_path(self.root, version)}/part={part}"
+    def parts_of(self, rows: DataFrame, part: Column) -> list[int]:
+        """The parts that ``rows`` belong to."""
+        return sorted(r[0] for r in rows.select(_placed(part)).distinct().collect())
+
+    def _write(self, rows: DataFrame, part: Column, version: int) -> None:
+        # Rebalancing gives each part few files, yet divides a part too large for one task.
+        table_sink(
+            rows.withColumn("part", _placed(part)).hint("rebalance", F.col("part")),
+            version_path(self.root, version),
+            partition_by=["part"],
+        )
+
+    def _record(self, version: int, tag: str | None, whole: dict[int, bool]) -> None:
+        entries = [(version, tag, part, is_whole) for part, is_whole in whole.items()]
+        log = self.spark.createDataFrame(entries or [(version, tag, None, None)], _LOG)
+        log.coalesce(1).write.mode("append").parquet(self._log_path)
 
     def merge(
         self,
@@ -83,15 +120,29 @@ class PartedTable:
         ``combine`` reduces old and new rows together to the table's content; it must keep
         at least one row of every part and must not move rows to another part.
         """
-        placed = F.coalesce(part.cast("long"), F.lit(_NO_PART).cast("long"))
-        touched = sorted(r[0] for r in changes.select(placed).distinct().collect())
-        merged = combine(self.read(touched, below=version).unionByName(changes))
-        # Rebalancing gives each part few files, yet divides a part too large for one task.
-        table_sink(
-            merged.withColumn("part", placed).hint("rebalance", F.col("part")),
-            version_path(self.root, version),
-            partition_by=["part"],
-        )
-        entries = [(version, tag, part) for part in touched or [None]]
-        self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").parquet(self._log_path)
-        return self._read_folders([self._folder(version, part) for part in touched])
+        touched = self.parts_of(changes, part)
+        self._write(combine(self.read(touched, below=version).unionByName(changes)), part, version)
+        self._record(version, tag, dict.fromkeys(touched, True))
+        return self._read_pieces({part: [version] for part in touched})
+
+    def add(
+        self,
+        changes: DataFrame,
+        part: Column,
+        touched: Iterable[int],
+        combine: Callable[[DataFrame], DataFrame],
+        version: int,
+    ) -> DataFrame:
+        """Add rows to the table as ``version``, leave what it holds, and return what was written.
+
+        ``touched`` are the parts that ``changes`` may belong to. Those in many pieces are
+        merged on this occasion. ``combine`` reduces rows to as few as say the same and is
+        applied to whatever is written; readers apply it too.
+        """
+        pieces = self._pieces(touched, below=version)
+        crowded = {part: versions for part, versions in pieces.items() if len(versions) >= MERGE_AFTER}
+        self._write(combine(self._read_pieces(crowded).unionByName(changes)), part, version)
+        stored = self.spark.read.schema(f"{self.schema}, part long").parquet(version_path(self.root, version))
+        written = [r[0] for r in stored.select("part").distinct().collect()]
+        self._record(version, None, {part: part in crowded or part not in pieces for part in written})
+        return stored.drop("part")

@@ -15,11 +15,19 @@ _INGESTED = (
     "user_id long, movie_id long, rating double, rated_at timestamp, received_at timestamp, "
     "batch long"
 )
+_SPANS = "batch long, first long, last long, undated boolean"
 _PAIRS = "day long, user_id long, n long, late long"
 _BURSTS = "user_id long, rated_epoch long, n long, alert_n long, alert_batch long"
 _FIRST_ALERTS = "user_id long, rated_epoch long, alert_n long, batch long"
 
 
+def _matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """``rows`` whose keys occur in ``others`` (``left_semi``) or don't (``left_anti``);
+    nulls count as equal."""
+    mine, theirs = rows.alias("mine"), others.select(*keys).alias("theirs")
+    return mine.join(theirs, [F.col(f"mine.{k}").eqNullSafe(F.col(f"theirs.{k}")) for k in keys], how)
+
+
 # Typed ingest without exact repeats
 
 
@@ -29,36 +37,45 @@ def ingest_stream(
     """Append each distinct rating row, typed, to a Parquet table at ``target``.
 
     Exact repeats share their arrival time, so a repeat of a stored row can only be
-    among rows that arrived in the time a micro-batch spans. The batch is compared
-    with those stored rows alone, however late or out of order its files land. No
-    state is kept between batches, and a replayed batch rewrites its own folder.
+    among rows that arrived in the time a micro-batch spans. Each batch has its own
+    folder, and beside them stands which time it spans: a new batch opens only the
+    folders whose time overlaps its own, however late or out of order its files land.
+    No state is kept between batches, and a replayed batch rewrites its own folder.
     """
+    root = target.rstrip("/")
+    arrived = F.col("received_at")
+    micros = F.unix_micros(arrived)
 
     def store_new(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "user_id", "movie_id", "rating", to_ts("rated_epoch").alias("rated_at"), "received_at"
         ).distinct()
+        first, last, undated = batch.agg(F.min(micros), F.max(micros), F.bool_or(arrived.isNull())).first()
         if batch_id > 0:
-            arrived = F.col("received_at")
-            micros = F.unix_micros(arrived)
-            first, last = (
-                F.timestamp_micros(F.lit(edge)) for edge in rows.agg(F.min(micros), F.max(micros)).first()
+            edges = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
+            stored = _overlapping(spark, root, batch_id, first, last).where(
+                arrived.between(*edges) | arrived.isNull()
             )
-            stored = (
-                batch.sparkSession.read.schema(_INGESTED)
-                .parquet(target)
-                .where(F.col("batch") < batch_id)
-                .where(arrived.between(first, last) | arrived.isNull())
-            )
-            new, old = rows.alias("new"), stored.alias("old")
-            equal = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in rows.columns]
-            rows = new.join(old, equal, "left_anti")
-        table_sink(rows, f"{target.rstrip('/')}/batch={batch_id:012d}")
+            rows = _matching(rows, stored, rows.columns, "left_anti")
+        table_sink(rows, f"{root}/batch={batch_id:012d}")
+        span = spark.createDataFrame([(batch_id, first, last, undated)], _SPANS)
+        table_sink(span.coalesce(1), f"{root}/_spans/{batch_id:012d}")
 
     writer = rating_stream(spark, landing, max_files_per_trigger).writeStream.foreachBatch(store_new)
     return run_to_end(writer, checkpoint)
 
 
+def _overlapping(spark: SparkSession, root: str, batch_id: int, first: int | None, last: int | None) -> DataFrame:
+    """Rows of the earlier batches that may hold arrivals from ``first`` to ``last`` or without a time."""
+    spans = spark.read.schema(_SPANS).option("recursiveFileLookup", "true").parquet(f"{root}/_spans")
+    overlaps = (F.col("first") <= F.lit(last)) & (F.col("last") >= F.lit(first))
+    found = spans.where(F.col("batch") < batch_id).where(overlaps | F.col("undated")).select("batch").collect()
+    if not found:
+        return spark.createDataFrame([], _INGESTED)
+    folders = [f"{root}/batch={row['batch']:012d}" for row in found]
+    return spark.read.schema(_INGESTED).option("basePath", root).parquet(*folders)
+
+
 def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(_INGESTED).parquet(target).drop("batch")
 
@@ -69,7 +86,7 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 def _replace_rows(prev: DataFrame | None, updated: DataFrame, keys: list[str]) -> DataFrame:
     if prev is None:
         return updated
-    return prev.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
+    return _matching(prev, updated, keys, "left_anti").unionByName(updated)
 
 
 def movie_stats_stream(
@@ -133,9 +150,9 @@ def daily_volume_stream(
     """Maintain rows, distinct raters and late rows per UTC day of the event.
 
     Counts per (day, user) are stored by month of the event. Each micro-batch adds
-    its own counts to the months it touches, and those months' days replace their
-    old rows in a new version of the day table. Late rows land in their own day,
-    however late they arrive.
+    its own counts without rewriting those of its months, and the days it touches
+    replace their old rows in a new version of the day table. Late rows land in their
+    own day, however late they arrive.
     """
     pairs = PartedTable(spark, f"{target.rstrip('/')}/pairs", _PAIRS)
     days_root = f"{target.rstrip('/')}/days"
@@ -152,8 +169,11 @@ def daily_volume_stream(
             F.lit(1).cast("long").alias("n"),
             F.coalesce(late.cast("long"), F.lit(0)).alias("late"),
         )
-        changed = pairs.merge(counts, period_start_epoch("day", "month"), add_up, batch_id)
-        fresh = changed.groupBy("day").agg(
+        month = period_start_epoch("day", "month")
+        months = pairs.parts_of(counts, month)
+        added = pairs.add(counts, month, months, add_up, batch_id)
+        touched = add_up(_matching(pairs.read(months), added, ["day"], "left_semi"))
+        fresh = touched.groupBy("day").agg(
             F.sum("n").alias("n"), F.count("user_id").alias("raters"), F.sum("late").alias("late_rows")
         )
         last = versions.latest_version(spark, days_root, below=batch_id)
@@ -184,51 +204,51 @@ def burst_alerts_stream(
     """Flag (user, second) keys once they reach ``min_n`` rows.
 
     Counts per key are stored by month of the event, and each micro-batch adds its
-    own to the months it touches, so late rows count however late they arrive and
-    no state stays in memory. Keys that reach ``min_n`` in a batch are written to
-    an alert log, one folder per batch, which a replay rewrites.
+    own without rewriting those of its months, so late rows count however late they
+    arrive and no state stays in memory. Keys that reach ``min_n`` in a batch are
+    written to an alert log, one folder per batch, which a replay rewrites.
     """
     counts = _burst_counts(spark, target)
+    keys = ["user_id", "rated_epoch"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            summed = rows.groupBy("user_id", "rated_epoch").agg(
-                F.sum("n").alias("n"),
-                F.max("alert_n").alias("alert_n"),
-                F.max("alert_batch").alias("alert_batch"),
-            )
-            first = F.col("alert_batch").isNull() & (F.col("n") >= min_n)
-            return summed.select(
-                "user_id",
-                "rated_epoch",
-                "n",
-                F.when(first, F.col("n")).otherwise(F.col("alert_n")).alias("alert_n"),
-                F.when(first, F.lit(batch_id)).otherwise(F.col("alert_batch")).alias("alert_batch"),
-            )
-
-        none = F.lit(None).cast("long")
-        rows = batch.select(
-            "user_id",
-            "rated_epoch",
-            F.lit(1).cast("long").alias("n"),
-            none.alias("alert_n"),
-            none.alias("alert_batch"),
+        month = period_start_epoch("rated_epoch", "month")
+        months = counts.parts_of(batch, month)
+        before = _matching(counts.read(months, below=batch_id), batch, keys, "left_semi")
+        seen = before.select(*keys, "n", "alert_batch", F.lit(0).alias("added")).unionByName(
+            batch.select(*keys, F.lit(1).alias("n"), F.lit(None).alias("alert_batch"), F.lit(1).alias("added"))
+        )
+        totals = seen.groupBy(*keys).agg(
+            F.sum("added").alias("added"), F.sum("n").alias("total"), F.max("alert_batch").alias("alerted")
         )
-        changed = counts.merge(rows, period_start_epoch("rated_epoch", "month"), add_up, batch_id)
-        alerts = changed.where(F.col("alert_batch") == batch_id).select("user_id", "rated_epoch", "alert_n")
+        first = F.col("alerted").isNull() & (F.col("total") >= min_n)
+        changes = totals.select(
+            *keys,
+            F.col("added").alias("n"),
+            F.when(first, F.col("total")).alias("alert_n"),
+            F.when(first, F.lit(batch_id).cast("long")).alias("alert_batch"),
+        )
+        written = counts.add(changes, month, months, _add_up_bursts, batch_id)
+        alerts = written.where(F.col("alert_batch") == batch_id).select(*keys, "alert_n")
         table_sink(alerts, f"{target.rstrip('/')}/first_alerts/batch={batch_id:012d}")
 
     stream = rating_stream(spark, landing, max_files_per_trigger)
     return run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
+def _add_up_bursts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "rated_epoch").agg(
+        F.sum("n").alias("n"), F.max("alert_n").alias("alert_n"), F.max("alert_batch").alias("alert_batch")
+    )
+
+
 def _burst_counts(spark: SparkSession, target: str) -> PartedTable:
     return PartedTable(spark, f"{target.rstrip('/')}/counts", _BURSTS)
 
 
 def read_burst_alerts(spark: SparkSession, target: str) -> DataFrame:
     """user_id, rated_at, n: the current count of every alerted key."""
-    alerted = _burst_counts(spark, target).read().where(F.col("alert_batch").isNotNull())
+    alerted = _add_up_bursts(_burst_counts(spark, target).read()).where(F.col("alert_batch").isNotNull())
     return alerted.select("user_id", to_ts("rated_epoch").alias("rated_at"), "n")
 
 

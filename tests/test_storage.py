@@ -16,6 +16,7 @@ from starlog.plans import incremental
 from starlog.plans.upsert import merge_latest
 from starlog.plans.validation import quarantine, valid_rows, validate_and_store
 from starlog.sources import csv as csv_io
+from starlog.sources import parts
 from starlog.sources.parts import PartedTable
 from starlog.sources.schemas import TABLE_NAMES
 from starlog.sources.store import load_tables, stored_tables
@@ -123,6 +124,31 @@ def test_a_repeated_change_counts_once(spark):
     assert _rows(table.read(below=1)) == [(None, 1), (1, 1), (2, 1)]
 
 
+def test_additions_leave_parts_alone_until_they_are_in_many_pieces(spark, monkeypatch):
+    monkeypatch.setattr(parts, "MERGE_AFTER", 3)
+    table = PartedTable(spark, os.path.join(_scratch(), "counts"), "key long, n long")
+    part = F.col("key") % 2
+
+    def total(rows):
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    def add(rows, version):
+        return _rows(table.add(spark.createDataFrame(rows, table.schema), part, [0, 1], total, version))
+
+    assert add([(1, 1), (2, 1), (3, 1), (3, 1)], 0) == [(1, 1), (2, 1), (3, 2)]
+    assert add([(1, 5)], 1) == [(1, 5)]
+    assert add([(1, 5)], 1) == [(1, 5)]
+    assert add([], 2) == []
+    assert add([(1, 1)], 3) == [(1, 1)]
+    assert _rows(total(table.read())) == [(1, 7), (2, 1), (3, 2)]
+    # The odd keys are in three pieces by now, so this addition merges them.
+    assert add([(5, 1)], 4) == [(1, 7), (3, 2), (5, 1)]
+    assert add([(2, 1)], 5) == [(2, 1)]
+    assert _rows(table.read([1])) == [(1, 7), (3, 2), (5, 1)]
+    assert _rows(total(table.read())) == [(1, 7), (2, 2), (3, 2), (5, 1)]
+    assert _rows(total(table.read(below=1))) == [(1, 1), (2, 1), (3, 2)]
+
+
 def test_incremental_dimension_equals_rebuild(spark):
     t = Tables(spark, scale_dir("odd"))
     state = os.path.join(_scratch(), "state")

@@ -13,7 +13,7 @@ from starlog.sources.tables import read_table
 from starlog.streaming import jobs
 
 from tests.conftest import scale_dir
-from tests.helpers import sorted_rows
+from tests.helpers import epoch, sorted_rows
 
 
 def _rows(df):
@@ -107,6 +107,36 @@ def test_late_rows_always_count_in_burst_alerts(spark):
     assert [(r["user_id"], r["n"]) for r in jobs.read_burst_alerts(spark, target).collect()] == [(1, 3)]
 
 
+def test_a_small_batch_writes_only_its_own_rows(spark):
+    """One late row after a month of ratings: nothing already stored is written again."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = os.path.join(root, "landing")
+    starts = {"ingest": jobs.ingest_stream, "volume": jobs.daily_volume_stream, "bursts": jobs.burst_alerts_stream}
+    month = [(user, 10, 4.0, f"2000-01-{day:02d} 00:00:00") for user in range(5) for day in range(1, 31)]
+    for rows in (month, [(1, 11, 3.0, "2000-01-07 00:00:00", "2000-01-30 00:00:00")]):
+        _land_rows(spark, landing, rows)
+        for name, start in starts.items():
+            start(spark, landing, os.path.join(root, name), os.path.join(root, name + "-cp"))
+    for table, folder in (("ingest", "batch="), ("volume/pairs", "version-"), ("bursts/counts", "version-")):
+        versions = [spark.read.parquet(os.path.join(root, table, f"{folder}{v:012d}")).count() for v in (0, 1)]
+        assert versions == [150, 1], table
+    seventh = jobs.read_daily_volume(spark, os.path.join(root, "volume")).where("n > 5").collect()
+    assert [(r["n"], r["raters"], r["late_rows"]) for r in seventh] == [(6, 5, 1)]
+
+
+def test_ingest_opens_only_batches_of_the_same_time(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "cp"))
+    january, june = (1, 10, 4.0, "2000-01-05 00:00:00"), (1, 10, 4.0, "2000-06-05 00:00:00")
+    for rows in ([january], [june], [january, (2, 10, 4.0, "2000-01-05 00:00:00")]):
+        _land_rows(spark, landing, rows)
+        jobs.ingest_stream(spark, landing, target, checkpoint)
+    assert jobs.read_ingested(spark, target).count() == 3
+    june_micros = epoch("2000-06-05 00:00:00") * 1_000_000
+    opened = jobs._overlapping(spark, target, 3, june_micros, june_micros)
+    assert [r["batch"] for r in opened.select("batch").distinct().collect()] == [1]
+
+
 def test_ingest_keeps_every_distinct_row_of_overlapping_files(spark):
     """Files whose arrival times overlap, taken one at a time with stops in between."""
     ratings = read_table(spark, scale_dir("odd"), "ratings")
