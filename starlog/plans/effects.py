@@ -4,16 +4,19 @@ A rating is taken as the mean of the log plus an effect of its title plus one of
 rater. The effects minimise the squared error plus a penalty on their own squares, so
 that titles and raters with few ratings stay near the mean. For given title effects the
 best rater effects follow directly, which leaves one linear system over the titles. It is
-solved by conjugate gradients: each step passes twice over the log's (rater, title) counts
-and stores its vectors, so a lost executor costs one step at most. The counts lie in buckets
-by rater, so that a step shuffles sums per title only, as long as Spark finds the titles'
-vector small enough to broadcast.
+solved by conjugate gradients: each step passes once over the log's (rater, title) counts
+and stores its vectors, so a lost executor costs one step at most. A rater's counts lie in one
+row, and the titles' vector is broadcast, so that a step shuffles sums per title only, of which
+there is one per title and core.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,6 +65,43 @@ def _met_raters(cells: DataFrame, raters: DataFrame) -> DataFrame:
     return cells.join(raters, RATER).groupBy(ITEM).agg(F.sum(F.col("n") * F.col("part")).alias("met"))
 
 
+def _shares(penalty: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns rows of user_id, movie_id, n and way, rater after rater, into the title's ``met``:
+    n times the rater's part, which is the mean way of their ratings, shrunk by the penalty."""
+
+    def met(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        n, way = rows["n"].to_numpy(), rows["way"].to_numpy()
+        part = np.add.reduceat(n * way, starts) / (np.add.reduceat(n, starts) + penalty)
+        shares = n * np.repeat(part, np.diff(starts, append=len(n)))
+        return pa.record_batch({ITEM: rows[ITEM].combine_chunks(), "met": shares})
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            raters = rows[RATER].to_numpy()
+            starts = np.flatnonzero(np.append(True, raters[1:] != raters[:-1])) if len(raters) else []
+            # The last rater may go on in the next batch.
+            if len(starts) > 1:
+                yield met(rows[: starts[-1]], starts[:-1])
+                rows = rows[starts[-1] :]
+            rest = rows
+        if rest is not None and rest.num_rows:
+            yield met(rest, np.array([0]))
+
+    return shares
+
+
+def _met_way(histories: DataFrame, ways: DataFrame, penalty: float) -> DataFrame:
+    """Per title ``met`` for the titles' ``way``; ``histories`` has one row per rater."""
+    rows = histories.select(RATER, F.inline("cells")).join(F.broadcast(ways), ITEM)
+    met = rows.select(RATER, ITEM, "n", "way").mapInArrow(_shares(penalty), f"{ITEM} long, met double")
+    # One task per core adds up all it reads before it shuffles anything.
+    cores = histories.sparkSession.sparkContext.defaultParallelism
+    return met.coalesce(cores).groupBy(ITEM).agg(F.sum("met").alias("met"))
+
+
 def _solve_titles(cells: DataFrame, target: str, penalty: float, precision: float) -> DataFrame:
     """Per title its effect, by conjugate gradients scaled by the titles' weights."""
     own = cells.groupBy(ITEM).agg(
@@ -74,11 +114,12 @@ def _solve_titles(cells: DataFrame, target: str, penalty: float, precision: floa
         (F.col("excess") - F.col("met")).alias("rest"),
         ((F.col("excess") - F.col("met")) / F.col("weight")).alias("way"),
     )
+    histories = cells.groupBy(RATER).agg(F.collect_list(F.struct(ITEM, "n")).alias("cells"))
+    histories = _stored(histories, target, "histories")
     state, first = start, None
     for step in range(MAX_STEPS):
         state = _stored(state, target, f"steps/{step}-state")
-        steps = cells.join(state.select(ITEM, "way"), ITEM)
-        met = _met_raters(cells, _rater_part(steps, F.col("n") * F.col("way"), penalty))
+        met = _met_way(histories, state.select(ITEM, "way"), penalty)
         moved = _stored(
             state.join(met, ITEM).withColumn("turn", F.col("weight") * F.col("way") - F.col("met")),
             target,
@@ -123,7 +164,7 @@ def fit_effects(
         sums = F.sum("n").alias("n_used"), F.sum("total").alias("total")
         titles = _stored(cells.groupBy(ITEM).agg(*sums).join(effects, ITEM), target, "titles")
         met = F.sum(F.col("n") * F.col("effect"))
-        raters = cells.join(titles.select(ITEM, "effect"), ITEM).groupBy(RATER).agg(
+        raters = cells.join(F.broadcast(titles.select(ITEM, "effect")), ITEM).groupBy(RATER).agg(
             *sums,
             met.alias("titles_total"),
             ((F.sum("excess") - met) / (F.sum("n") + penalty)).alias("effect"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starlog.plans.effects import (
     _met_raters,
+    _met_way,
     _rater_part,
     fit_effects,
     harshness,
@@ -16,7 +17,7 @@ from starlog.plans.effects import (
 )
 from starlog.plans.forecast import current_ratings, latest_per_rater, next_rating_forecast
 from starlog.session import run_folder
-from starlog.sources.store import bucketed
+from starlog.sources.store import bucketed, read_stored, table_sink
 from tests.helpers import ratings_df, sorted_rows
 
 MINUTE = "2005-01-01 00:{:02d}:{:02d}"
@@ -103,3 +104,25 @@ def test_the_latest_rating_is_held_back(spark):
     again = sorted_rows(next_rating_forecast(_log(spark, changed), run_folder(spark, "forecast")))
     assert [r[3] for r in forecast] == pytest.approx([r[3] for r in again])
     assert all(0.5 <= r[3] <= 5 for r in forecast)
+
+
+def test_a_step_never_shuffles_the_log_whatever_the_catalog_size(spark):
+    rows = [(u, m, 1 + (u + m) % 2, 0.0) for u in range(60) for m in range(40) if (u * m) % 3]
+    cells = spark.createDataFrame(rows, "user_id long, movie_id long, n long, excess double")
+    ways = spark.range(40).selectExpr("id AS movie_id", "id / 10 AS way")
+    histories = cells.groupBy("user_id").agg(F.collect_list(F.struct("movie_id", "n")).alias("cells"))
+    histories = read_stored(spark, table_sink(histories, run_folder(spark, "histories")))
+    expected = _met_raters(cells, _rater_part(cells.join(ways, "movie_id"), F.col("n") * F.col("way"), 5))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        met = _met_way(histories, ways, 5)
+        plan = met._jdf.queryExecution().executedPlan().toString()
+        got = {r["movie_id"]: r["met"] for r in met.collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("hashpartitioning") == 1 and "Coalesce" in plan
+    assert got == pytest.approx({r["movie_id"]: r["met"] for r in expected.collect()})
