@@ -36,7 +36,7 @@ PRECISION = 1e-11
 # A log that needs more steps than this is refused rather than answered roughly.
 MAX_STEPS = 500
 
-# (rater, title) counts per bucket, while there are fewer buckets than shuffle partitions.
+# Ratings per bucket, while there are fewer buckets than shuffle partitions.
 BUCKET_ROWS = 100_000
 
 
@@ -153,13 +153,16 @@ def fit_effects(
 ) -> Effects:
     """Fit the effects of ``log`` (user_id, movie_id, rating without NULLs) and store them
     as ``titles`` and ``raters`` under ``target``. Repeated rows count as often as they occur."""
-    counted = log.groupBy(RATER, ITEM).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    counted = _stored(counted, target, "cells")
-    mean, size = counted.agg(F.try_divide(F.sum("total"), F.sum("n")), F.count(F.lit(1))).first()
+    mean, size = log.agg(F.avg("rating"), F.count(F.lit(1))).first()
     mean = mean or 0.0
     partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    excess = counted.withColumn("excess", F.col("total") - F.col("n") * mean)
-    with bucketed(excess, target, RATER, min(partitions, 1 + size // BUCKET_ROWS)) as cells:
+
+    def count(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy(RATER, ITEM).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+        return counted.withColumn("excess", F.col("total") - F.col("n") * mean)
+
+    rows = log.select(RATER, ITEM, "rating")
+    with bucketed(rows, target, RATER, min(partitions, 1 + size // BUCKET_ROWS), count) as cells:
         effects = _solve_titles(cells, target, penalty, precision)
         sums = F.sum("n").alias("n_used"), F.sum("total").alias("total")
         titles = _stored(cells.groupBy(ITEM).agg(*sums).join(effects, ITEM), target, "titles")

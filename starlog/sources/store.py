@@ -57,15 +57,24 @@ def read_stored(spark: SparkSession, target: str) -> DataFrame:
 
 
 @contextmanager
-def bucketed(df: DataFrame, root: str, by: str, buckets: int) -> Iterator[DataFrame]:
+def bucketed(
+    df: DataFrame,
+    root: str,
+    by: str,
+    buckets: int,
+    reduce_rows: Callable[[DataFrame], DataFrame] = lambda dealt: dealt,
+) -> Iterator[DataFrame]:
     """``df`` stored below ``root`` in buckets by the hash of a column.
 
+    ``reduce_rows`` is applied to the dealt rows before they are stored; if it groups them by
+    that column, alone or with others, this takes no further shuffle.
+
     Work that joins or groups by that column again and again then needs no shuffle for it.
     Spark keeps the layout in its catalog, so the table has an entry of its own there for as
     long as the context lasts; the files stay.
     """
     spark, name = df.sparkSession, f"bucketed_{uuid4().hex}"
-    writer = df.repartition(buckets, by).write.format("parquet").bucketBy(buckets, by)
+    writer = reduce_rows(df.repartition(buckets, by)).write.format("parquet").bucketBy(buckets, by)
     writer.option("path", stored_path(root, name)).saveAsTable(name)
     try:
         yield spark.table(name)

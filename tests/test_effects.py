@@ -126,3 +126,17 @@ def test_a_step_never_shuffles_the_log_whatever_the_catalog_size(spark):
             spark.conf.set(name, value)
     assert plan.count("hashpartitioning") == 1 and "Coalesce" in plan
     assert got == pytest.approx({r["movie_id"]: r["met"] for r in expected.collect()})
+
+
+def test_rows_are_reduced_in_their_buckets(spark):
+    log = _log(spark).select("user_id", "movie_id")
+    plans = []
+
+    def count(rows):
+        counted = rows.groupBy("user_id", "movie_id").count()
+        plans.append(counted._jdf.queryExecution().executedPlan().toString())
+        return counted
+
+    with bucketed(log, run_folder(spark, "buckets"), "user_id", 3, count) as stored:
+        assert sorted_rows(stored) == sorted_rows(log.groupBy("user_id", "movie_id").count())
+    assert plans[0].count("hashpartitioning") == 1
