@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlog.operators.dimension import ITEM
@@ -20,15 +20,17 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return on_scale(ratings).groupBy(*KEY).agg(last).select(*KEY, "last.rated_epoch", "last.rating")
 
 
+def mark_latest(current: DataFrame) -> DataFrame:
+    """``current`` with ``is_latest``: the latest rating of every rater of two titles or more;
+    on ties the highest title id."""
+    rater = Window.partitionBy(RATER)
+    place = F.row_number().over(rater.orderBy(F.desc("rated_epoch"), F.desc(ITEM)))
+    return current.withColumn("is_latest", (place == 1) & (F.count(F.lit(1)).over(rater) > 1))
+
+
 def latest_per_rater(current: DataFrame) -> DataFrame:
-    """The latest rating of every rater of two titles or more; on ties the highest title id."""
-    last = F.max(F.struct("rated_epoch", ITEM, "rating")).alias("last")
-    return (
-        current.groupBy(RATER)
-        .agg(F.count(F.lit(1)).alias("n"), last)
-        .where("n > 1")
-        .select(RATER, f"last.{ITEM}", "last.rating")
-    )
+    """The rows that ``mark_latest`` marks."""
+    return mark_latest(current).where("is_latest").select(RATER, ITEM, "rating")
 
 
 def predict(pairs: DataFrame, effects: Effects) -> DataFrame:
@@ -67,9 +69,11 @@ def next_rating_forecast(ratings: DataFrame, target: str) -> DataFrame:
     ``errors`` under ``target``. Returns user_id, movie_id, rating, predicted.
     """
     spark = ratings.sparkSession
-    current = read_stored(spark, table_sink(current_ratings(ratings), stored_path(target, "current")))
-    latest = latest_per_rater(current)
-    effects = fit_effects(current.join(latest, KEY, "left_anti"), stored_path(target, "model"))
+    # Dealt by rater before anything is sorted, no task gets more than its share of the log.
+    marked = mark_latest(current_ratings(ratings.repartition(RATER)))
+    current = read_stored(spark, table_sink(marked, stored_path(target, "current")))
+    latest = current.where("is_latest").select(RATER, ITEM, "rating")
+    effects = fit_effects(current.where(~F.col("is_latest")), stored_path(target, "model"))
     path = table_sink(predict(latest, effects), stored_path(target, "forecasts"))
     forecast = read_stored(spark, path)
     table_sink(forecast_errors(forecast, effects), stored_path(target, "errors"))

@@ -15,7 +15,7 @@ from starlog.plans.effects import (
     on_scale,
     title_quality,
 )
-from starlog.plans.forecast import current_ratings, latest_per_rater, next_rating_forecast
+from starlog.plans.forecast import current_ratings, latest_per_rater, mark_latest, next_rating_forecast
 from starlog.session import run_folder
 from starlog.sources.store import bucketed, read_stored, table_sink
 from tests.helpers import ratings_df, sorted_rows
@@ -140,3 +140,8 @@ def test_rows_are_reduced_in_their_buckets(spark):
     with bucketed(log, run_folder(spark, "buckets"), "user_id", 3, count) as stored:
         assert sorted_rows(stored) == sorted_rows(log.groupBy("user_id", "movie_id").count())
     assert plans[0].count("hashpartitioning") == 1
+
+
+def test_the_latest_ratings_are_found_where_the_log_was_dealt(spark):
+    marked = mark_latest(current_ratings(_log(spark).repartition("user_id")))
+    assert marked._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
