@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlog.plans import jobs
-from starlog.plans.shared import SHARED_STEPS, LogFacts
+from starlog.plans.shared import FACT_BUILDERS, SHARED_STEPS, LogFacts
 from starlog.sources import store
 
 # Result tables of one audit run, in the order they are written.
@@ -70,6 +73,9 @@ AUDIT_STEPS = {
 # Steps about arrival times, which only the exports hold.
 EXPORT_STEPS = ("late_arrivals",)
 
+# Steps under way at the same time: one's last tasks and planning leave cores to the others.
+STEPS_AT_ONCE = 4
+
 
 def run_audit(
     spark: SparkSession, source_root: str, out_root: str, resume: bool = True
@@ -82,23 +88,26 @@ def run_audit(
     same ``out_root`` is kept, so a run stopped part-way continues where it
     stopped. The rating log is counted once into the compact tables of
     ``<out_root>/facts`` (see plans.shared), and every step that can be
-    answered from them reads those instead of the log. Returns one row per
-    result: table_name, n_rows, path.
+    answered from them reads those instead of the log. ``STEPS_AT_ONCE`` steps run
+    side by side. Returns one row per result: table_name, n_rows, path.
     """
     out_root = out_root.rstrip("/")
     store.load_tables(spark, source_root, f"{out_root}/tables")
     tables = store.LoadedTables(spark, f"{out_root}/tables")
     facts = LogFacts(spark, tables.ratings, f"{out_root}/facts")
-    counts = None
-    for name, job in AUDIT_STEPS.items():
+
+    def write(name: str) -> DataFrame:
         path = f"{out_root}/results/{name}"
         if not (resume and store.is_complete(spark, path)):
             shared = SHARED_STEPS.get(name)
             source = source_root if name in EXPORT_STEPS else tables
-            result = job(spark, source) if shared is None else shared(tables, facts)
+            result = AUDIT_STEPS[name](spark, source) if shared is None else shared(tables, facts)
             store.table_sink(result, path)
-        part = store.read_stored(spark, path).agg(F.count(F.lit(1)).alias("n_rows")).select(
+        return store.read_stored(spark, path).agg(F.count(F.lit(1)).alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows", F.lit(path).alias("path")
         )
-        counts = part if counts is None else counts.unionByName(part)
-    return counts
+
+    with ThreadPoolExecutor(STEPS_AT_ONCE) as pool:
+        # The shared tables come first, so that no two steps write the same one.
+        list(pool.map(facts.__getitem__, FACT_BUILDERS))
+        return reduce(DataFrame.unionByName, pool.map(write, AUDIT_STEPS))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -211,6 +212,20 @@ def test_audit_run_resumes(spark):
     assert os.path.exists(os.path.join(out, "results", "most_rated", "_SUCCESS"))
 
 
+def test_audit_steps_run_side_by_side(spark, monkeypatch):
+    from starlog.plans import audit
+
+    both = threading.Barrier(2, timeout=60)
+
+    def step(session, tables):
+        both.wait()
+        return session.range(3)
+
+    monkeypatch.setattr(audit, "AUDIT_STEPS", {"one": step, "other": step})
+    done = audit.run_audit(spark, scale_dir("sf0.001"), os.path.join(_scratch(), "audit"))
+    assert [(r["table_name"], r["n_rows"]) for r in done.collect()] == [("one", 3), ("other", 3)]
+
+
 def test_a_folder_of_text_files_is_read_by_several_tasks(spark, tmp_path):
     """Titles with line ends inside quotes stay whole, and every file has a task of its own."""
     for part in range(4):
