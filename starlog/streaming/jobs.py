@@ -83,44 +83,38 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
 # Per-title statistics
 
 
-def _replace_rows(prev: DataFrame | None, updated: DataFrame, keys: list[str]) -> DataFrame:
-    if prev is None:
-        return updated
-    return _matching(prev, updated, keys, "left_anti").unionByName(updated)
-
-
 def movie_stats_stream(
     spark: SparkSession, landing: str, target: str, checkpoint: str, max_files_per_trigger: int = 1
 ):
     """Keep per-title counts, sums and the latest event time up to date.
 
-    Spark's state store holds the running aggregates per title (state grows
-    with the catalog, not the log); each micro-batch emits the titles it
-    changed, and those rows replace their old versions in a new version of
-    the stored table. A replayed batch rebuilds the same version from the
-    same predecessor.
+    The stored table is the only state, and it grows with the catalog, not the log:
+    each micro-batch adds its rows to the totals of the version before it and stores
+    them as a new version. A replayed batch rebuilds the same version from the same
+    predecessor.
     """
-    stats = (
-        rating_stream(spark, landing, max_files_per_trigger)
-        .groupBy("movie_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_ratings"),
-            F.count("rating").alias("n_valued"),
-            F.sum("rating").alias("sum_rating"),
-            F.max("rated_epoch").alias("last_epoch"),
-        )
-    )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        last = versions.latest_version(session, target, below=batch_id)
-        prev = None if last is None else versions.read_version(session, target, last)
-        changed = batch.persist()
-        versions.write_version(session, target, _replace_rows(prev, changed, ["movie_id"]), batch_id)
-        changed.unpersist()
-
-    writer = stats.writeStream.outputMode("update").foreachBatch(merge)
-    return run_to_end(writer, checkpoint)
+        counts = batch.select(
+            "movie_id",
+            F.lit(1).cast("long").alias("n_ratings"),
+            F.col("rating").isNotNull().cast("long").alias("n_valued"),
+            F.col("rating").alias("sum_rating"),
+            F.col("rated_epoch").alias("last_epoch"),
+        )
+        last = versions.latest_version(spark, target, below=batch_id)
+        if last is not None:
+            counts = versions.read_version(spark, target, last).unionByName(counts)
+        totals = counts.groupBy("movie_id").agg(
+            F.sum("n_ratings").alias("n_ratings"),
+            F.sum("n_valued").alias("n_valued"),
+            F.sum("sum_rating").alias("sum_rating"),
+            F.max("last_epoch").alias("last_epoch"),
+        )
+        versions.write_version(spark, target, totals, batch_id)
+
+    stream = rating_stream(spark, landing, max_files_per_trigger)
+    return run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_movie_stats(spark: SparkSession, target: str) -> DataFrame:
@@ -139,6 +133,12 @@ def read_movie_stats(spark: SparkSession, target: str) -> DataFrame:
 # Daily volume by event time
 
 
+def _replace_rows(prev: DataFrame | None, updated: DataFrame, keys: list[str]) -> DataFrame:
+    if prev is None:
+        return updated
+    return _matching(prev, updated, keys, "left_anti").unionByName(updated)
+
+
 def daily_volume_stream(
     spark: SparkSession,
     landing: str,

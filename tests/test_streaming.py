@@ -71,6 +71,24 @@ def test_movie_stats_stream(spark):
     assert _rows(got) == _rows(want)
 
 
+def test_title_stats_take_few_files_however_many_shuffle_partitions(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "cp"))
+    early, late = "2000-01-01 00:00:00", "2010-01-11 00:00:00"
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        for rows in ([(1, 10, 4.0, late), (1, 11, None, early)], [(2, 10, 3.0, early), (2, 12, 1.0, early)]):
+            _land_rows(spark, landing, rows)
+            jobs.movie_stats_stream(spark, landing, target, checkpoint)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    stats = jobs.read_movie_stats(spark, target).drop("last_rated_at").orderBy("movie_id").collect()
+    assert [tuple(r) for r in stats] == [(10, 2, 2, 7.0, 3.5), (11, 1, 0, None, None), (12, 1, 1, 1.0, 1.0)]
+    files = [name for _, _, names in os.walk(root) for name in names if not name.endswith(".crc")]
+    assert len(files) < 64
+
+
 def test_daily_volume_stream(spark):
     ratings, target = _run_twice(spark, jobs.daily_volume_stream)
     got = jobs.read_daily_volume(spark, target)
