@@ -26,14 +26,14 @@ def test_dimension_counts_and_fanout(spark):
 
 def test_mean_rounding_and_perfect_scores(spark):
     movies = movies_df(spark, [(1, "A", "X"), (2, "B", "X"), (3, "C", "X")])
-    # 20 ratings summing to 20.5: mean 1.025, stored just below, rounds to 1.02
+    # 20 ratings summing to 20.5: mean 1.025, an exact tie, rounds up to 1.03
     rows = [(u, 1, 1.0, T) for u in range(19)] + [(99, 1, 1.5, T)]
     # 199 fives and one 4.5: mean 4.9975 rounds to 5.0 and counts as perfect
     rows += [(u, 2, 5.0, T) for u in range(199)] + [(999, 2, 4.5, T)]
     rows += [(1, 3, 5.0, T)]
     titles = rated_titles(movies, ratings_df(spark, rows))
     means = {r["movie_id"]: r["avg_rating"] for r in titles.collect()}
-    assert means[1] == 1.02 and means[2] == 5.0
+    assert means[1] == 1.03 and means[2] == 5.0
     row = analysis.perfect_scores(titles).first()
     assert (row["perfect_movies"], row["of_which_n1"]) == (2, 1)
     empty = rated_titles(movies, ratings_df(spark, []))
