burst_alerts_stream: read each batch twice instead of three times

Symptom: Each micro-batch of burst_alerts_stream was read three times with all its columns, and its new counts were shuffled twice and read again only to list their months.
Evidence: On a log of 613,089 ratings the query read 9,833,309 rows in 159 stages and shuffled 44.2 MB; the largest task used 39.8 MB. Stored keys were found by a join with the batch, then grouped with it, then grouped again before the write.
Fix: Stored and new rows are grouped once, without a join; grouped counts are written as they are; the stream reads only the two columns it needs; the written months come from the folder names.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1000 -> 851 s, shuffle 5.48 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 15.03 -> 11.29 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 4760 -> 3666 s, shuffle 34.18 -> 24.70 GB, spill 3.12 -> 3.12 GB, read 92.01 -> 69.37 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 1275 -> 839 MB; with hot keys, at 1 GB of input CPU 1043 -> 844 s, shuffle 5.34 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 15.05 -> 11.38 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -9,6 +9,7 @@ the same version again replaces it, which makes a replayed batch harmless.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ _NO_PART = -1
 # A part read from so many folders is merged into one by the next addition.
 MERGE_AFTER = 16
 
+_PART_FOLDER = re.compile(r"/part=(-?\d+)/[^/]+$")
+
 
 def _placed(part: Column) -> Column:
     return F.coalesce(part.cast("long"), F.lit(_NO_PART).cast("long"))
@@ -132,17 +135,22 @@ class PartedTable:
         touched: Iterable[int],
         combine: Callable[[DataFrame], DataFrame],
         version: int,
+        combined: bool = False,
     ) -> DataFrame:
         """Add rows to the table as ``version``, leave what it holds, and return what was written.
 
         ``touched`` are the parts that ``changes`` may belong to. Those in many pieces are
         merged on this occasion. ``combine`` reduces rows to as few as say the same and is
-        applied to whatever is written; readers apply it too.
+        applied to whatever is written; readers apply it too. Changes that are ``combined``
+        already are written as they are, which saves a shuffle, unless a part is merged.
         """
         pieces = self._pieces(touched, below=version)
         crowded = {part: versions for part, versions in pieces.items() if len(versions) >= MERGE_AFTER}
-        self._write(combine(self._read_pieces(crowded).unionByName(changes)), part, version)
+        if crowded:
+            changes = self._read_pieces(crowded).unionByName(changes)
+        self._write(combine(changes) if crowded or not combined else changes, part, version)
         stored = self.spark.read.schema(f"{self.schema}, part long").parquet(version_path(self.root, version))
-        written = [r[0] for r in stored.select("part").distinct().collect()]
+        # The names of the folders tell which parts were written; no row needs to be read for it.
+        written = sorted({int(found) for file in stored.inputFiles() for found in _PART_FOLDER.findall(file)})
         self._record(version, None, {part: part in crowded or part not in pieces for part in written})
         return stored.drop("part")

@@ -214,13 +214,14 @@ def burst_alerts_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         month = period_start_epoch("rated_epoch", "month")
         months = counts.parts_of(batch, month)
-        before = _matching(counts.read(months, below=batch_id), batch, keys, "left_semi")
+        before = counts.read(months, below=batch_id)
         seen = before.select(*keys, "n", "alert_batch", F.lit(0).alias("added")).unionByName(
             batch.select(*keys, F.lit(1).alias("n"), F.lit(None).alias("alert_batch"), F.lit(1).alias("added"))
         )
+        # One grouping finds both the keys of the batch and what is stored of them.
         totals = seen.groupBy(*keys).agg(
             F.sum("added").alias("added"), F.sum("n").alias("total"), F.max("alert_batch").alias("alerted")
-        )
+        ).where(F.col("added") > 0)
         first = F.col("alerted").isNull() & (F.col("total") >= min_n)
         changes = totals.select(
             *keys,
@@ -228,11 +229,11 @@ def burst_alerts_stream(
             F.when(first, F.col("total")).alias("alert_n"),
             F.when(first, F.lit(batch_id).cast("long")).alias("alert_batch"),
         )
-        written = counts.add(changes, month, months, _add_up_bursts, batch_id)
+        written = counts.add(changes, month, months, _add_up_bursts, batch_id, combined=True)
         alerts = written.where(F.col("alert_batch") == batch_id).select(*keys, "alert_n")
         table_sink(alerts, f"{target.rstrip('/')}/first_alerts/batch={batch_id:012d}")
 
-    stream = rating_stream(spark, landing, max_files_per_trigger)
+    stream = rating_stream(spark, landing, max_files_per_trigger).select(*keys)
     return run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
 
 

@@ -150,6 +150,22 @@ def test_additions_leave_parts_alone_until_they_are_in_many_pieces(spark, monkey
     assert _rows(total(table.read(below=1))) == [(1, 1), (2, 1), (3, 2)]
 
 
+def test_combined_additions_are_combined_again_only_with_old_rows(spark, monkeypatch):
+    monkeypatch.setattr(parts, "MERGE_AFTER", 2)
+    table = PartedTable(spark, os.path.join(_scratch(), "counts"), "key long, n long")
+    combined = []
+
+    def total(rows):
+        combined.append(rows)
+        return rows.groupBy("key").agg(F.sum("n").alias("n"))
+
+    for version, want in enumerate([[(None, 1), (1, 1)], [(None, 1), (1, 1)], [(None, 3), (1, 3)]]):
+        changes = spark.createDataFrame([(None, 1), (1, 1)], table.schema)
+        assert _rows(table.add(changes, F.col("key"), [-1, 1], total, version, combined=True)) == want
+        assert len(combined) == (version == 2)
+    assert _rows(table.read()) == [(None, 3), (1, 3)]
+
+
 def test_incremental_dimension_equals_rebuild(spark):
     t = Tables(spark, scale_dir("odd"))
     state = os.path.join(_scratch(), "state")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starlog.operators import seams
 from starlog.operators.dimension import rating_facts
+from starlog.sources.parts import PartedTable
 from starlog.sources.tables import read_table
 from starlog.streaming import jobs
 
@@ -125,6 +126,28 @@ def test_late_rows_always_count_in_burst_alerts(spark):
     assert [(r["user_id"], r["n"]) for r in jobs.read_burst_alerts(spark, target).collect()] == [(1, 3)]
 
 
+def test_burst_counts_take_one_shuffle_and_no_join(spark, monkeypatch):
+    """Rows without a rater or a time count like others, also across batches."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "cp"))
+    plans, add = [], PartedTable.add
+
+    def planned(table, changes, *args, **options):
+        plans.append(changes._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0])
+        return add(table, changes, *args, **options)
+
+    monkeypatch.setattr(PartedTable, "add", planned)
+    batches = [[(None, 5), (None, 5), (1, None), (2, 5), (2, 5), (2, 5)], [(None, 5), (1, None), (1, None), (3, 5)]]
+    for rows in batches:
+        ratings = spark.createDataFrame(rows, "user_id long, rated_epoch long")
+        ratings.coalesce(1).write.mode("append").parquet(landing)
+        jobs.burst_alerts_stream(spark, landing, target, checkpoint)
+    assert _rows(jobs.read_burst_alerts(spark, target).select("user_id", "n")) == [(None, 3), (1, 3), (2, 3)]
+    first = jobs.read_first_alerts(spark, target).select("user_id", "n", "batch_id")
+    assert _rows(first) == [(None, 3, 1), (1, 3, 1), (2, 3, 0)]
+    assert [(plan.count("Exchange hashpartitioning"), "Join" in plan) for plan in plans] == [(1, False)] * 2
+
+
 def test_a_small_batch_writes_only_its_own_rows(spark):
     """One late row after a month of ratings: nothing already stored is written again."""
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
