@@ -132,17 +132,18 @@ class PartedTable:
         self,
         changes: DataFrame,
         part: Column,
-        touched: Iterable[int],
+        touched: Iterable[int] | None,
         combine: Callable[[DataFrame], DataFrame],
         version: int,
         combined: bool = False,
     ) -> DataFrame:
         """Add rows to the table as ``version``, leave what it holds, and return what was written.
 
-        ``touched`` are the parts that ``changes`` may belong to. Those in many pieces are
-        merged on this occasion. ``combine`` reduces rows to as few as say the same and is
-        applied to whatever is written; readers apply it too. Changes that are ``combined``
-        already are written as they are, which saves a shuffle, unless a part is merged.
+        ``touched`` are the parts that ``changes`` may belong to, None for any part. Those in
+        many pieces are merged on this occasion. ``combine`` reduces rows to as few as say the
+        same and is applied to whatever is written; readers apply it too. Changes that are
+        ``combined`` already are written as they are, which saves a shuffle, unless a part is
+        merged.
         """
         pieces = self._pieces(touched, below=version)
         crowded = {part: versions for part, versions in pieces.items() if len(versions) >= MERGE_AFTER}

@@ -133,12 +133,6 @@ def read_movie_stats(spark: SparkSession, target: str) -> DataFrame:
 # Daily volume by event time
 
 
-def _replace_rows(prev: DataFrame | None, updated: DataFrame, keys: list[str]) -> DataFrame:
-    if prev is None:
-        return updated
-    return _matching(prev, updated, keys, "left_anti").unionByName(updated)
-
-
 def daily_volume_stream(
     spark: SparkSession,
     landing: str,
@@ -156,32 +150,34 @@ def daily_volume_stream(
     """
     pairs = PartedTable(spark, f"{target.rstrip('/')}/pairs", _PAIRS)
     days_root = f"{target.rstrip('/')}/days"
+    month = period_start_epoch("day", "month")
     delay = F.unix_micros("received_at") - F.col("rated_epoch") * F.lit(1_000_000)
+    late = delay > F.lit(late_after_seconds * 1_000_000)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "user_id").agg(F.sum("n").alias("n"), F.sum("late").alias("late"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        late = delay > F.lit(late_after_seconds * 1_000_000)
-        counts = batch.select(
-            period_start_epoch("rated_epoch", "day").alias("day"),
-            "user_id",
-            F.lit(1).cast("long").alias("n"),
-            F.coalesce(late.cast("long"), F.lit(0)).alias("late"),
-        )
-        month = period_start_epoch("day", "month")
-        months = pairs.parts_of(counts, month)
-        added = pairs.add(counts, month, months, add_up, batch_id)
-        touched = add_up(_matching(pairs.read(months), added, ["day"], "left_semi"))
-        fresh = touched.groupBy("day").agg(
+        added = pairs.add(batch, month, None, add_up, batch_id)
+        # As few as the calendar has, the days are listed once for all that follows.
+        days = spark.createDataFrame(added.select("day").distinct().collect(), "day long")
+        stored = pairs.read(pairs.parts_of(days, month))
+        volume = add_up(_matching(stored, F.broadcast(days), ["day"], "left_semi")).groupBy("day").agg(
             F.sum("n").alias("n"), F.count("user_id").alias("raters"), F.sum("late").alias("late_rows")
         )
         last = versions.latest_version(spark, days_root, below=batch_id)
-        prev = None if last is None else versions.read_version(spark, days_root, last)
-        versions.write_version(spark, days_root, _replace_rows(prev, fresh, ["day"]), batch_id)
+        if last is not None:
+            before = versions.read_version(spark, days_root, last)
+            volume = _matching(before, F.broadcast(days), ["day"], "left_anti").unionByName(volume)
+        versions.write_version(spark, days_root, volume, batch_id)
 
-    stream = rating_stream(spark, landing, max_files_per_trigger)
-    return run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
+    counts = rating_stream(spark, landing, max_files_per_trigger).select(
+        period_start_epoch("rated_epoch", "day").alias("day"),
+        "user_id",
+        F.lit(1).cast("long").alias("n"),
+        F.coalesce(late.cast("long"), F.lit(0)).alias("late"),
+    )
+    return run_to_end(counts.writeStream.foreachBatch(merge), checkpoint)
 
 
 def read_daily_volume(spark: SparkSession, target: str) -> DataFrame:

@@ -102,6 +102,27 @@ def test_daily_volume_stream(spark):
     assert _rows(got) == _rows(want)
 
 
+def test_daily_volume_reads_each_batch_once(spark, monkeypatch):
+    """Rows without a rater or a time count like others, also across batches."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, target, checkpoint = (os.path.join(root, p) for p in ("landing", "out", "cp"))
+    read, stream = spark.sparkContext.accumulator(0), jobs.rating_stream
+
+    def count(epoch):
+        read.add(1)
+        return epoch
+
+    counted = F.udf(count, "long").asNondeterministic()
+    monkeypatch.setattr(jobs, "rating_stream", lambda *a: stream(*a).withColumn("rated_epoch", counted("rated_epoch")))
+    for rows in ([(1, 5), (1, 5), (None, 5), (2, None), (3, 90_000)], [(2, 5), (None, 5), (None, None)]):
+        ratings = spark.createDataFrame(rows, "user_id long, rated_epoch long")
+        ratings.coalesce(1).write.mode("append").parquet(landing)
+        jobs.daily_volume_stream(spark, landing, target, checkpoint)
+    volume = jobs.read_daily_volume(spark, target).select(F.unix_seconds("day"), "n", "raters", "late_rows")
+    assert _rows(volume) == [(None, 2, 1, 0), (0, 5, 2, 0), (86_400, 1, 1, 0)]
+    assert read.value == 8
+
+
 def test_burst_alerts_stream(spark):
     ratings, target = _run_twice(spark, jobs.burst_alerts_stream)
     assert _rows(jobs.read_burst_alerts(spark, target)) == _rows(seams.timestamp_bursts(ratings, 3))
